@@ -156,3 +156,43 @@ def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str,
     (df.select(*cols).write.format("kafka")
        .option("kafka.bootstrap.servers", bootstrap_servers)
        .option("topic", topic).save())
+
+
+def _versions(spark, path: str) -> list[str]:
+    """Version folders ``v000001`` ... below ``path``, oldest first."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
+
+
+def read_keyed_table(spark, path: str) -> DataFrame | None:
+    """Current version of a keyed Parquet table, or None when it has none yet."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
+
+
+def upsert_keyed_table(spark, path: str, updates: DataFrame, key: str, values: Sequence[str],
+                       order: str | None = None, initial: DataFrame | None = None) -> DataFrame:
+    """Merge ``updates`` into the keyed Parquet table at ``path`` and return the new version.
+
+    Each merge writes a new version folder, so readers never see a partly
+    written table and a failed merge leaves the previous version current.
+    ``initial`` seeds the table when it has no version yet.  Replaying
+    updates that were already applied yields the same content.
+    """
+    current = read_keyed_table(spark, path)
+    if current is None:
+        current = initial
+    if current is None:
+        schema_cols = [key, *values, *([order] if order else [])]
+        current = updates.select(*schema_cols).limit(0)
+    merged = merge_snapshot(current, updates, key, values, order)
+    versions = _versions(spark, path)
+    nxt = int(versions[-1][1:]) + 1 if versions else 1
+    target = f"{path}/v{nxt:06d}"
+    write_snapshot(merged, target)
+    return spark.read.parquet(target)
