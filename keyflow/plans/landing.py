@@ -143,6 +143,13 @@ def readings_to_kafka_text(spark: SparkSession, data_dir: str) -> DataFrame:
                                                F.col("temperature")).alias("value"))
 
 
+READINGS_TO_KAFKA_TEXT_SQL = LINES_SQL + """
+SELECT line_id, 'SensorReading{id=''' || f[1] || ''', timestamp=' || CAST(ts AS VARCHAR)
+       || ', temperature=' || CAST(temp AS VARCHAR) || '}' AS value
+FROM checked WHERE reason IS NULL
+"""
+
+
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from the table, the landed files and the topic as one stream."""
     table = distinct_valid_readings(read_table(spark, data_dir, "sensor_readings")).select(
