@@ -190,6 +190,28 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, path: st
             query.stop()
 
 
+def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
+             trigger: str = "1 second", fmt: str = "parquet") -> None:
+    """Run a processing-time query on what has arrived, let timers fire, then stop.
+
+    Processing-time timers fire on the wall clock between micro-batches, so
+    the query keeps triggering for ``settle_s`` seconds after the input is
+    drained before it is stopped.
+    """
+    import time
+
+    query = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+             .trigger(processingTime=trigger).format(fmt).option("path", path).start())
+    try:
+        query.processAllAvailable()
+        time.sleep(settle_s)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception():
+        raise query.exception()
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable:
     """``foreachBatch`` sink writing each micro-batch to ``path/batch=<id>``.
 
