@@ -172,3 +172,9 @@ SELECT 'file', f[1], ts, temp FROM checked WHERE reason IS NULL
 UNION ALL
 SELECT 'topic', f[1], ts, temp FROM topic_valid
 """
+
+
+KAFKA_RELAY_COUNT_AVG_SQL = "WITH " + TOPIC_SQL + """
+SELECT f[1] AS id, count(*) AS cnt, avg(temp) AS avgTemp FROM topic_valid
+WHERE f[1] = '20417' GROUP BY f[1]
+"""

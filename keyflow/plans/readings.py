@@ -423,3 +423,10 @@ LATEST_READING_PER_SENSOR_SQL = VALID_READINGS_SQL + """
 SELECT id, seq, "timestamp", temperature FROM valid
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
 """
+
+
+SENSOR_ID_LENGTHS_SQL = VALID_READINGS_SQL + r"""
+SELECT seq, id, CAST(length(id) + length(regexp_replace(id, '[^\x{10000}-\x{10FFFF}]', '', 'g'))
+                     AS INTEGER) AS id_length
+FROM valid
+"""

@@ -36,6 +36,8 @@ JOBS = [
     (readings.retract_changelog, readings.RETRACT_CHANGELOG_SQL),
     (readings.upsert_changelog, readings.UPSERT_CHANGELOG_SQL),
     (readings.latest_reading_per_sensor, readings.LATEST_READING_PER_SENSOR_SQL),
+    (readings.sensor_id_lengths, readings.SENSOR_ID_LENGTHS_SQL),
+    (landing.kafka_relay_count_avg, landing.KAFKA_RELAY_COUNT_AVG_SQL),
     (landing.ingest_reading_lines, landing.INGEST_READING_LINES_SQL),
     (landing.quarantined_lines, landing.QUARANTINED_LINES_SQL),
     (landing.file_rolling_max, landing.FILE_ROLLING_MAX_SQL),
