@@ -7,10 +7,10 @@ a third of all readings would make one task read a third of the data.
 
 This module splits the arrival order into buckets instead:
 
-1. ``bucket = (order - min) / width``, non-decreasing in the order column.
-   ``width`` is derived at run time from one scalar subquery (min, max,
-   count of the order column) so that a bucket holds about ``bucket_rows``
-   rows, and there are never more than ``max_buckets`` buckets.
+1. ``bucket = (order - min) div width``, non-decreasing in the order column.
+   ``width`` comes from one small aggregate over the order column (min,
+   max, count) so that a bucket holds about ``bucket_rows`` rows, and there
+   are never more than ``max_buckets`` buckets.
 2. Within each ``(key, bucket)`` partition, a window function computes the
    running values from the bucket's first row.  Hot keys are spread over
    as many tasks as they have buckets.
@@ -76,28 +76,29 @@ def order_bucket(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKE
                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> Column:
     """A bucket number that is non-decreasing in ``order_col``.
 
-    The bounds come from a scalar subquery over ``df``, evaluated once when
-    the plan runs; the plan itself stays lazy.
+    The bounds (min, max and count of the order column) are computed once,
+    by a small aggregate job that reads only that column, and enter the
+    plan as literals, so every branch of the plan buckets identically.
     """
     if bucket_rows < 1 or max_buckets < 1:
         raise ValueError("bucket_rows and max_buckets must be positive")
     o = F.col(order_col)
-    stats = df.select(F.min(o).alias("lo"), F.max(o).alias("hi"),
-                      F.count(o).alias("n"))
-    n_buckets = F.least(F.lit(max_buckets),
-                        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_rows))))
-    width = F.greatest(F.lit(1.0), (F.col("hi") - F.col("lo") + F.lit(1)) / n_buckets)
-    bounds = stats.select(F.struct(F.col("lo"), width.alias("width"))).scalar()
-    bucket = F.floor((o - bounds.getField("lo")) / bounds.getField("width")).cast("bigint")
-    # Non-nullable, so the join on it infers no extra filter on one side only
-    # and both branches of the plan share one shuffle.
-    return F.coalesce(bucket, F.lit(0).cast("bigint"))
+    lo, hi, n = df.select(F.min(o), F.max(o), F.count(o)).first()
+    if lo is None:
+        return F.lit(0).cast("bigint")
+    n_buckets = min(max_buckets, max(1, -(-n // bucket_rows)))
+    width = max(1, -(-(hi - lo + 1) // n_buckets))
+    if n_buckets == 1:
+        return F.lit(0).cast("bigint")
+    # Non-nullable, so a join on it infers no filter on one side only and
+    # both branches of a plan can share one shuffle.
+    return F.coalesce(((o - F.lit(lo)) / F.lit(width)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def _bucketed(df: DataFrame, keys: list[str], order: list[str], dedupe: bool,
-              bucket_rows: int, max_buckets: int) -> tuple[DataFrame, list[str], object]:
+              bucket: Column) -> tuple[DataFrame, list[str], object]:
     """Attach the bucket, drop repeated order values, return (rows, partition cols, window)."""
-    rows = df.withColumn(_B, order_bucket(df, order[0], bucket_rows, max_buckets))
+    rows = df.withColumn(_B, bucket)
     part = keys + [_B]
     w = Window.partitionBy(*part).orderBy(*order)
     if dedupe:
@@ -119,11 +120,14 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order = list(keys), list(order)
     base_cols = df.columns
-    rows, part, w = _bucketed(df, keys, order, dedupe, bucket_rows, max_buckets)
+    bucket = order_bucket(df, order[0], bucket_rows, max_buckets)
+    rows, part, w = _bucketed(df, keys, order, dedupe, bucket)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn(_P, F.row_number().over(w))
     summary_aggs = [F.max(_P).alias(_N)]
+    order_key = F.struct(*[F.col(c) for c in order])
+    raw_aggs = [F.count(F.lit(1)).alias(_N)]
     for s in specs:
         c = F.col(s.column) if s.column else None
         if s.kind in ("sum", "prev_sum"):
@@ -131,25 +135,51 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             if s.kind == "prev_sum":
                 rows = rows.withColumn(f"_kf_l_{s.name}", F.lag(f"_kf_w_{s.name}").over(w))
             summary_aggs.append(F.max_by(f"_kf_w_{s.name}", _P).alias(f"_kf_t_{s.name}"))
+            raw_aggs.append(F.sum(c).alias(f"_kf_t_{s.name}"))
         elif s.kind == "max":
             rows = rows.withColumn(f"_kf_w_{s.name}", F.max(c).over(upto))
             summary_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
+            raw_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
         elif s.kind == "prev_max":
             rows = rows.withColumn(f"_kf_w_{s.name}", F.max(c).over(before))
             summary_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
+            raw_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
         elif s.kind == "first":
             summary_aggs.append(F.min_by(c, _P).alias(f"_kf_t_{s.name}"))
+            raw_aggs.append(F.min_by(c, order_key).alias(f"_kf_t_{s.name}"))
         elif s.kind == "prev":
             rows = rows.withColumn(f"_kf_w_{s.name}", F.lag(c).over(w))
             summary_aggs.append(F.max_by(c, _P).alias(f"_kf_t_{s.name}"))
+            raw_aggs.append(F.max_by(c, order_key).alias(f"_kf_t_{s.name}"))
 
-    # Per-(key, bucket) summary; rows are already partitioned by (key, bucket),
-    # so this aggregate adds no shuffle.  Then the prefix over earlier buckets.
-    summary = rows.groupBy(*part).agg(*summary_aggs)
+    # Per-(key, bucket) summary.  When every value is exact on the raw rows
+    # (no copies to drop, or only copy-insensitive values such as max, first
+    # and previous), it is a partial/final aggregate of the input that
+    # shuffles only one partial row per task and bucket.  Otherwise it is
+    # aggregated from the windowed rows, which are already partitioned by
+    # (key, bucket); the sum totals then chain exactly with the row values.
+    copy_safe = {"max", "prev_max", "first", "prev"}
+    needs_count = any(s.kind == "count" for s in specs)
+    raw_ok = (not any(s.kind == "prev_sum" for s in specs)
+              and (not dedupe or (not needs_count and all(s.kind in copy_safe for s in specs))))
+    if raw_ok:
+        raw = df.withColumn(_B, bucket)
+        summary = raw.groupBy(*part).agg(*raw_aggs)
+    else:
+        # The summary branch also carries the bucket's last row.  The output
+        # refers to it (for no row in practice: the position is never below
+        # one), so column pruning leaves both branches reading the same
+        # columns and Spark reuses the single shuffle of the rows for both.
+        carried = [c for c in base_cols if c not in part]
+        if carried:
+            summary_aggs.append(F.max_by(F.struct(*[F.col(c) for c in carried]), _P).alias("_kf_last"))
+        summary = rows.groupBy(*part).agg(*summary_aggs)
     ws = (Window.partitionBy(*keys) if keys else Window).orderBy(_B)
     ws_upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
     prefix = [*part, F.coalesce(F.sum(_N).over(ws_before), F.lit(0)).alias("_kf_p_count")]
+    if not raw_ok and carried:
+        prefix.append(F.col("_kf_last"))
     for s in specs:
         t = F.col(f"_kf_t_{s.name}")
         if s.kind in ("sum", "prev_sum"):
@@ -173,8 +203,12 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         summary = F.broadcast(summary)
     joined = rows.join(summary, on=part, how="inner")
 
-    out = [F.col(c) for c in base_cols]
     pos = F.col(_P)
+    if not raw_ok and carried:
+        out = [F.when(pos > 0, F.col(c)).otherwise(F.col(f"_kf_last.{c}")).alias(c)
+               if c in carried else F.col(c) for c in base_cols]
+    else:
+        out = [F.col(c) for c in base_cols]
     for s in specs:
         p = F.col(f"_kf_p_{s.name}") if s.kind != "count" else None
         wv = F.col(f"_kf_w_{s.name}") if s.kind not in ("count", "first") else None
@@ -214,7 +248,8 @@ def keyed_count_window_mean(df: DataFrame, keys: Sequence[str], order: Sequence[
         raise ValueError("size and slide must be positive")
     keys, order = list(keys), list(order)
     base_cols = df.columns
-    rows, part, w = _bucketed(df, keys, order, dedupe, bucket_rows, max_buckets)
+    bucket = order_bucket(df, order[0], bucket_rows, max_buckets)
+    rows, part, w = _bucketed(df, keys, order, dedupe, bucket)
     v = F.col(value)
     whole = Window.partitionBy(*part)
     rows = (rows.withColumn(_P, F.row_number().over(w))
