@@ -51,7 +51,7 @@ def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
     interval_us = int(interval_seconds) * 1_000_000
     rows = df.select(order, key, value, F.unix_micros(F.col(clock)).alias("_t"))
     with_prev = keyed_running(rows, [key], [order], [Running("_prev", "prev", value)],
-                              dedupe=dedupe, bucket_rows=bucket_rows)
+                              dedupe=dedupe, bucket_rows=bucket_rows, keep_bucket=True)
     prev = F.coalesce(F.col("_prev"), F.lit(initial))
     flagged = (with_prev.withColumn("_rise", F.col(value) > prev)
                         .withColumn("_fall", (F.col(value) < prev).cast("int")))

@@ -96,9 +96,12 @@ def order_bucket(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKE
 
 
 def _bucketed(df: DataFrame, keys: list[str], order: list[str], dedupe: bool,
-              bucket: Column) -> tuple[DataFrame, list[str], object]:
-    """Attach the bucket, drop repeated order values, return (rows, partition cols, window)."""
-    rows = df.withColumn(_B, bucket)
+              bucket: Column | None) -> tuple[DataFrame, list[str], object]:
+    """Attach the bucket, drop repeated order values, return (rows, partition cols, window).
+
+    ``bucket`` is None when ``df`` already carries the bucket column.
+    """
+    rows = df if bucket is None else df.withColumn(_B, bucket)
     part = keys + [_B]
     w = Window.partitionBy(*part).orderBy(*order)
     if dedupe:
@@ -110,17 +113,24 @@ def _bucketed(df: DataFrame, keys: list[str], order: list[str], dedupe: bool,
 def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   specs: Sequence[Running], *, dedupe: bool = False,
                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                  max_buckets: int = DEFAULT_MAX_BUCKETS, keep_bucket: bool = False) -> DataFrame:
     """Add running values per key in ``order``; see the module notes.
 
     ``keys`` may be empty for one global running value (its bucket summary
     holds at most ``max_buckets`` rows and is broadcast).  ``order`` must
     be unique per key once ``dedupe`` has removed rows repeating the first
     order column.  Returns ``df``'s columns plus one column per spec.
+
+    With ``keep_bucket`` the bucket column is kept in the output; a second
+    scan over that output then reuses it, and with it the partitioning, so
+    chained scans shuffle the rows only once.
     """
     keys, order = list(keys), list(order)
-    base_cols = df.columns
-    bucket = order_bucket(df, order[0], bucket_rows, max_buckets)
+    base_cols = [c for c in df.columns if c != _B]
+    if _B in df.columns:
+        bucket = None
+    else:
+        bucket = order_bucket(df, order[0], bucket_rows, max_buckets)
     rows, part, w = _bucketed(df, keys, order, dedupe, bucket)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -160,10 +170,12 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     # (key, bucket); the sum totals then chain exactly with the row values.
     copy_safe = {"max", "prev_max", "first", "prev"}
     needs_count = any(s.kind == "count" for s in specs)
-    raw_ok = (not any(s.kind == "prev_sum" for s in specs)
+    # Input that already carries the bucket comes from an earlier scan and is
+    # partitioned by it; aggregating the windowed rows then shares that scan.
+    raw_ok = (bucket is not None and not any(s.kind == "prev_sum" for s in specs)
               and (not dedupe or (not needs_count and all(s.kind in copy_safe for s in specs))))
     if raw_ok:
-        raw = df.withColumn(_B, bucket)
+        raw = df if bucket is None else df.withColumn(_B, bucket)
         summary = raw.groupBy(*part).agg(*raw_aggs)
     else:
         # The summary branch also carries the bucket's last row.  The output
@@ -228,6 +240,8 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         else:  # prev
             value = F.when(pos == 1, p).otherwise(wv)
         out.append(value.alias(s.name))
+    if keep_bucket:
+        out.append(F.col(_B))
     return joined.select(*out)
 
 
