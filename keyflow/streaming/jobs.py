@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.functions.formatting import java_double_string
 from keyflow.sinks import keyed
 from keyflow.sources.lines import ingest_lines
 from keyflow.sources.readings import is_valid_reading
@@ -191,21 +190,33 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, path: st
 
 
 def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
-             trigger: str = "1 second", fmt: str = "parquet") -> None:
-    """Run a processing-time query on what has arrived, let timers fire, then stop.
+             trigger: str = "1 second", fmt: str = "parquet", timeout_s: float = 600.0) -> None:
+    """Run a processing-time query until its input is drained and timers had time to fire.
 
-    Processing-time timers fire on the wall clock between micro-batches, so
-    the query keeps triggering for ``settle_s`` seconds after the input is
-    drained before it is stopped.
+    Processing-time timers fire on the wall clock in later micro-batches, so
+    after the last batch with input the query keeps triggering for
+    ``settle_s`` seconds before it is stopped.
     """
     import time
 
     query = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .trigger(processingTime=trigger).format(fmt).option("path", path).start())
+    started = time.monotonic()
+    drained_at = None
     try:
-        query.processAllAvailable()
-        time.sleep(settle_s)
-        query.processAllAvailable()
+        while time.monotonic() - started < timeout_s:
+            time.sleep(0.5)
+            if query.exception():
+                break
+            last = query.lastProgress
+            if last is None:
+                continue
+            if last.get("numInputRows", 0) == 0 and drained_at is None:
+                drained_at = time.monotonic()
+            elif last.get("numInputRows", 0) > 0:
+                drained_at = None
+            if drained_at is not None and time.monotonic() - drained_at >= settle_s:
+                break
     finally:
         query.stop()
     if query.exception():
@@ -248,8 +259,3 @@ def keyed_table_writer(table_path: str, key: str, values: list[str],
         keyed.upsert_keyed_table(batch.sparkSession, table_path, batch, key, values, order)
 
     return write
-
-
-def hash_payload(df: DataFrame) -> DataFrame:
-    """``(field, value)`` entries for a hash of latest temperatures."""
-    return df.select(F.col("id").alias("field"), java_double_string(F.col("temperature")).alias("value"))
