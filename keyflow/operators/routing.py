@@ -50,6 +50,16 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def labelled(df: DataFrame, label: str, column: str = "label") -> DataFrame:
+    """Mark every row with a label, as a labelled print sink prefixes its lines."""
+    return df.withColumn(column, F.lit(label))
+
+
+def shuffle_rows(df: DataFrame, n: int) -> DataFrame:
+    """Spread rows evenly over ``n`` partitions (round robin), keys ignored."""
+    return df.repartition(n)
+
+
 def partition_by_key(df: DataFrame, n: int, key: str = "id") -> DataFrame:
     """Hash-partition into ``n`` partitions so each key lies in exactly one."""
     return df.repartition(n, F.col(key))
