@@ -11,6 +11,7 @@ from keyflow.operators.routing import union_all
 from keyflow.sources.kafka import decode_values, topic_readings
 from keyflow.sources.lines import ingest_lines
 from keyflow.sources.readings import distinct_valid_readings
+from keyflow.session import run_dir
 from keyflow.sources.tables import read_table
 
 # Line rules in SQL: fields split on ',', field 2 a signed integer, field 3 a
@@ -40,11 +41,30 @@ topic_valid AS (SELECT * FROM topic_parsed
 """
 
 
-def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid landed lines as typed readings."""
+def parsed_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid landed lines as typed readings, computed without writing tables."""
     return ingest_lines(read_table(spark, data_dir, "reading_lines"))[0]
 
 
+def ingest_landed_lines(spark: SparkSession, data_dir: str, readings_path: str,
+                        quarantine_path: str) -> None:
+    """Write valid lines to the readings table and the rest to the quarantine table.
+
+    Both tables are replaced as a whole, so running again on the same
+    input leaves them unchanged.  Every line lands in exactly one of them.
+    """
+    good, bad = ingest_lines(read_table(spark, data_dir, "reading_lines"))
+    good.write.mode("overwrite").parquet(readings_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+
+
+def ingest_reading_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest landed lines into readings and quarantine tables; return the readings table."""
+    base = out_dir or run_dir(spark, "ingest_reading_lines")
+    ingest_landed_lines(spark, data_dir, f"{base}/readings", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/readings")
+
+
 INGEST_READING_LINES_SQL = LINES_SQL + """
 SELECT line_id, file_name, f[1] AS id, ts AS "timestamp", temp AS temperature,
        to_timestamp(ts) AS event_time
@@ -52,9 +72,11 @@ FROM checked WHERE reason IS NULL
 """
 
 
-def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines that fail parsing, with the first rule they break."""
-    return ingest_lines(read_table(spark, data_dir, "reading_lines"))[1]
+def quarantined_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ingest job's quarantine table: failing lines with the first rule they break."""
+    base = out_dir or run_dir(spark, "quarantined_lines")
+    ingest_landed_lines(spark, data_dir, f"{base}/readings", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 QUARANTINED_LINES_SQL = LINES_SQL + """
@@ -63,7 +85,7 @@ SELECT line_id, file_name, line_no, line, reason FROM checked WHERE reason IS NO
 
 
 def _file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_reading_lines(spark, data_dir)
+    return parsed_reading_lines(spark, data_dir)
 
 
 def file_rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +160,7 @@ def kafka_relay_count_avg(spark: SparkSession, data_dir: str, target_id: str = "
 
 def readings_to_kafka_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text form of every valid landed reading, the payload published to the topic."""
-    rows = ingest_reading_lines(spark, data_dir)
+    rows = parsed_reading_lines(spark, data_dir)
     return rows.select("line_id", reading_text(F.col("id"), F.col("timestamp"),
                                                F.col("temperature")).alias("value"))
 
@@ -154,7 +176,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from the table, the landed files and the topic as one stream."""
     table = distinct_valid_readings(read_table(spark, data_dir, "sensor_readings")).select(
         F.lit("table").alias("source"), "id", "timestamp", "temperature")
-    files = ingest_reading_lines(spark, data_dir).select(
+    files = parsed_reading_lines(spark, data_dir).select(
         F.lit("file").alias("source"), "id", "timestamp", "temperature")
     topic = ingest_topic_messages(spark, data_dir).select(
         F.lit("topic").alias("source"), "id", "timestamp", "temperature")

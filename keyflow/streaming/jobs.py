@@ -26,6 +26,8 @@ READINGS_SCHEMA = ("seq long, id string, timestamp long, temperature double, "
                    "arrival_time timestamp")
 LINES_SCHEMA = "line_id long, file_name string, line_no int, line string"
 TEXT_LINES_SCHEMA = "line_id long, file_name string, line string"
+TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
+                "timestamp timestamp, timestampType int")
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
@@ -236,13 +238,20 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable:
     return write
 
 
-def ingest_writer(readings_path: str, quarantine_path: str) -> Callable:
-    """``foreachBatch`` sink splitting landed lines into readings and quarantine."""
+def ingest_writer(readings_path: str, quarantine_path: str,
+                  split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] = ingest_lines) -> Callable:
+    """``foreachBatch`` sink splitting each micro-batch into readings and quarantine.
+
+    ``split`` is :func:`keyflow.sources.lines.ingest_lines` for landed lines
+    or :func:`keyflow.sources.kafka.topic_readings` for Kafka records.  Each
+    batch writes to its own ``batch=<id>`` folders, so a batch replayed
+    after a failure replaces its earlier output.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good, bad = ingest_lines(batch)
+            good, bad = split(batch)
             good.write.mode("overwrite").parquet(f"{readings_path}/batch={batch_id}")
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         finally:
