@@ -95,6 +95,20 @@ def order_bucket(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKE
     return F.coalesce(((o - F.lit(lo)) / F.lit(width)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def _summary_join_side(summary: DataFrame, keys: list[str]) -> DataFrame:
+    """How the bucket summary joins back to the rows.
+
+    Without keys the summary has at most ``max_buckets`` small rows, a
+    proven bound, so it is broadcast.  With keys its size grows with the
+    number of (key, bucket) pairs, so it is hash-joined on the rows'
+    existing partitioning: the rows are not shuffled again and never
+    broadcast, whatever the size estimates say.
+    """
+    if not keys:
+        return F.broadcast(summary)
+    return summary.hint("shuffle_hash")
+
+
 def _bucketed(df: DataFrame, keys: list[str], order: list[str], dedupe: bool,
               bucket: Column | None) -> tuple[DataFrame, list[str], object]:
     """Attach the bucket, drop repeated order values, return (rows, partition cols, window).
@@ -210,9 +224,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             summary = summary.withColumn(f"_kf_p_{s.name}", F.lag(f"_kf_i_{s.name}").over(ws))
     summary = summary.drop(*[f"_kf_i_{s.name}" for s in specs if s.kind in ("sum", "prev_sum")])
 
-    if not keys:
-        # At most max_buckets small rows: a proven bound, so broadcast it.
-        summary = F.broadcast(summary)
+    summary = _summary_join_side(summary, keys)
     joined = rows.join(summary, on=part, how="inner")
 
     pos = F.col(_P)
@@ -286,8 +298,7 @@ def keyed_count_window_mean(df: DataFrame, keys: Sequence[str], order: Sequence[
     summary = summary.withColumn(
         "_kf_carry",
         F.slice("_kf_carry", F.greatest(F.size("_kf_carry") - F.lit(keep) + 1, F.lit(1)), max(keep, 1)))
-    if not keys:
-        summary = F.broadcast(summary)
+    summary = _summary_join_side(summary, keys)
     joined = rows.join(summary, on=part, how="inner")
     pos = F.col(_P)
     carry_col = F.col("_kf_carry")
