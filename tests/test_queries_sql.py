@@ -66,3 +66,18 @@ def test_job_matches_sql(spark, data_root, job, sql):
     data_dir = f"{data_root}/sf0.001"
     con = duckdb_over(data_dir)
     assert diff(job(spark, data_dir), con, sql) is None
+
+
+# Tables with nulls, NaN, redelivered copies and repeated keys, when present.
+ODD_JOBS = [(j, s) for j, s in JOBS if j is not readings.keyed_history]
+
+
+@pytest.mark.parametrize("job,sql", ODD_JOBS, ids=[j.__name__ for j, _ in ODD_JOBS])
+def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
+    import os
+
+    data_dir = f"{data_root}/odd"
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd tables next to the scale folders")
+    con = duckdb_over(data_dir)
+    assert diff(job(spark, data_dir), con, sql) is None
