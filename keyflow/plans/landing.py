@@ -12,6 +12,7 @@ from keyflow.sources.kafka import decode_values, topic_readings
 from keyflow.sources.lines import ingest_lines
 from keyflow.sources.readings import distinct_valid_readings
 from keyflow.session import run_dir
+from keyflow.sinks.keyed import publish_kafka
 from keyflow.sources.tables import read_table
 
 # Line rules in SQL: fields split on ',', field 2 a signed integer, field 3 a
@@ -137,13 +138,25 @@ FROM topic_valid
 """
 
 
-def kafka_csv_table_relay(spark: SparkSession, data_dir: str, target_id: str = "20417") -> DataFrame:
-    """Relay one sensor's (id, timestamp) from the readings topic to another topic as CSV."""
-    rows = ingest_topic_messages(spark, data_dir)
-    kept = rows.where(F.col("id") == F.lit(target_id))
-    value = F.concat(csv_field(F.col("id")), F.lit(","), F.col("timestamp").cast("string"))
-    return kept.select("partition", "offset", "id", F.col("timestamp").alias("temestamp"),
-                       value.alias("value"))
+def kafka_csv_table_relay(spark: SparkSession, data_dir: str, target_id: str = "20417",
+                          bootstrap_servers: str | None = None,
+                          output_topic: str = "sensor-readings-relay") -> DataFrame:
+    """Relay one sensor's (id, timestamp) from the readings topic to another topic as CSV.
+
+    The topic's parsed readings are registered as the table
+    ``kafka_input_table`` (id, temestamp, temp) and queried by name; each
+    kept record becomes one unkeyed CSV message.  With ``bootstrap_servers``
+    the messages are published to ``output_topic``.
+    """
+    parsed = topic_readings(read_table(spark, data_dir, "topic_messages"))[0]
+    parsed.select("partition", "offset", "id", F.col("timestamp").alias("temestamp"),
+                  F.col("temperature").alias("temp")).createOrReplaceTempView("kafka_input_table")
+    kept = spark.table("kafka_input_table").where(F.col("id") == F.lit(target_id))
+    value = F.concat(csv_field(F.col("id")), F.lit(","), F.col("temestamp").cast("string"))
+    out = kept.select("partition", "offset", "id", "temestamp", value.alias("value"))
+    if bootstrap_servers:
+        publish_kafka(out, bootstrap_servers, output_topic)
+    return out
 
 
 KAFKA_CSV_TABLE_RELAY_SQL = "WITH " + TOPIC_SQL + """
@@ -158,11 +171,16 @@ def kafka_relay_count_avg(spark: SparkSession, data_dir: str, target_id: str = "
     return parsed.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avgTemp"))
 
 
-def readings_to_kafka_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text form of every valid landed reading, the payload published to the topic."""
+def readings_to_kafka_text(spark: SparkSession, data_dir: str,
+                           bootstrap_servers: str | None = None,
+                           output_topic: str = "sensor-text") -> DataFrame:
+    """Text form of every valid landed reading; published unkeyed when a broker is given."""
     rows = parsed_reading_lines(spark, data_dir)
-    return rows.select("line_id", reading_text(F.col("id"), F.col("timestamp"),
-                                               F.col("temperature")).alias("value"))
+    out = rows.select("line_id", reading_text(F.col("id"), F.col("timestamp"),
+                                              F.col("temperature")).alias("value"))
+    if bootstrap_servers:
+        publish_kafka(out, bootstrap_servers, output_topic)
+    return out
 
 
 READINGS_TO_KAFKA_TEXT_SQL = LINES_SQL + """
