@@ -1,4 +1,4 @@
-"""Plain row-by-row models of the keyed operators, used as test references."""
+"""Plain row-by-row models of the keyed operators; tests compare Spark results with them."""
 
 from __future__ import annotations
 

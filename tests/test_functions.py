@@ -6,9 +6,9 @@ from keyflow.sources.lines import ingest_lines
 
 
 def test_space_tokens_follow_java_split(spark):
-    df = spark.createDataFrame([("a  b ",), (" a",), ("",), ("  ",), ("x\ty",), ("hello flink",)], "line string")
+    df = spark.createDataFrame([("a  b ",), (" a",), ("",), ("  ",), ("x\ty",), ("hello world",)], "line string")
     got = [r[0] for r in df.select(space_tokens(F.col("line"))).collect()]
-    assert got == [["a", "", "b"], ["", "a"], [""], [], ["x\ty"], ["hello", "flink"]]
+    assert got == [["a", "", "b"], ["", "a"], [""], [], ["x\ty"], ["hello", "world"]]
 
 
 def test_utf16_length_counts_supplementary_twice(spark):
