@@ -37,6 +37,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 DEFAULT_MAX_BUCKETS = 1 << 20
+# A global scan (no key) puts a whole bucket in one task, so its buckets are
+# smaller; its summary is still bounded by max_buckets rows.
+GLOBAL_BUCKET_ROWS = 1 << 16
 
 # Internal column names; they are dropped before results are returned.
 _B = "_kf_bucket"
@@ -88,8 +91,6 @@ def order_bucket(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKE
         return F.lit(0).cast("bigint")
     n_buckets = min(max_buckets, max(1, -(-n // bucket_rows)))
     width = max(1, -(-(hi - lo + 1) // n_buckets))
-    if n_buckets == 1:
-        return F.lit(0).cast("bigint")
     # Non-nullable, so a join on it infers no filter on one side only and
     # both branches of a plan can share one shuffle.
     return F.coalesce(((o - F.lit(lo)) / F.lit(width)).cast("bigint"), F.lit(0).cast("bigint"))
@@ -140,6 +141,8 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     chained scans shuffle the rows only once.
     """
     keys, order = list(keys), list(order)
+    if not keys:
+        bucket_rows = min(bucket_rows, GLOBAL_BUCKET_ROWS)
     base_cols = [c for c in df.columns if c != _B]
     if _B in df.columns:
         bucket = None
