@@ -42,22 +42,31 @@ def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
     clears a deadline, an equal value does neither.  After the input,
     deadlines up to the horizon (the largest clock value) fire.
 
-    Every fall leaves the key with no deadline, so the rows between two
-    falls form independent runs.  Falls are numbered with the skew-safe
-    scan, each run is folded in generated code with ``aggregate`` (it is
-    short: it ends at the key's next fall), and runs of one hot key are
-    spread across tasks.
+    Every fall leaves the key with no deadline, and so does a row whose
+    clock is at least ``interval`` past every earlier clock value of the
+    key (any pending deadline fires there).  The rows between two such
+    points form independent runs: a key's sustained rise within one burst.
+    Falls and gaps are numbered with the skew-safe scan, each run is folded
+    in generated code with ``aggregate``, and the runs of one hot key are
+    spread across tasks.  A deadline pending at the end of a run fires when
+    it is at or before the horizon; if the run ended at a gap, the next
+    row's clock, and so the horizon, is past it.
     """
     interval_us = int(interval_seconds) * 1_000_000
     rows = df.select(order, key, value, F.unix_micros(F.col(clock)).alias("_t"))
-    with_prev = keyed_running(rows, [key], [order], [Running("_prev", "prev", value)],
+    with_prev = keyed_running(rows, [key], [order], [Running("_prev", "prev", value),
+                                                    Running("_tmax", "prev_max", "_t")],
                               dedupe=dedupe, bucket_rows=bucket_rows, keep_bucket=True)
     prev = F.coalesce(F.col("_prev"), F.lit(initial))
+    gap = F.col("_tmax").isNotNull() & (F.col("_t") >= F.col("_tmax") + F.lit(interval_us))
     flagged = (with_prev.withColumn("_rise", F.col(value) > prev)
-                        .withColumn("_fall", (F.col(value) < prev).cast("int")))
-    numbered = keyed_running(flagged, [key], [order], [Running("_falls", "sum", "_fall")],
+                        .withColumn("_fall", (F.col(value) < prev).cast("int"))
+                        .withColumn("_gap", gap.cast("int")))
+    numbered = keyed_running(flagged, [key], [order], [Running("_falls", "sum", "_fall"),
+                                                       Running("_gaps", "sum", "_gap")],
                              bucket_rows=bucket_rows)
-    numbered = numbered.withColumn("_run", F.col("_falls") - F.col("_fall"))
+    # A fall closes its run (it is the run's last row); a gap opens a new one.
+    numbered = numbered.withColumn("_run", F.col("_falls") - F.col("_fall") + F.col("_gaps"))
 
     horizon = rows.select(F.max("_t")).scalar()
     steps = F.array_sort(F.collect_list(

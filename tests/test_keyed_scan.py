@@ -152,3 +152,35 @@ def test_sensor_file_fixture(spark):
     retract = changelog.retract_changelog(df).where("id = '10004'").orderBy("seq", "is_add").collect()
     assert [(r.seq, r.is_add, r.cnt, r.avgTemp) for r in retract] == \
         [(4, True, 1, 35.01), (8, False, 1, 35.01), (8, True, 2, 35.01)]
+
+
+@pytest.mark.parametrize("bucket_rows", [1 << 20, 7])
+def test_rising_alert_with_bursts_and_unordered_clock(spark, bucket_rows):
+    rnd = random.Random(23)
+    rows, clock = [], {"hot": 0, "s1": 0, "s2": 0}
+    for i in range(600):
+        key = rnd.choice(["hot", "hot", "s1", "s2"])
+        clock[key] += rnd.choice([0, 1, 2, 3, 12, 30])
+        jitter = rnd.choice([0, 0, 0, -4])  # clock values need not follow arrival order
+        rows.append((i + 1, key, clock[key] + jitter, float(rnd.choice([5, 6, 6, 7, 8]))))
+    df = spark.createDataFrame(rows, SCHEMA).selectExpr(
+        "seq", "id", "temperature", "timestamp_seconds(timestamp) AS arrival_time")
+    got = sorted((r.id, int(r.fired_at.timestamp())) for r in
+                 alerts.rising_alert(df, 10, bucket_rows=bucket_rows).collect())
+    assert got == models.rising(rows, 10)
+
+
+def test_rising_alert_job_matches_model_on_table(spark, data_root):
+    import pandas as pd
+
+    from keyflow.plans import readings
+
+    data_dir = f"{data_root}/sf0.001"
+    pdf = pd.read_parquet(f"{data_dir}/sensor_readings.parquet")
+    pdf = pdf.dropna(subset=["id", "timestamp", "temperature"])
+    rows = [(int(s), k, pd.Timestamp(t).value // 1000, float(v))
+            for s, k, t, v in zip(pdf["seq"], pdf["id"], pdf["arrival_time"], pdf["temperature"])]
+    expected = models.rising(rows, 10_000_000)
+    got = sorted((r.id, pd.Timestamp(r.fired_at).value // 1000) for r in
+                 readings.rising_temperature_alert(spark, data_dir).collect())
+    assert got == expected
