@@ -44,7 +44,22 @@ def valid_stream(df: DataFrame) -> DataFrame:
     return df.where(is_valid_reading())
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store, which ``transformWithState`` requires.
+
+    Only a session still on the default provider is changed; a provider
+    chosen by the cluster is kept.
+    """
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _tws(df: DataFrame, key: str, processor, output: str) -> DataFrame:
+    use_rocksdb_state(df.sparkSession)
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output, outputMode="Append",
         timeMode="None")
@@ -91,6 +106,7 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
 def rising_alert_stream(df: DataFrame, interval_seconds: int = 10) -> DataFrame:
     """Rising-temperature alerts with real processing-time timers."""
     rows = valid_stream(df).select("seq", "id", "temperature")
+    use_rocksdb_state(df.sparkSession)
     return rows.groupBy("id").transformWithStateInPandas(
         statefulProcessor=P.RisingAlertProcessor(interval_seconds),
         outputStructType=P.RisingAlertProcessor.OUTPUT, outputMode="Append",
