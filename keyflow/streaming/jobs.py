@@ -151,29 +151,33 @@ def late_data_stream(df: DataFrame, size_seconds: int = 15, delay: str = "3 seco
     def update(key, batches, state):
         import json
 
-        windows = json.loads(state.get[0]) if state.exists else {}
+        saved = json.loads(state.get[0]) if state.exists else {"last_seq": None, "windows": {}}
+        windows, last_seq = saved["windows"], saved["last_seq"]
         wm_ms = state.getCurrentWatermarkMs()
         wm = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
         touched, late_rows = set(), []
-        for pdf in batches:
-            for seq, ts, temp in zip(pdf["seq"], pdf["timestamp"], pdf["temperature"]):
-                start = int(ts) - int(ts) % size
-                end = start + size
-                if wm is not None and wm >= end + late:
-                    late_rows.append((int(seq), int(ts), float(temp), start, end))
-                    continue
-                w = windows.setdefault(str(start), [0.0, 0, 0])
-                w[0] += float(temp)
-                w[1] += 1
-                if wm is not None and wm >= end:
-                    w[2] += 1
-                touched.add(str(start))
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        for seq, ts, temp in zip(pdf["seq"], pdf["timestamp"], pdf["temperature"]):
+            if last_seq is not None and int(seq) <= last_seq:
+                continue  # a redelivered copy
+            last_seq = int(seq)
+            start = int(ts) - int(ts) % size
+            end = start + size
+            if wm is not None and wm >= end + late:
+                late_rows.append((int(seq), int(ts), float(temp), start, end))
+                continue
+            w = windows.setdefault(str(start), [0.0, 0, 0])
+            w[0] += float(temp)
+            w[1] += 1
+            if wm is not None and wm >= end:
+                w[2] += 1
+            touched.add(str(start))
         out = [("window", key[0], int(s), int(s) + size, windows[s][0], windows[s][1],
                 windows[s][2], None, None, None) for s in sorted(touched)]
         out += [("late", key[0], s, e, None, None, None, q, t, v) for q, t, v, s, e in late_rows]
         if wm is not None:
             windows = {s: w for s, w in windows.items() if int(s) + size + late > wm}
-        state.update((json.dumps(windows),))
+        state.update((json.dumps({"last_seq": last_seq, "windows": windows}),))
         yield pd.DataFrame(out, columns=["kind", "id", "window_start", "window_end",
                                          "sum_temperature", "n_readings", "late_rows", "seq",
                                          "timestamp", "temperature"])
