@@ -73,3 +73,21 @@ def test_topic_records(spark):
         [(0, 5, "s1", 10, 20.5)]
     assert sorted((r.offset, r.reason) for r in bad.collect()) == \
         [(6, "value"), (7, "fields"), (8, "utf8")]
+
+
+def test_topic_values_decode_like_a_replacing_decoder(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from keyflow.plans import landing
+
+    for folder in ["sf0.001", "odd"]:
+        data_dir = f"{data_root}/{folder}"
+        if not os.path.isdir(data_dir):
+            continue
+        pdf = pd.read_parquet(f"{data_dir}/topic_messages.parquet")
+        expected = sorted((int(p), int(o), None if v is None else bytes(v).decode("utf-8", "replace"))
+                          for p, o, v in zip(pdf["partition"], pdf["offset"], pdf["value"]))
+        got = sorted(tuple(r) for r in landing.kafka_source_values(spark, data_dir).collect())
+        assert got == expected
