@@ -95,6 +95,19 @@ def count_avg_stream(df: DataFrame) -> DataFrame:
     return _tws(rows, "id", P.CountAvgProcessor(), P.CountAvgProcessor.OUTPUT)
 
 
+def changelog_stream(df: DataFrame, retract: bool = False) -> DataFrame:
+    """Per-record upsert or retract changelog of each sensor's count and mean."""
+    rows = valid_stream(df).select("seq", "id", "temperature")
+    output = P.ChangelogProcessor.RETRACT_OUTPUT if retract else P.ChangelogProcessor.UPSERT_OUTPUT
+    return _tws(rows, "id", P.ChangelogProcessor(retract), output)
+
+
+def rolling_sum_stream(df: DataFrame, reduce_ts: int | None = None) -> DataFrame:
+    """Per-record running temperature sum; ``reduce_ts`` for the reducing-state form."""
+    rows = valid_stream(df).select("seq", "id", "timestamp", "temperature")
+    return _tws(rows, "id", P.RollingSumProcessor(reduce_ts), P.RollingSumProcessor.OUTPUT)
+
+
 def word_count_stream(lines: DataFrame) -> DataFrame:
     """Running count per word at each occurrence over a stream of text lines."""
     from keyflow.functions.text import space_tokens

@@ -33,11 +33,6 @@ def new_rows(rows: Iterator[pd.DataFrame], order: list[str], last: tuple | None)
     return pdf.reset_index(drop=True)
 
 
-def _last_order(pdf: pd.DataFrame, order: list[str]):
-    row = pdf.iloc[-1]
-    return tuple(int(row[c]) for c in order) if len(order) > 1 else int(row[order[0]])
-
-
 class JumpAlertProcessor(StatefulProcessor):
     """Alert when a key's value moves by strictly more than ``threshold``."""
 
@@ -262,3 +257,87 @@ class RisingAlertProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class ChangelogProcessor(StatefulProcessor):
+    """Per-record changelog of a key's count and mean, in upsert or retract form.
+
+    Upsert form: one message per record with the new ``(cnt, avgTemp)``.
+    Retract form: an add per record, preceded (from the key's second record
+    on) by a retraction carrying exactly the values of the add it replaces.
+    """
+
+    UPSERT_OUTPUT = "seq long, id string, cnt long, avgTemp double"
+    RETRACT_OUTPUT = "seq long, is_add boolean, id string, cnt long, avgTemp double"
+
+    def __init__(self, retract: bool = False) -> None:
+        self.retract = retract
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "agg", StructType([StructField("seq", LongType()), StructField("cnt", LongType()),
+                               StructField("sum", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        state = self.state.get() if self.state.exists() else None
+        pdf = new_rows(rows, ["seq"], state[0] if state else None)
+        if pdf.empty:
+            return
+        cnt = state[1] if state else 0
+        total = state[2] if state else 0.0
+        out = []
+        for seq, v in zip(pdf["seq"].astype("int64"), pdf["temperature"].to_numpy(dtype=float)):
+            if self.retract and cnt > 0:
+                out.append((int(seq), False, key[0], cnt, total / cnt))
+            cnt += 1
+            total += v
+            if self.retract:
+                out.append((int(seq), True, key[0], cnt, total / cnt))
+            else:
+                out.append((int(seq), key[0], cnt, total / cnt))
+        self.state.update((int(pdf["seq"].iloc[-1]), cnt, total))
+        columns = (["seq", "is_add", "id", "cnt", "avgTemp"] if self.retract
+                   else ["seq", "id", "cnt", "avgTemp"])
+        yield pd.DataFrame(out, columns=columns)
+
+    def close(self) -> None:
+        pass
+
+
+class RollingSumProcessor(StatefulProcessor):
+    """Running sum per key at every record; ``reduce_ts`` gives the reducing-state form.
+
+    In the reducing-state form the timestamp becomes ``reduce_ts`` from a
+    key's second record on.
+    """
+
+    OUTPUT = "seq long, id string, timestamp long, temperature_sum double"
+
+    def __init__(self, reduce_ts: int | None = None) -> None:
+        self.reduce_ts = reduce_ts
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "sum", StructType([StructField("seq", LongType()), StructField("n", LongType()),
+                               StructField("sum", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        state = self.state.get() if self.state.exists() else None
+        pdf = new_rows(rows, ["seq"], state[0] if state else None)
+        if pdf.empty:
+            return
+        n = state[1] if state else 0
+        total = state[2] if state else 0.0
+        sums, stamps = [], []
+        for ts, v in zip(pdf["timestamp"].astype("int64"), pdf["temperature"].to_numpy(dtype=float)):
+            n += 1
+            total += v
+            sums.append(total)
+            stamps.append(int(ts) if self.reduce_ts is None or n == 1 else self.reduce_ts)
+        self.state.update((int(pdf["seq"].iloc[-1]), n, total))
+        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": key[0],
+                            "timestamp": np.asarray(stamps, dtype="int64"),
+                            "temperature_sum": sums})
+
+    def close(self) -> None:
+        pass

@@ -62,3 +62,26 @@ def test_rolling_max_stream_equals_batch(spark, scratch):
         "seq", "id", "timestamp", "max_temperature").collect())
     batch = spark.createDataFrame(all_rows(), "seq long, id string, timestamp long, temperature double")
     assert got == sorted(tuple(r) for r in rolling.rolling_max(batch).collect())
+
+
+def _close_rows(a, b):
+    import math
+
+    return len(a) == len(b) and all(
+        all(math.isclose(x, y, rel_tol=1e-9) if isinstance(x, float) else x == y
+            for x, y in zip(r, s)) for r, s in zip(a, b))
+
+
+def test_changelog_and_sum_streams_equal_batch(spark, scratch):
+    from keyflow.operators import changelog
+
+    batch = spark.createDataFrame(all_rows(), "seq long, id string, timestamp long, temperature double")
+    out = run_batches(spark, f"{scratch}/r", lambda s: jobs.changelog_stream(s, retract=True))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert _close_rows(got, sorted(tuple(r) for r in changelog.retract_changelog(batch).collect()))
+    out = run_batches(spark, f"{scratch}/u", jobs.changelog_stream)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert _close_rows(got, sorted(tuple(r) for r in changelog.upsert_changelog(batch).collect()))
+    out = run_batches(spark, f"{scratch}/s", lambda s: jobs.rolling_sum_stream(s, 1000))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert _close_rows(got, sorted(tuple(r) for r in rolling.reducing_state_sum(batch).collect()))
