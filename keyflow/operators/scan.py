@@ -14,12 +14,16 @@ This module splits the arrival order into buckets instead:
 2. Within each ``(key, bucket)`` partition, a window function computes the
    running values from the bucket's first row.  Hot keys are spread over
    as many tasks as they have buckets.
-3. A per-``(key, bucket)`` summary (one row per partition, aggregated
-   without a further shuffle) is scanned per key in bucket order to give
-   each bucket the aggregate of all earlier buckets.  The summary is
-   ``bucket_rows`` times smaller than the data.
-4. The summary is joined back on ``(key, bucket)`` (the row side keeps its
-   partitioning) and combined with the in-bucket values.
+3. A per-``(key, bucket)`` summary is scanned per key in bucket order to
+   give each bucket the aggregate of all earlier buckets.  Copy-insensitive
+   values (max, first, previous) are summarised straight from the input as
+   a map-side-combined aggregate; counts and sums over de-duplicated rows
+   are summarised from the windowed rows, which are already partitioned by
+   ``(key, bucket)``, and that branch reuses the rows' shuffle.  The
+   summary is about ``bucket_rows`` times smaller than the data.
+4. The summary is joined back on ``(key, bucket)`` by a shuffled hash join
+   that keeps the rows' partitioning (global summaries, bounded by
+   ``max_buckets``, are broadcast) and combined with the in-bucket values.
 
 Redelivered copies (rows repeating an order value) can be dropped inside
 the same partitioning, which saves the separate de-duplication shuffle.
