@@ -84,8 +84,9 @@ def order_bucket(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKE
     """A bucket number that is non-decreasing in ``order_col``.
 
     The bounds (min, max and count of the order column) are computed once,
-    by a small aggregate job that reads only that column, and enter the
-    plan as literals, so every branch of the plan buckets identically.
+    by a small aggregate job over ``df`` (the order column plus whatever
+    its filters need), and enter the plan as literals, so every branch of
+    the plan buckets identically.
     """
     if bucket_rows < 1 or max_buckets < 1:
         raise ValueError("bucket_rows and max_buckets must be positive")

@@ -430,3 +430,26 @@ SELECT seq, id, CAST(length(id) + length(regexp_replace(id, '[^\x{10000}-\x{10FF
                      AS INTEGER) AS id_length
 FROM valid
 """
+
+
+def sensor_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, its reporting bursts (readings less than 10 s of arrival time apart)."""
+    return rolling.reporting_bursts(readings(spark, data_dir), 10)
+
+
+SENSOR_BURSTS_SQL = VALID_READINGS_SQL + """
+, g AS (
+  SELECT *, max(epoch_us(arrival_time)) OVER (PARTITION BY id ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+  FROM valid),
+b AS (
+  SELECT *, sum(CASE WHEN pm IS NOT NULL AND epoch_us(arrival_time) >= pm + 10000000
+                     THEN 1 ELSE 0 END)
+              OVER (PARTITION BY id ORDER BY seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM g)
+SELECT id, CAST(burst AS BIGINT) AS burst, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(*) AS n_readings, min(arrival_time) AS started_at, max(arrival_time) AS ended_at,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM b GROUP BY id, burst
+"""

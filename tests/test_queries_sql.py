@@ -37,6 +37,7 @@ JOBS = [
     (readings.upsert_changelog, readings.UPSERT_CHANGELOG_SQL),
     (readings.latest_reading_per_sensor, readings.LATEST_READING_PER_SENSOR_SQL),
     (readings.sensor_id_lengths, readings.SENSOR_ID_LENGTHS_SQL),
+    (readings.sensor_bursts, readings.SENSOR_BURSTS_SQL),
     (landing.kafka_relay_count_avg, landing.KAFKA_RELAY_COUNT_AVG_SQL),
     (landing.ingest_reading_lines, landing.INGEST_READING_LINES_SQL),
     (landing.quarantined_lines, landing.QUARANTINED_LINES_SQL),
