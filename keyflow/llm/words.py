@@ -19,7 +19,7 @@ WHITE_SPACE = bytes([*range(0x09, 0x0E), 0x20])
 PUNCTUATION = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 #: Text bytes hashed at once; one longer text is still hashed whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -46,7 +46,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES)
+        size = max(n, 2 * SLICE_BYTES)
         up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
         up[0] = down[0] = 1
         _powers = np.cumprod(up), np.cumprod(down)
