@@ -15,7 +15,7 @@ SHARD_BLOCKS = 8192
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 #: Documents that one task puts in order.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 #: Rounds of the pseudorandom permutation.
 ROUNDS = 24
 
@@ -54,7 +54,9 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
 
     parts = _packed(rows)
     slots = _dealt(sources, seed)
-    mix = slots.join(parts, ["source_id", "block"]).select("shard", "place", "doc_id", "first_word", "n_words")
+    # Slots grow from a few rows per source, so their estimated size is far too
+    # small; without the hints Spark would broadcast them all.
+    mix = slots.hint("merge").join(parts, ["source_id", "block"]).select("shard", "place", "doc_id", "first_word", "n_words")
     return rows, mix
 
 
@@ -138,5 +140,5 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def words_taken(rows: DataFrame, mix: DataFrame) -> DataFrame:
     """Per document its size, its source's size and target, and the words taken from it."""
     taken = mix.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("shard").alias("first_shard"))
-    return rows.join(taken, "doc_id", "left").select(
+    return rows.join(taken.hint("merge"), "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_shard")
