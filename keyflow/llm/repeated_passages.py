@@ -134,7 +134,7 @@ def _extend(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
             ids = batch.column("a")[i].as_py(), batch.column("b")[i].as_py()
             for shift in batch.column("shifts")[i].as_py():
                 first = max(0, shift)
-                length = min(len(one), len(other) + shift) - first
+                length = max(0, min(len(one), len(other) + shift) - first)
                 differs = np.flatnonzero(one[first:first + length] != other[first - shift:first - shift + length])
                 cuts = np.concatenate([[-1], differs, [length]])
                 for k in np.flatnonzero(np.diff(cuts) > min_words):
