@@ -49,6 +49,4 @@ def latest_per_key(df: DataFrame, columns: list[str], *, key: str = "id",
 
     ``max_by`` is combined map-side, so each task ships one row per key.
     """
-    best = F.max_by(F.struct(*[F.col(c) for c in [order, *columns]]), F.col(order))
-    return (df.groupBy(key).agg(best.alias("_last"))
-              .select(key, *[F.col(f"_last.{c}").alias(c) for c in [order, *columns]]))
+    return df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in columns])

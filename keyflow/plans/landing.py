@@ -218,3 +218,19 @@ KAFKA_RELAY_COUNT_AVG_SQL = "WITH " + TOPIC_SQL + """
 SELECT f[1] AS id, count(*) AS cnt, avg(temp) AS avgTemp FROM topic_valid
 WHERE f[1] = '20417' GROUP BY f[1]
 """
+
+
+def compacted_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of every key of the topic; a null value deletes its key."""
+    rows = read_table(spark, data_dir, "topic_messages").where("key is not null")
+    latest = F.max_by(F.struct("value", "partition", "offset", F.col("timestamp").alias("record_time")),
+                      F.struct("timestamp", "offset", "partition"))
+    return rows.groupBy("key").agg(latest.alias("last")).select("key", "last.*").where("value is not null")
+
+
+COMPACTED_TOPIC_TABLE_SQL = """
+SELECT key, value, "partition", "offset", "timestamp" AS record_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS n
+  FROM topic_messages WHERE key IS NOT NULL)
+WHERE n = 1 AND value IS NOT NULL
+"""

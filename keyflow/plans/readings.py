@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import aggregates, alerts, changelog, lateness, rolling, routing
 from keyflow.operators import timers, windows
 from keyflow.operators.udfs import map_with_lifecycle
+from keyflow.session import run_dir
 from keyflow.sources.readings import distinct_valid_readings, drop_redeliveries, valid_readings
 from keyflow.sources.tables import read_table
 
@@ -71,12 +72,18 @@ WHERE ("timestamp" + 10) * 1000 <= (SELECT max("timestamp") * 1000 FROM valid)
 """
 
 
-def low_temp_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings above 30 degrees to ``main``, the rest to ``lowTemp``."""
+def low_temp_side_output(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write readings above 30 degrees to the output ``main``, the rest to ``lowTemp``.
+
+    Each output is a folder of its own, ``output=main`` and ``output=lowTemp``;
+    one pass over the readings fills both.  Returns what the two then hold.
+    """
     rows = distinct_valid_readings(read_table(spark, data_dir, "sensor_readings"))
     tagged = routing.tag_outputs(rows.select("seq", "id", "timestamp", "temperature"),
                                  F.col("temperature") > 30, "main", "lowTemp")
-    return tagged
+    path = out_dir or run_dir(spark, "low_temp_side_output")
+    routing.write_outputs(tagged, path)
+    return spark.read.schema(tagged.schema).parquet(path)
 
 
 LOW_TEMP_SIDE_OUTPUT_SQL = VALID_READINGS_SQL + """
@@ -453,3 +460,33 @@ SELECT id, CAST(burst AS BIGINT) AS burst, min(seq) AS first_seq, max(seq) AS la
        min(temperature) AS min_temperature, max(temperature) AS max_temperature
 FROM b GROUP BY id, burst
 """
+
+
+def board_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the keyed temperature table with each sensor's latest reading.
+
+    ``status`` is ``missing`` (readings but no row), ``silent`` (a row but no
+    readings), ``current`` (equal temperatures) or ``stale``.
+    """
+    board = read_table(spark, data_dir, "temp_board").select("id", F.col("temp").alias("board_temp"), F.lit(True).alias("listed"))
+    rows = valid_readings(read_table(spark, data_dir, "sensor_readings"))
+    latest = changelog.latest_per_key(rows, ["temperature"]).select("id", F.col("temperature").alias("latest_temp"))
+    status = (F.when(F.col("listed").isNull(), "missing").when(F.col("latest_temp").isNull(), "silent")
+               .when(F.col("board_temp") == F.col("latest_temp"), "current").otherwise("stale"))
+    return board.join(latest, "id", "full_outer").select("id", "board_temp", "latest_temp", status.alias("status"))
+
+
+BOARD_DRIFT_SQL = VALID_READINGS_SQL + """
+, latest AS (SELECT id, arg_max(temperature, seq) AS t FROM valid GROUP BY id)
+SELECT coalesce(b.id, l.id) AS id, b.temp AS board_temp, l.t AS latest_temp,
+       CASE WHEN b.id IS NULL THEN 'missing' WHEN l.id IS NULL THEN 'silent'
+            WHEN b.temp = l.t THEN 'current' ELSE 'stale' END AS status
+FROM temp_board b FULL OUTER JOIN latest l ON b.id = l.id
+"""
+
+
+def shuffle_readings(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Spread the readings evenly over ``n`` partitions, whatever their sensor."""
+    rows = distinct_valid_readings(read_table(spark, data_dir, "sensor_readings"))
+    rows = routing.shuffle_rows(rows.select("seq", "id", "timestamp", "temperature"), n)
+    return rows.withColumn("partition", F.spark_partition_id())

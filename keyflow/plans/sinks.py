@@ -77,10 +77,10 @@ def index_documents(spark: SparkSession, data_dir: str, index: str = "myindex",
     rows = _valid(spark, data_dir)
     docs = rows.select(F.col("seq").cast("string").alias("doc_id"), "id",
                        java_double_string(F.col("temperature")).alias("tem"), "seq")
-    docs = docs.dropDuplicates(["doc_id"])
+    docs = document_json(docs.dropDuplicates(["doc_id", "id"]), ["id", "tem"])
     path = f"{store_dir or run_dir(spark, 'index')}/{index}"
-    table = keyed.upsert_keyed_table(spark, path, docs, "doc_id", ["id", "tem"], order="seq")
-    return table.select("doc_id", "id", "tem")
+    table = keyed.upsert_keyed_table(spark, path, docs, "doc_id", ["body"], order="seq")
+    return table.select("doc_id", F.from_json("body", "id string, tem string").alias("body")).select("doc_id", "body.*")
 
 
 INDEX_DOCUMENTS_SQL = VALID_READINGS_SQL + """
@@ -98,10 +98,10 @@ def index_count_upsert(spark: SparkSession, data_dir: str, index: str = "sensor_
     """One document per sensor with its reading count, upserted by id."""
     rows = distinct_valid_readings(_valid(spark, data_dir))
     counts = rows.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
-    docs = counts.select(F.col("id").alias("doc_id"), "id", "count")
+    docs = document_json(counts.select(F.col("id").alias("doc_id"), "id", "count"), ["id", "count"])
     path = f"{store_dir or run_dir(spark, 'index')}/{index}"
-    table = keyed.upsert_keyed_table(spark, path, docs, "doc_id", ["id", "count"])
-    return table.select("doc_id", "id", "count")
+    table = keyed.upsert_keyed_table(spark, path, docs, "doc_id", ["body"])
+    return table.select("doc_id", F.from_json("body", "id string, count bigint").alias("body")).select("doc_id", "body.*")
 
 
 INDEX_COUNT_UPSERT_SQL = VALID_READINGS_SQL + """

@@ -158,15 +158,21 @@ def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str,
        .option("topic", topic).save())
 
 
-def _versions(spark, path: str) -> list[str]:
-    """Version folders ``v000001`` ... below ``path``, oldest first."""
+def _versions(spark, path: str, finished: bool = True) -> list[str]:
+    """Version folders ``v000001`` ... below ``path``, oldest first.
+
+    A write that ended early leaves a folder without ``_SUCCESS``; it only
+    counts when ``finished`` is false.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
+    names = sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
+    done = jvm.org.apache.hadoop.fs.Path
+    return [n for n in names if not finished or fs.exists(done(f"{path}/{n}/_SUCCESS"))]
 
 
 def read_keyed_table(spark, path: str) -> DataFrame | None:
@@ -180,7 +186,8 @@ def upsert_keyed_table(spark, path: str, updates: DataFrame, key: str, values: S
     """Merge ``updates`` into the keyed Parquet table at ``path`` and return the new version.
 
     Each merge writes a new version folder, so readers never see a partly
-    written table and a failed merge leaves the previous version current.
+    written table, and a merge that fails or is cut off leaves the previous
+    version current: only finished versions are read.
     ``initial`` seeds the table when it has no version yet.  Replaying
     updates that were already applied yields the same content.
     """
@@ -191,7 +198,7 @@ def upsert_keyed_table(spark, path: str, updates: DataFrame, key: str, values: S
         schema_cols = [key, *values, *([order] if order else [])]
         current = updates.select(*schema_cols).limit(0)
     merged = merge_snapshot(current, updates, key, values, order)
-    versions = _versions(spark, path)
+    versions = _versions(spark, path, finished=False)
     nxt = int(versions[-1][1:]) + 1 if versions else 1
     target = f"{path}/v{nxt:06d}"
     write_snapshot(merged, target)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.sources.lines import parse_fields
+from keyflow.sources.lines import event_time, parse_fields
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -61,7 +61,7 @@ def topic_readings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
                         F.col("_parsed.id").alias("id"),
                         F.col("_parsed.timestamp").alias("timestamp"),
                         F.col("_parsed.temperature").alias("temperature"),
-                        F.timestamp_seconds(F.col("_parsed.timestamp")).alias("event_time"),
+                        event_time(F.col("_parsed.timestamp")).alias("event_time"),
                         F.col("timestamp").alias("record_time")))
     quarantine = (parsed.where(F.col("_reason").isNotNull())
                   .select("topic", "partition", "offset", "key", "value",

@@ -19,11 +19,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TIMESTAMP_PATTERN = r"^[+-]?[0-9]+$"
+_TIMESTAMP_PATTERN = r"^[+-]?[0-9]+\z"
 # Leading/trailing characters up to U+0020 around a decimal number with an
 # optional exponent; group 1 is the number itself.
 _TEMPERATURE_PATTERN = (
-    r"^[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$")
+    r"^[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z")
+
+
+def event_time(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null where a timestamp cannot hold them."""
+    most = (2**63 - 1) // 1_000_000
+    return F.when(seconds.between(-most, most), F.timestamp_seconds(seconds))
 
 
 def parse_fields(text: Column) -> Column:
@@ -69,7 +75,7 @@ def ingest_lines(df: DataFrame) -> tuple[DataFrame, DataFrame]:
                         F.col("_parsed.id").alias("id"),
                         F.col("_parsed.timestamp").alias("timestamp"),
                         F.col("_parsed.temperature").alias("temperature"),
-                        F.timestamp_seconds(F.col("_parsed.timestamp")).alias("event_time")))
+                        event_time(F.col("_parsed.timestamp")).alias("event_time")))
     quarantine = (parsed.where(F.col("_parsed.reason").isNotNull())
                   .select("line_id", "file_name", "line_no", "line",
                           F.col("_parsed.reason").alias("reason")))

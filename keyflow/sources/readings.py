@@ -31,11 +31,13 @@ def valid_readings(df: DataFrame) -> DataFrame:
 def drop_redeliveries(df: DataFrame, seq_col: str = "seq") -> DataFrame:
     """One row per ``seq``.
 
-    A hash aggregate on ``seq``: copies meet in one partition whatever
-    their placement, and because ``seq`` is unique per reading the shuffle
-    is uniform even when one sensor holds a large share of all rows.
+    Copies meet in one partition whatever their placement, and because
+    ``seq`` is unique per reading the shuffle is uniform even when one sensor
+    holds a large share of all rows.  Copies also share their ``id``; grouping
+    by it as well keeps the aggregate free of sorts, since text is then only a
+    key, and lets filters on ``id`` reach the scan.
     """
-    return df.dropDuplicates([seq_col])
+    return df.dropDuplicates([seq_col, *(["id"] if "id" in df.columns else [])])
 
 
 def distinct_valid_readings(df: DataFrame) -> DataFrame:

@@ -200,11 +200,13 @@ def late_data_stream(df: DataFrame, size_seconds: int = 15, delay: str = "3 seco
 
 
 def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, path: str | None = None,
-                  output_mode: str = "append", timeout_s: float = 600.0) -> None:
+                  output_mode: str = "append", timeout_s: float | None = None) -> None:
     """Process everything that has arrived, then stop.
 
     ``sink`` is a file format (``"parquet"``) written below ``path``, or a
-    ``foreachBatch`` function ``(batch_df, batch_id)``.
+    ``foreachBatch`` function ``(batch_df, batch_id)``.  The run takes as long
+    as it needs; with ``timeout_s`` it ends in a ``TimeoutError`` when that
+    passes first, and the next run goes on from the checkpoint.
     """
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
@@ -214,23 +216,24 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, path: st
         writer = writer.format(sink).option("path", path)
     query: StreamingQuery = writer.start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            query.stop()
+        finished = query.awaitTermination() if timeout_s is None else query.awaitTermination(timeout_s)
         if query.exception():
             raise query.exception()
+        if timeout_s is not None and not finished:
+            raise TimeoutError(f"the input was not processed within {timeout_s} s")
     finally:
         if query.isActive:
             query.stop()
 
 
 def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
-             trigger: str = "1 second", fmt: str = "parquet", timeout_s: float = 600.0) -> None:
+             trigger: str = "1 second", fmt: str = "parquet", timeout_s: float | None = None) -> None:
     """Run a processing-time query until its input is drained and timers had time to fire.
 
     Processing-time timers fire on the wall clock in later micro-batches, so
     after the last batch with input the query keeps triggering for
-    ``settle_s`` seconds before it is stopped.
+    ``settle_s`` seconds before it is stopped.  With ``timeout_s`` the run
+    ends in a ``TimeoutError`` when that passes first.
     """
     import time
 
@@ -239,7 +242,9 @@ def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
     started = time.monotonic()
     drained_at = None
     try:
-        while time.monotonic() - started < timeout_s:
+        while True:
+            if timeout_s is not None and time.monotonic() - started >= timeout_s:
+                raise TimeoutError(f"the input was not processed within {timeout_s} s")
             time.sleep(0.5)
             if query.exception():
                 break

@@ -27,9 +27,11 @@ def new_rows(rows: Iterator[pd.DataFrame], order: list[str], last: tuple | None)
     pdf = pd.concat(list(rows), ignore_index=True)
     pdf = pdf.sort_values(order, kind="stable").drop_duplicates(order, keep="first")
     if last is not None:
-        keys = list(zip(*[pdf[c] for c in order])) if len(order) > 1 else list(pdf[order[0]])
-        mask = np.array([k > last for k in keys], dtype=bool) if keys else np.zeros(0, bool)
-        pdf = pdf[mask]
+        if len(order) == 1:
+            pdf = pdf[pdf[order[0]] > last]
+        else:
+            keys = zip(*[pdf[c] for c in order])
+            pdf = pdf[np.fromiter((k > last for k in keys), bool, len(pdf))]
     return pdf.reset_index(drop=True)
 
 
@@ -236,6 +238,12 @@ class RisingAlertProcessor(StatefulProcessor):
         last = state[1] if state else self.initial
         timer = state[2] if state else None
         now = timerValues.getCurrentProcessingTimeInMs()
+        if timer is not None and timer <= now:
+            # New rows are handled ahead of expired timers; a fall among them
+            # must not take back an alert that was due before it arrived.
+            self.handle.deleteTimer(timer)
+            yield self._alert(key, timer)
+            timer = None
         for v in pdf["temperature"].to_numpy(dtype=float):
             if v > last and timer is None:
                 timer = now + self.interval_ms
@@ -245,15 +253,17 @@ class RisingAlertProcessor(StatefulProcessor):
                 timer = None
             last = v
         self.state.update((int(pdf["seq"].iloc[-1]), float(last), timer))
-        yield from ()
+
+    def _alert(self, key, fired: int) -> pd.DataFrame:
+        return pd.DataFrame({"id": [key[0]], "fired_at": [pd.Timestamp(fired, unit="ms", tz="UTC")],
+                             "message": [key[0] + self.message]})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         fired = expiredTimerInfo.getExpiryTimeInMs()
         if self.state.exists():
             seq, last, _ = self.state.get()
             self.state.update((seq, last, None))
-        yield pd.DataFrame({"id": [key[0]], "fired_at": [pd.Timestamp(fired, unit="ms", tz="UTC")],
-                            "message": [key[0] + self.message]})
+        yield self._alert(key, fired)
 
     def close(self) -> None:
         pass

@@ -38,6 +38,8 @@ JOBS = [
     (readings.latest_reading_per_sensor, readings.LATEST_READING_PER_SENSOR_SQL),
     (readings.sensor_id_lengths, readings.SENSOR_ID_LENGTHS_SQL),
     (readings.sensor_bursts, readings.SENSOR_BURSTS_SQL),
+    (readings.board_drift, readings.BOARD_DRIFT_SQL),
+    (landing.compacted_topic_table, landing.COMPACTED_TOPIC_TABLE_SQL),
     (landing.kafka_relay_count_avg, landing.KAFKA_RELAY_COUNT_AVG_SQL),
     (landing.ingest_reading_lines, landing.INGEST_READING_LINES_SQL),
     (landing.quarantined_lines, landing.QUARANTINED_LINES_SQL),
