@@ -90,12 +90,13 @@ def test_mix_hits_targets_and_repeats(spark):
     docs = table(spark, [words(50 + i * i) for i in range(60)] + [None, ""])
     rows = source_mixing.words_taken(*source_mixing.mix_sources(docs, seed=3)).collect()
     assert rows and sorted(rows) == sorted(source_mixing.words_taken(*source_mixing.mix_sources(docs, seed=3)).collect())
-    taken, target = {}, {}
+    taken = {}
     for r in rows:
         assert r.taken <= 3 * r.size
-        taken[r.source_size], target[r.source_size] = taken.get(r.source_size, 0) + r.taken, r.target
-    assert sum(target.values()) == pytest.approx(sum(r.size for r in rows))
-    assert all(abs(taken[s] - target[s]) <= source_mixing.BLOCK_WORDS for s in taken)
+        source = r.source_size, r.target  # two sources here have the same size
+        taken[source] = taken.get(source, 0) + r.taken
+    assert len(taken) == 4 and sum(target for _, target in taken) == pytest.approx(sum(r.size for r in rows))
+    assert all(abs(n - target) <= source_mixing.BLOCK_WORDS for (_, target), n in taken.items())
 
 
 def test_permutation_is_one_to_one(spark):
