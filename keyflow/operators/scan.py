@@ -5,25 +5,26 @@ A per-record keyed operator (running count, running sum, rolling maximum,
 by the key.  That puts every row of a key in one task, so a sensor holding
 a third of all readings would make one task read a third of the data.
 
-This module splits the arrival order into buckets instead:
-
-1. ``bucket = (order - min) div width``, non-decreasing in the order column.
-   ``width`` comes from one small aggregate over the order column (min,
-   max, count) so that a bucket holds about ``bucket_rows`` rows, and there
-   are never more than ``max_buckets`` buckets.
+Only hot keys need more than that, so only they are split:
+
+1. One small aggregate counts the rows per key.  A key is hot with more than
+   ``bucket_rows`` rows and more than its fair share of the whole; there are at
+   most ten such keys per shuffle partition, a bound that holds for any input.
+   Each hot key's arrival order is cut into buckets between its 0.1 % and
+   99.9 % quantiles, so a few far-off order values do not empty the others.
+   All other keys keep one bucket.
 2. Within each ``(key, bucket)`` partition, a window function computes the
-   running values from the bucket's first row.  Hot keys are spread over
-   as many tasks as they have buckets.
-3. A per-``(key, bucket)`` summary is scanned per key in bucket order to
-   give each bucket the aggregate of all earlier buckets.  Copy-insensitive
+   running values from the bucket's first row.  Without hot keys this is the
+   whole plan: one shuffle of the rows and one window.
+3. For hot keys, a per-bucket summary is scanned in bucket order to give each
+   bucket the aggregate of all earlier ones.  It has at most twenty rows per
+   shuffle partition, so it is broadcast back to the rows.  Copy-insensitive
    values (max, first, previous) are summarised straight from the input as
    a map-side-combined aggregate; counts and sums over de-duplicated rows
-   are summarised from the windowed rows, which are already partitioned by
-   ``(key, bucket)``, and that branch reuses the rows' shuffle.  The
-   summary is about ``bucket_rows`` times smaller than the data.
-4. The summary is joined back on ``(key, bucket)`` by a shuffled hash join
-   that keeps the rows' partitioning (global summaries, bounded by
-   ``max_buckets``, are broadcast) and combined with the in-bucket values.
+   are summarised from the windowed rows, reusing their shuffle.
+
+A scan without a key cuts the arrival order of all rows in the same way, into
+at most ``max_buckets`` buckets.
 
 Redelivered copies (rows repeating an order value) can be dropped inside
 the same partitioning, which saves the separate de-duplication shuffle.
@@ -38,6 +39,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 DEFAULT_MAX_BUCKETS = 1 << 20
@@ -49,6 +51,8 @@ GLOBAL_BUCKET_ROWS = 1 << 16
 _B = "_kf_bucket"
 _P = "_kf_pos"
 _N = "_kf_bucket_rows"
+_WHOLE = -1  # bucket of the keys that are not split
+_OUTER = [0.001, 0.999]  # quantiles of the order column between which buckets are cut
 
 _KINDS = {"count", "sum", "prev_sum", "max", "first", "prev", "prev_max"}
 
@@ -79,55 +83,89 @@ class Running:
             raise ValueError(f"{self.kind} needs a column")
 
 
+def _clamped_bucket(o: Column, lo: Column, hi: Column, n_buckets: Column) -> Column:
+    """Equal-width bucket of ``o`` between ``lo`` and ``hi``; values outside go to the end buckets."""
+    inside = F.greatest(F.least(o, hi), lo) - lo
+    width = F.ceil((hi - lo + F.lit(1)) / n_buckets)
+    return F.least((inside / width).cast("bigint"), n_buckets - F.lit(1))
+
+
 def order_bucket(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> Column:
     """A bucket number that is non-decreasing in ``order_col``.
 
-    The bounds (min, max and count of the order column) are computed once,
-    by a small aggregate job over ``df`` (the order column plus whatever
+    The bounds (outer quantiles and count of the order column) are computed
+    once, by a small aggregate job over ``df`` (the order column plus whatever
     its filters need), and enter the plan as literals, so every branch of
     the plan buckets identically.
     """
     if bucket_rows < 1 or max_buckets < 1:
         raise ValueError("bucket_rows and max_buckets must be positive")
     o = F.col(order_col)
-    lo, hi, n = df.select(F.min(o), F.max(o), F.count(o)).first()
-    if lo is None:
+    bounds, n = df.select(F.percentile_approx(o, _OUTER, 10_000), F.count(o)).first()
+    if not n:
         return F.lit(0).cast("bigint")
-    n_buckets = min(max_buckets, max(1, -(-n // bucket_rows)))
-    width = max(1, -(-(hi - lo + 1) // n_buckets))
+    n_buckets = min(max_buckets, -(-n // bucket_rows))
+    bucket = _clamped_bucket(o, *(F.lit(x).cast("bigint") for x in (*bounds, n_buckets)))
     # Non-nullable, so a join on it infers no filter on one side only and
     # both branches of a plan can share one shuffle.
-    return F.coalesce(((o - F.lit(lo)) / F.lit(width)).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(bucket, F.lit(0).cast("bigint"))
 
 
-def _summary_join_side(summary: DataFrame, keys: list[str]) -> DataFrame:
-    """How the bucket summary joins back to the rows.
+def _hot_keys(df: DataFrame, keys: list[str], order_col: str, bucket_rows: int) -> DataFrame | None:
+    """Order bounds and bucket count of every key to split, or None without any.
 
-    Without keys the summary has at most ``max_buckets`` small rows, a
-    proven bound, so it is broadcast.  With keys its size grows with the
-    number of (key, bucket) pairs, so it is hash-joined on the rows'
-    existing partitioning: the rows are not shuffled again and never
-    broadcast, whatever the size estimates say.
+    Fewer than ``most`` keys can hold more than ``1 / most`` of the rows, so the
+    ``most`` largest keys include them all; smaller keys fit one task.
     """
-    if not keys:
-        return F.broadcast(summary)
-    return summary.hint("shuffle_hash")
-
-
-def _bucketed(df: DataFrame, keys: list[str], order: list[str], dedupe: bool,
-              bucket: Column | None) -> tuple[DataFrame, list[str], object]:
-    """Attach the bucket, drop repeated order values, return (rows, partition cols, window).
-
-    ``bucket`` is None when ``df`` already carries the bucket column.
+    if bucket_rows < 1:
+        raise ValueError("bucket_rows must be positive")
+    spark = df.sparkSession
+    most = 10 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kf_n")).where(F.col("_kf_n") > bucket_rows)
+    hot = counts.orderBy(F.desc("_kf_n")).limit(most).collect()
+    if not hot:
+        return None
+    rows_each = max(bucket_rows, -(-sum(r["_kf_n"] for r in hot) // most))
+    schema = counts.schema
+    sizes = spark.createDataFrame([(*r[:-1], -(-r["_kf_n"] // rows_each)) for r in hot], schema)
+    bounds = (df.join(F.broadcast(sizes), keys).groupBy(*keys, "_kf_n")
+                .agg(F.percentile_approx(order_col, _OUTER, 10_000).alias("q"))
+                .select(*keys, "_kf_n", F.col("q")[0].alias("_kf_lo"), F.col("q")[1].alias("_kf_hi")))
+    return spark.createDataFrame(bounds.collect(), bounds.schema)
+
+
+def _with_bucket(df: DataFrame, keys: list[str], order_col: str, bucket_rows: int,
+                 max_buckets: int) -> tuple[DataFrame, bool]:
+    """``df`` with its bucket column, and whether any rows are split into buckets.
+
+    Rows of keys that are not split have bucket ``_WHOLE``.  The column's
+    metadata says whether there are others, for a later scan over its output.
     """
-    rows = df if bucket is None else df.withColumn(_B, bucket)
-    part = keys + [_B]
+    if _B in df.columns:
+        return df, df.schema[_B].metadata["split"]
+    if not keys:
+        bucket, split = order_bucket(df, order_col, min(bucket_rows, GLOBAL_BUCKET_ROWS), max_buckets), True
+    else:
+        hot = _hot_keys(df, keys, order_col, bucket_rows)
+        bucket, split = F.lit(_WHOLE).cast("bigint"), hot is not None
+        if split:
+            columns = df.columns
+            df = df.join(F.broadcast(hot), keys, "left").select(*columns, "_kf_n", "_kf_lo", "_kf_hi")
+            cut = _clamped_bucket(F.col(order_col), F.col("_kf_lo"), F.col("_kf_hi"), F.col("_kf_n"))
+            bucket = F.when(F.col("_kf_n").isNotNull(), cut).otherwise(bucket)
+            bucket = F.coalesce(bucket, F.lit(_WHOLE).cast("bigint"))
+    df = df.withColumn(_B, bucket).withMetadata(_B, {"split": split})
+    return df.drop("_kf_n", "_kf_lo", "_kf_hi"), split
+
+
+def _windowed(rows: DataFrame, part: list[str], order: list[str], dedupe: bool) -> tuple[DataFrame, WindowSpec]:
+    """Rows with repeated order values dropped, and the window over each part."""
     w = Window.partitionBy(*part).orderBy(*order)
     if dedupe:
         repeat = F.coalesce(F.lag(order[0]).over(w) == F.col(order[0]), F.lit(False))
         rows = rows.withColumn("_kf_repeat", repeat).where(~F.col("_kf_repeat")).drop("_kf_repeat")
-    return rows, part, w
+    return rows, w
 
 
 def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -146,14 +184,11 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     chained scans shuffle the rows only once.
     """
     keys, order = list(keys), list(order)
-    if not keys:
-        bucket_rows = min(bucket_rows, GLOBAL_BUCKET_ROWS)
     base_cols = [c for c in df.columns if c != _B]
-    if _B in df.columns:
-        bucket = None
-    else:
-        bucket = order_bucket(df, order[0], bucket_rows, max_buckets)
-    rows, part, w = _bucketed(df, keys, order, dedupe, bucket)
+    chained = _B in df.columns
+    bucketed, split = _with_bucket(df, keys, order[0], bucket_rows, max_buckets)
+    part = [*keys, _B] if split else keys
+    rows, w = _windowed(bucketed, part, order, dedupe)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn(_P, F.row_number().over(w))
@@ -177,6 +212,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             summary_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
             raw_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
         elif s.kind == "first":
+            rows = rows.withColumn(f"_kf_w_{s.name}", F.first(c).over(upto))
             summary_aggs.append(F.min_by(c, _P).alias(f"_kf_t_{s.name}"))
             raw_aggs.append(F.min_by(c, order_key).alias(f"_kf_t_{s.name}"))
         elif s.kind == "prev":
@@ -184,85 +220,89 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             summary_aggs.append(F.max_by(c, _P).alias(f"_kf_t_{s.name}"))
             raw_aggs.append(F.max_by(c, order_key).alias(f"_kf_t_{s.name}"))
 
-    # Per-(key, bucket) summary.  When every value is exact on the raw rows
-    # (no copies to drop, or only copy-insensitive values such as max, first
-    # and previous), it is a partial/final aggregate of the input that
-    # shuffles only one partial row per task and bucket.  Otherwise it is
-    # aggregated from the windowed rows, which are already partitioned by
-    # (key, bucket); the sum totals then chain exactly with the row values.
+    if split:
+        rows = rows.join(F.broadcast(_earlier_buckets(bucketed, rows, keys, part, specs, summary_aggs, raw_aggs,
+                                                      dedupe, chained)), on=part, how="left")
+    earlier = F.coalesce(F.col("_kf_p_count"), F.lit(0)) if split else F.lit(0)
+    pos = F.col(_P)
+    out = [F.col(c) for c in base_cols]
+    if split and "_kf_last" in rows.columns:
+        # Never the case, but keeps both branches reading the same columns.
+        out = [c if n in part else F.when(pos > 0, c).otherwise(F.col(f"_kf_last.{n}")).alias(n)
+               for n, c in zip(base_cols, out)]
+    for s in specs:
+        if s.kind == "count":
+            out.append((earlier + pos).alias(s.name))
+            continue
+        value = F.col(f"_kf_l_{s.name}" if s.kind == "prev_sum" else f"_kf_w_{s.name}")
+        if split:
+            p = F.col(f"_kf_p_{s.name}")
+            if s.kind in ("sum", "prev_sum"):
+                total = F.when(p.isNull(), value).otherwise(p + value)
+                value = F.when(pos == 1, p).otherwise(total) if s.kind == "prev_sum" else total
+            elif s.kind in ("max", "prev_max"):
+                value = F.greatest(p, value)
+            elif s.kind == "first":
+                value = F.when(earlier > 0, p).otherwise(value)
+            else:  # prev
+                value = F.when(pos == 1, p).otherwise(value)
+        out.append(value.alias(s.name))
+    if keep_bucket:
+        out.append(F.col(_B))
+    return rows.select(*out)
+
+
+def _earlier_buckets(bucketed: DataFrame, rows: DataFrame, keys: list[str], part: list[str],
+                     specs: Sequence[Running], summary_aggs: list[Column], raw_aggs: list[Column],
+                     dedupe: bool, chained: bool) -> DataFrame:
+    """Per bucket of a split key, the aggregates of all its earlier buckets.
+
+    When every value is exact on the raw rows (no copies to drop, or only
+    copy-insensitive values such as max, first and previous), the summary is a
+    partial/final aggregate of the input that shuffles only one partial row
+    per task and bucket.  Otherwise it is aggregated from the windowed rows,
+    which are already partitioned; the sum totals then chain exactly with the
+    row values.  Input that an earlier scan has partitioned shares that scan.
+    """
     copy_safe = {"max", "prev_max", "first", "prev"}
-    needs_count = any(s.kind == "count" for s in specs)
-    # Input that already carries the bucket comes from an earlier scan and is
-    # partitioned by it; aggregating the windowed rows then shares that scan.
-    raw_ok = (bucket is not None and not any(s.kind == "prev_sum" for s in specs)
-              and (not dedupe or (not needs_count and all(s.kind in copy_safe for s in specs))))
+    raw_ok = (not chained and not any(s.kind == "prev_sum" for s in specs)
+              and (not dedupe or all(s.kind in copy_safe for s in specs)))
+    prefix = [*part]
     if raw_ok:
-        raw = df if bucket is None else df.withColumn(_B, bucket)
-        summary = raw.groupBy(*part).agg(*raw_aggs)
+        summary = bucketed.where(F.col(_B) != _WHOLE).groupBy(*part).agg(*raw_aggs)
     else:
-        # The summary branch also carries the bucket's last row.  The output
-        # refers to it (for no row in practice: the position is never below
-        # one), so column pruning leaves both branches reading the same
-        # columns and Spark reuses the single shuffle of the rows for both.
-        carried = [c for c in base_cols if c not in part]
+        # The summary also carries the bucket's last row.  The output refers to
+        # it, so column pruning leaves both branches reading the same columns
+        # and Spark reuses the single shuffle of the rows for both.  For the
+        # same reason whole keys are dropped by an aggregated value, which is
+        # not pushed below the shuffle.
+        carried = [c for c in bucketed.columns if c not in part]
         if carried:
-            summary_aggs.append(F.max_by(F.struct(*[F.col(c) for c in carried]), _P).alias("_kf_last"))
-        summary = rows.groupBy(*part).agg(*summary_aggs)
+            summary_aggs = [*summary_aggs, F.max_by(F.struct(*carried), _P).alias("_kf_last")]
+            prefix.append("_kf_last")
+        summary = (rows.groupBy(*part).agg(*summary_aggs, F.max(_B).alias("_kf_max"))
+                       .where(F.col("_kf_max") != _WHOLE))
     ws = (Window.partitionBy(*keys) if keys else Window).orderBy(_B)
-    ws_upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    prefix = [*part, F.coalesce(F.sum(_N).over(ws_before), F.lit(0)).alias("_kf_p_count")]
-    if not raw_ok and carried:
-        prefix.append(F.col("_kf_last"))
+    upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    prefix.append(F.coalesce(F.sum(_N).over(before), F.lit(0)).alias("_kf_p_count"))
+    sums = [s.name for s in specs if s.kind in ("sum", "prev_sum")]
     for s in specs:
         t = F.col(f"_kf_t_{s.name}")
-        if s.kind in ("sum", "prev_sum"):
-            prefix.append(F.sum(t).over(ws_upto).alias(f"_kf_i_{s.name}"))
+        if s.name in sums:
+            prefix.append(F.sum(t).over(upto).alias(f"_kf_i_{s.name}"))
         elif s.kind in ("max", "prev_max"):
-            prefix.append(F.max(t).over(ws_before).alias(f"_kf_p_{s.name}"))
+            prefix.append(F.max(t).over(before).alias(f"_kf_p_{s.name}"))
         elif s.kind == "first":
-            prefix.append(F.first(t).over(ws_upto).alias(f"_kf_p_{s.name}"))
+            prefix.append(F.first(t).over(before).alias(f"_kf_p_{s.name}"))
         elif s.kind == "prev":
             prefix.append(F.lag(t).over(ws).alias(f"_kf_p_{s.name}"))
     summary = summary.select(*prefix)
-    for s in specs:
-        if s.kind in ("sum", "prev_sum"):
-            # Exclusive prefix as the previous bucket's inclusive prefix, so the
-            # additions chain exactly like the per-row running sums.
-            summary = summary.withColumn(f"_kf_p_{s.name}", F.lag(f"_kf_i_{s.name}").over(ws))
-    summary = summary.drop(*[f"_kf_i_{s.name}" for s in specs if s.kind in ("sum", "prev_sum")])
-
-    summary = _summary_join_side(summary, keys)
-    joined = rows.join(summary, on=part, how="inner")
-
-    pos = F.col(_P)
-    if not raw_ok and carried:
-        out = [F.when(pos > 0, F.col(c)).otherwise(F.col(f"_kf_last.{c}")).alias(c)
-               if c in carried else F.col(c) for c in base_cols]
-    else:
-        out = [F.col(c) for c in base_cols]
-    for s in specs:
-        p = F.col(f"_kf_p_{s.name}") if s.kind != "count" else None
-        wv = F.col(f"_kf_w_{s.name}") if s.kind not in ("count", "first") else None
-        if s.kind == "count":
-            value = F.col("_kf_p_count") + pos
-        elif s.kind == "sum":
-            value = F.when(p.isNull(), wv).otherwise(p + wv)
-        elif s.kind == "prev_sum":
-            lagged = F.col(f"_kf_l_{s.name}")
-            value = (F.when(pos == 1, p)
-                      .when(p.isNull(), lagged)
-                      .otherwise(p + lagged))
-        elif s.kind in ("max", "prev_max"):
-            value = F.greatest(p, wv)
-        elif s.kind == "first":
-            value = p
-        else:  # prev
-            value = F.when(pos == 1, p).otherwise(wv)
-        out.append(value.alias(s.name))
-    if keep_bucket:
-        out.append(F.col(_B))
-    return joined.select(*out)
+    for name in sums:
+        # Exclusive prefix as the previous bucket's inclusive prefix, so the
+        # additions chain exactly like the per-row running sums.
+        summary = summary.withColumn(f"_kf_p_{name}", F.lag(f"_kf_i_{name}").over(ws))
+    return summary.drop(*[f"_kf_i_{name}" for name in sums])
 
 
 def keyed_count_window_mean(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -282,16 +322,20 @@ def keyed_count_window_mean(df: DataFrame, keys: Sequence[str], order: Sequence[
         raise ValueError("size and slide must be positive")
     keys, order = list(keys), list(order)
     base_cols = df.columns
-    bucket = order_bucket(df, order[0], bucket_rows, max_buckets)
-    rows, part, w = _bucketed(df, keys, order, dedupe, bucket)
+    bucketed, split = _with_bucket(df, keys, order[0], bucket_rows, max_buckets)
+    part = [*keys, _B] if split else keys
+    rows, w = _windowed(bucketed, part, order, dedupe)
     v = F.col(value)
-    whole = Window.partitionBy(*part)
-    rows = (rows.withColumn(_P, F.row_number().over(w))
-                .withColumn("_kf_in_sum", F.sum(v).over(w.rowsBetween(-(size - 1), 0)))
-                .withColumn(_N, F.count(F.lit(1)).over(whole)))
+    last = w.rowsBetween(-(size - 1), 0)
+    rows = rows.withColumn(_P, F.row_number().over(w))
+    if not split:
+        out = rows.select(*base_cols, F.col(_P).alias("n"), F.avg(v).over(last).alias(f"avg_{value}"))
+        return out.where(F.col("n") % slide == 0)
+    rows = (rows.withColumn("_kf_in_sum", F.sum(v).over(last))
+                .withColumn(_N, F.count(F.lit(1)).over(Window.partitionBy(*part))))
     keep = size - 1
     tail_item = F.struct(*[F.col(c) for c in order], v.alias("_kf_v"))
-    summary = (rows.groupBy(*part)
+    summary = (rows.where(F.col(_B) != _WHOLE).groupBy(*part)
                .agg(F.max(_N).alias(_N),
                     F.transform(
                         F.array_sort(F.collect_list(
@@ -306,14 +350,13 @@ def keyed_count_window_mean(df: DataFrame, keys: Sequence[str], order: Sequence[
     summary = summary.withColumn(
         "_kf_carry",
         F.slice("_kf_carry", F.greatest(F.size("_kf_carry") - F.lit(keep) + 1, F.lit(1)), max(keep, 1)))
-    summary = _summary_join_side(summary, keys)
-    joined = rows.join(summary, on=part, how="inner")
+    joined = rows.join(F.broadcast(summary), on=part, how="left")
     pos = F.col(_P)
-    carry_col = F.col("_kf_carry")
+    carry_col = F.coalesce("_kf_carry", F.array().cast("array<double>"))
     k = F.least(F.greatest(F.lit(size) - pos, F.lit(0)), F.size(carry_col))
     carried = F.when(k > 0, F.aggregate(F.slice(carry_col, F.size(carry_col) - k + 1, F.greatest(k, F.lit(1))),
                                         F.lit(0.0), lambda acc, x: acc + x)).otherwise(F.lit(0.0))
-    n = (F.col("_kf_p_count") + pos).alias("n")
+    n = (F.coalesce("_kf_p_count", F.lit(0)) + pos).alias("n")
     mean = ((F.col("_kf_in_sum") + carried) / (F.least(pos, F.lit(size)) + k)).alias(f"avg_{value}")
     return (joined.select(*[F.col(c) for c in base_cols], n, mean)
             .where(F.col("n") % slide == 0))

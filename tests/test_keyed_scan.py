@@ -184,3 +184,21 @@ def test_rising_alert_job_matches_model_on_table(spark, data_root):
     got = sorted((r.id, pd.Timestamp(r.fired_at).value // 1000) for r in
                  readings.rising_temperature_alert(spark, data_dir).collect())
     assert got == expected
+
+
+def test_only_hot_keys_are_split_and_far_order_values_do_not_gather_the_rest(spark):
+    rows = [(i, "hot", 0, 1.0) for i in range(1000)] + [(10**15, "hot", 0, 1.0)]
+    rows += [(2000 + i, f"s{i % 40}", 0, 1.0) for i in range(400)]
+    out = keyed_running(spark.createDataFrame(rows, SCHEMA), ["id"], ["seq"], [Running("n", "count")],
+                        bucket_rows=100, keep_bucket=True)
+    sizes = {(r.id, r._kf_bucket): r["count"] for r in out.groupBy("id", "_kf_bucket").count().collect()}
+    assert {b for k, b in sizes if k != "hot"} == {-1}
+    hot = [n for (k, _), n in sizes.items() if k == "hot"]
+    assert len(hot) == 11 and max(hot) <= 150
+    assert out.where("id = 'hot' and seq = 1000000000000000").first().n == 1001
+
+
+def test_scan_without_hot_keys_is_one_shuffle_and_no_join(spark):
+    df = spark.createDataFrame(skewed_rows(), SCHEMA)
+    plan = rolling.rolling_sum(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
