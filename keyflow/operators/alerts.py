@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +20,18 @@ RISING_MESSAGE_SUFFIX = "s上升"
 
 def jump_alert(df: DataFrame, threshold: float = 10.0, *, key: str = "id",
                order: str = "seq", value: str = "temperature", dedupe: bool = True,
-               bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+               keep: Sequence[str] = (), bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Rows whose value differs from the key's previous value by strictly more than ``threshold``.
 
     State moves on at every row, alerting or not; a key's first row is silent.
+    ``keep`` names further columns of the alerting row to return.
     """
-    out = keyed_running(df.select(order, key, value), [key], [order],
+    out = keyed_running(df.select(order, key, value, *keep), [key], [order],
                         [Running(f"previous_{value}", "prev", value)],
                         dedupe=dedupe, bucket_rows=bucket_rows)
     prev = F.col(f"previous_{value}")
     return (out.where(prev.isNotNull() & (F.abs(F.col(value) - prev) > F.lit(threshold)))
-               .select(order, key, prev, value))
+               .select(order, key, prev, value, *keep))
 
 
 def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",

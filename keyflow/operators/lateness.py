@@ -97,3 +97,18 @@ def window_max_by(df: DataFrame, size_seconds: int = 4, delay_seconds: int = 3,
                 .select(key, "window_start", "window_end",
                         F.col(f"_best.{order}").alias(order), F.col(f"_best.{ts}").alias(ts),
                         F.col(f"_best.{value}").alias(value)))
+
+
+def behind_counts(df: DataFrame, *, order: str = "seq", ts: str = "timestamp",
+                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Rows per number of seconds that ``ts`` lies behind the largest earlier one (0 if ahead)."""
+    seen = with_watermark_before(df.select(order, ts), 0, order=order, ts=ts, bucket_rows=bucket_rows)
+    behind = F.greatest(F.col("watermark") - F.col(ts), F.lit(0).cast("bigint"))
+    return seen.groupBy(behind.alias("behind_seconds")).agg(F.count(F.lit(1)).alias("n_readings"))
+
+
+def share_within(counts: DataFrame) -> DataFrame:
+    """Add to :func:`behind_counts` the share of all rows at most that far behind."""
+    running = keyed_running(counts, [], ["behind_seconds"], [Running("_within", "sum", "n_readings")])
+    total = counts.select(F.sum("n_readings")).scalar()
+    return running.select("behind_seconds", "n_readings", (F.col("_within") / total).alias("share_within"))

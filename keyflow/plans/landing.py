@@ -9,7 +9,7 @@ from keyflow.functions.formatting import csv_field, reading_text
 from keyflow.operators import rolling
 from keyflow.operators.routing import union_all
 from keyflow.sources.kafka import decode_values, topic_readings
-from keyflow.sources.lines import ingest_lines
+from keyflow.sources.lines import ingest_lines, parse_lines
 from keyflow.sources.readings import distinct_valid_readings
 from keyflow.session import run_dir
 from keyflow.sinks.keyed import publish_kafka
@@ -234,3 +234,44 @@ SELECT key, value, "partition", "offset", "timestamp" AS record_time FROM (
   FROM topic_messages WHERE key IS NOT NULL)
 WHERE n = 1 AND value IS NOT NULL
 """
+
+
+def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines kept and rejected, event-time range, and whether it repeats another file.
+
+    ``X-retryN.csv`` is a retry of ``X.csv``.  Files are compared by the sum of
+    a 128-bit hash over their numbered lines, whatever the lines' order, so that
+    each file is reduced to one row before any two of them meet.
+    """
+    lines = parse_lines(read_table(spark, data_dir, "reading_lines"))
+    valid = F.col("_parsed.reason").isNull()
+    digest = F.sha2(F.concat_ws(":", "line_no", "line"), 256)
+    words = [F.sum(F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("bigint")) for i in range(4)]
+    seconds = F.when(valid, F.col("_parsed.timestamp"))
+    files = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(valid).alias("n_valid"), F.count_if(~valid).alias("n_invalid"),
+        F.min(seconds).alias("first_timestamp"), F.max(seconds).alias("last_timestamp"),
+        F.array(*words).alias("content"))
+    name = F.regexp_extract("file_name", r"(?s)^(.*)-retry[0-9]+\.csv\z", 1)
+    retried = F.when(F.col("file_name").rlike(r"(?s)^.*-retry[0-9]+\.csv\z"), F.concat(name, F.lit(".csv")))
+    originals = files.select(F.col("file_name").alias("retry_of"), F.col("n_lines").alias("_lines"),
+                             F.col("content").alias("_content"))
+    same = (F.col("n_lines") == F.col("_lines")) & (F.col("content") == F.col("_content"))
+    return (files.join(originals, retried == F.col("retry_of"), "left")
+                 .select("file_name", "n_lines", "n_valid", "n_invalid", "first_timestamp", "last_timestamp",
+                         "retry_of", same.alias("same_lines")))
+
+
+LANDED_FILE_AUDIT_SQL = LINES_SQL + r"""
+, files AS (
+  SELECT file_name, count(*) AS n_lines, count(*) FILTER (reason IS NULL) AS n_valid,
+         count(*) FILTER (reason IS NOT NULL) AS n_invalid,
+         min(ts) FILTER (reason IS NULL) AS first_timestamp, max(ts) FILTER (reason IS NULL) AS last_timestamp,
+         list((line_no, line) ORDER BY line_no, line) AS content,
+         CASE WHEN regexp_full_match(file_name, '(?s).*-retry[0-9]+\.csv')
+              THEN regexp_replace(file_name, '-retry[0-9]+\.csv$', '.csv') END AS retried
+  FROM checked GROUP BY file_name)
+SELECT f.file_name, f.n_lines, f.n_valid, f.n_invalid, f.first_timestamp, f.last_timestamp,
+       o.file_name AS retry_of, f.content = o.content AS same_lines
+FROM files f LEFT JOIN files o ON f.retried = o.file_name
+"""

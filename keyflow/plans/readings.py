@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.formatting import java_double_string
 from keyflow.operators import aggregates, alerts, changelog, lateness, rolling, routing
 from keyflow.operators import timers, windows
 from keyflow.operators.udfs import map_with_lifecycle
 from keyflow.session import run_dir
+from keyflow.sinks.records import RecordLinesDataSource
 from keyflow.sources.readings import distinct_valid_readings, drop_redeliveries, valid_readings
 from keyflow.sources.tables import read_table
 
@@ -490,3 +492,45 @@ def shuffle_readings(spark: SparkSession, data_dir: str, n: int = 4) -> DataFram
     rows = distinct_valid_readings(read_table(spark, data_dir, "sensor_readings"))
     rows = routing.shuffle_rows(rows.select("seq", "id", "timestamp", "temperature"), n)
     return rows.withColumn("partition", F.spark_partition_id())
+
+
+def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far readings arrive behind event time: the basis for a watermark delay and lateness."""
+    path = run_dir(spark, "out_of_order_profile")
+    lateness.behind_counts(readings(spark, data_dir)).write.parquet(path)
+    return lateness.share_within(spark.read.parquet(path))
+
+
+OUT_OF_ORDER_PROFILE_SQL = VALID_READINGS_SQL + """
+, behind AS (
+  SELECT greatest(0, coalesce(max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                                                     AND 1 PRECEDING) - "timestamp", 0)) AS behind_seconds
+  FROM valid)
+SELECT behind_seconds, count(*) AS n_readings,
+       sum(count(*)) OVER (ORDER BY behind_seconds) / sum(count(*)) OVER () AS share_within
+FROM behind GROUP BY behind_seconds
+"""
+
+HOURLY_SENSOR_ROLLUP_SQL = VALID_READINGS_SQL + """
+SELECT id, "timestamp" - ("timestamp" % 3600 + 3600) % 3600 AS hour_start, count(*) AS n_readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS avg_temperature
+FROM valid GROUP BY ALL
+"""
+
+
+def labelled_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write jump and rising alerts into one feed, each with its label, and read the feed back."""
+    rows = readings(spark, data_dir)
+    jumps = alerts.jump_alert(rows, 10.0, keep=["arrival_time"])
+    text = F.concat(F.lit("("), "id", F.lit(","), java_double_string(F.col("previous_temperature")),
+                    F.lit(","), java_double_string(F.col("temperature")), F.lit(")"))
+    jumps = jumps.select("id", F.unix_micros("arrival_time").alias("alert_micros"), text.alias("message"))
+    rises = alerts.rising_alert(rows, 10).select("id", F.unix_micros("fired_at").alias("alert_micros"), "message")
+    feed = routing.union_all([routing.labelled(jumps, "jump"), routing.labelled(rises, "rising")])
+
+    path = run_dir(spark, "labelled_alert_feed")
+    spark.dataSource.register(RecordLinesDataSource)
+    feed.write.format("record_lines").mode("append").save(path)
+    written = spark.read.schema("label string, id string, alert_micros long, message string").json(path)
+    return written.select("label", "id", F.timestamp_micros("alert_micros").alias("alert_time"), "message")

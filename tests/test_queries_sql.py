@@ -39,6 +39,8 @@ JOBS = [
     (readings.sensor_id_lengths, readings.SENSOR_ID_LENGTHS_SQL),
     (readings.sensor_bursts, readings.SENSOR_BURSTS_SQL),
     (readings.board_drift, readings.BOARD_DRIFT_SQL),
+    (readings.out_of_order_profile, readings.OUT_OF_ORDER_PROFILE_SQL),
+    (landing.landed_file_audit, landing.LANDED_FILE_AUDIT_SQL),
     (landing.compacted_topic_table, landing.COMPACTED_TOPIC_TABLE_SQL),
     (landing.kafka_relay_count_avg, landing.KAFKA_RELAY_COUNT_AVG_SQL),
     (landing.ingest_reading_lines, landing.INGEST_READING_LINES_SQL),
