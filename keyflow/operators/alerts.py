@@ -49,9 +49,11 @@ def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
     clock is at least ``interval`` past every earlier clock value of the
     key (any pending deadline fires there).  The rows between two such
     points form independent runs: a key's sustained rise within one burst.
-    Falls and gaps are numbered with the skew-safe scan, each run is folded
-    in generated code with ``aggregate``, and the runs of one hot key are
-    spread across tasks.  A deadline pending at the end of a run fires when
+    Falls, gaps and rises are numbered with the skew-safe scan.  Rows after a
+    rise only matter by their latest clock value, so each rise is first reduced
+    to one step; a sensor stuck at one value adds none.  The steps of a run,
+    ever higher values, are then folded in order, and the runs of one hot key
+    are spread across tasks.  A deadline pending at the end of a run fires when
     it is at or before the horizon; if the run ended at a gap, the next
     row's clock, and so the horizon, is past it.
     """
@@ -62,32 +64,37 @@ def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
                               dedupe=dedupe, bucket_rows=bucket_rows, keep_bucket=True)
     prev = F.coalesce(F.col("_prev"), F.lit(initial))
     gap = F.col("_tmax").isNotNull() & (F.col("_t") >= F.col("_tmax") + F.lit(interval_us))
-    flagged = (with_prev.withColumn("_rise", F.col(value) > prev)
+    flagged = (with_prev.withColumn("_rise", (F.col(value) > prev).cast("int"))
                         .withColumn("_fall", (F.col(value) < prev).cast("int"))
                         .withColumn("_gap", gap.cast("int")))
     numbered = keyed_running(flagged, [key], [order], [Running("_falls", "sum", "_fall"),
-                                                       Running("_gaps", "sum", "_gap")],
+                                                       Running("_gaps", "sum", "_gap"),
+                                                       Running("_step", "sum", "_rise")],
                              bucket_rows=bucket_rows)
     # A fall closes its run (it is the run's last row); a gap opens a new one.
     numbered = numbered.withColumn("_run", F.col("_falls") - F.col("_fall") + F.col("_gaps"))
 
     horizon = rows.select(F.max("_t")).scalar()
-    steps = F.array_sort(F.collect_list(
-        F.struct(F.col(order).alias("o"), F.col("_t").alias("t"),
-                 F.col("_rise").alias("rise"), (F.col("_fall") == 1).alias("fall"))))
-    runs = numbered.groupBy(key, "_run").agg(steps.alias("_steps"))
+    rose = F.col("_rise") == 1
+    steps = numbered.groupBy(key, "_run", "_step").agg(
+        F.max(F.when(rose, F.col("_t"))).alias("t"), F.max(F.when(~rose, F.col("_t"))).alias("until"),
+        (F.max("_fall") == 1).alias("fall"))
+    runs = steps.groupBy(key, "_run").agg(
+        F.array_sort(F.collect_list(F.struct("_step", "t", "until", "fall"))).alias("_steps"))
 
     none = F.lit(None).cast("bigint")
     start = F.struct(none.alias("d"), F.array().cast("array<bigint>").alias("fires"))
 
+    def fire(acc, clock):
+        due = F.coalesce(acc["d"] <= clock, F.lit(False))
+        return F.when(due, none).otherwise(acc["d"]), \
+            F.when(due, F.concat(acc["fires"], F.array(acc["d"]))).otherwise(acc["fires"])
+
     def step(acc, x):
-        due = acc["d"].isNotNull() & (acc["d"] <= x["t"])
-        fires = F.when(due, F.concat(acc["fires"], F.array(acc["d"]))).otherwise(acc["fires"])
-        d = F.when(due, none).otherwise(acc["d"])
-        d = (F.when(x["rise"] & d.isNull(), x["t"] + F.lit(interval_us))
-              .when(x["fall"] & d.isNotNull(), none)
-              .otherwise(d))
-        return F.struct(d.alias("d"), fires.alias("fires"))
+        d, fires = fire(acc, x["t"])
+        risen = F.struct(F.coalesce(d, x["t"] + F.lit(interval_us)).alias("d"), fires.alias("fires"))
+        d, fires = fire(risen, x["until"])
+        return F.struct(F.when(~x["fall"], d).alias("d"), fires.alias("fires"))
 
     folded = runs.select(key, F.aggregate("_steps", start, step).alias("_s"))
     pending = F.col("_s.d")

@@ -202,3 +202,11 @@ def test_scan_without_hot_keys_is_one_shuffle_and_no_join(spark):
     df = spark.createDataFrame(skewed_rows(), SCHEMA)
     plan = rolling.rolling_sum(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_rising_alert_does_not_gather_the_readings_of_a_stuck_sensor(spark):
+    rows = [(1, "k", 0, 5.0)] + [(i, "k", i, 7.0) for i in range(2, 3000)]
+    df = spark.createDataFrame(rows, SCHEMA).selectExpr(
+        "seq", "id", "temperature", "timestamp_seconds(timestamp) AS arrival_time")
+    got = sorted((r.id, int(r.fired_at.timestamp())) for r in alerts.rising_alert(df, 10, bucket_rows=100).collect())
+    assert got == models.rising(rows, 10) == [("k", 10)]
