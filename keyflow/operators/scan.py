@@ -280,8 +280,9 @@ def _earlier_buckets(bucketed: DataFrame, rows: DataFrame, keys: list[str], part
         if carried:
             summary_aggs = [*summary_aggs, F.max_by(F.struct(*carried), _P).alias("_kf_last")]
             prefix.append("_kf_last")
-        summary = (rows.groupBy(*part).agg(*summary_aggs, F.max(_B).alias("_kf_max"))
-                       .where(F.col("_kf_max") != _WHOLE))
+        summary = rows.groupBy(*part).agg(*summary_aggs, F.max(_B).alias("_kf_max"))
+        if keys:
+            summary = summary.where(F.col("_kf_max") != _WHOLE)
     ws = (Window.partitionBy(*keys) if keys else Window).orderBy(_B)
     upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
