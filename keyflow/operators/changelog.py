@@ -17,12 +17,27 @@ def _running_count_avg(df: DataFrame, key: str, order: str, value: str, prev: bo
                          dedupe=True, bucket_rows=bucket_rows)
 
 
+def upsert_messages(rows: DataFrame, *, key: str = "id", order: str = "seq") -> DataFrame:
+    """One upsert per row with running ``cnt`` and ``_sum``: the count and mean so far."""
+    return rows.select(order, key, F.col("cnt").cast("bigint"), (F.col("_sum") / F.col("cnt")).alias("avgTemp"))
+
+
+def retract_messages(rows: DataFrame, *, key: str = "id", order: str = "seq") -> DataFrame:
+    """An add per row, preceded by a retraction of the result it replaces."""
+    cnt = F.col("cnt").cast("bigint")
+    add = F.struct(F.lit(True).alias("is_add"), cnt.alias("cnt"),
+                   (F.col("_sum") / F.col("cnt")).alias("avgTemp"))
+    retract = F.struct(F.lit(False).alias("is_add"), (cnt - 1).alias("cnt"),
+                       (F.col("_prev_sum") / (F.col("cnt") - 1)).alias("avgTemp"))
+    messages = F.when(cnt > 1, F.array(retract, add)).otherwise(F.array(add))
+    return (rows.select(order, key, F.inline(messages))
+                .select(order, "is_add", key, "cnt", "avgTemp"))
+
+
 def upsert_changelog(df: DataFrame, value: str = "temperature", *, key: str = "id",
                      order: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """One upsert per row: the key's count and mean so far.  No deletes."""
-    out = _running_count_avg(df, key, order, value, False, bucket_rows)
-    return out.select(order, key, F.col("cnt").cast("bigint"),
-                      (F.col("_sum") / F.col("cnt")).alias("avgTemp"))
+    return upsert_messages(_running_count_avg(df, key, order, value, False, bucket_rows), key=key, order=order)
 
 
 def retract_changelog(df: DataFrame, value: str = "temperature", *, key: str = "id",
@@ -32,15 +47,7 @@ def retract_changelog(df: DataFrame, value: str = "temperature", *, key: str = "
     A key with n rows gives 2n - 1 messages.  The retraction carries exactly
     the values of the add it cancels.
     """
-    out = _running_count_avg(df, key, order, value, True, bucket_rows)
-    cnt = F.col("cnt").cast("bigint")
-    add = F.struct(F.lit(True).alias("is_add"), cnt.alias("cnt"),
-                   (F.col("_sum") / F.col("cnt")).alias("avgTemp"))
-    retract = F.struct(F.lit(False).alias("is_add"), (cnt - 1).alias("cnt"),
-                       (F.col("_prev_sum") / (F.col("cnt") - 1)).alias("avgTemp"))
-    messages = F.when(cnt > 1, F.array(retract, add)).otherwise(F.array(add))
-    return (out.select(order, key, F.inline(messages))
-               .select(order, "is_add", key, "cnt", "avgTemp"))
+    return retract_messages(_running_count_avg(df, key, order, value, True, bucket_rows), key=key, order=order)
 
 
 def latest_per_key(df: DataFrame, columns: list[str], *, key: str = "id",

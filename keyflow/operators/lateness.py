@@ -25,27 +25,28 @@ def window_start(ts: Column, size_seconds: int) -> Column:
 
 
 def with_watermark_before(df: DataFrame, delay_seconds: int, *, order: str = "seq",
-                          ts: str = "timestamp", dedupe: bool = True,
+                          ts: str = "timestamp", dedupe: bool = True, seen: int | None = None,
                           bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add ``watermark``: max ``ts`` of all rows earlier in ``order``, less the delay.
 
-    Null for the first row.  Redelivered copies are dropped.
+    ``seen`` is the largest ``ts`` before the rows of ``df``; without it the
+    watermark of the first row is null.  Redelivered copies are dropped.
     """
     out = keyed_running(df, [], [order], [Running("_wm", "prev_max", ts)],
                         dedupe=dedupe, bucket_rows=bucket_rows)
-    return out.withColumn("watermark", F.col("_wm") - F.lit(delay_seconds)).drop("_wm")
+    return out.withColumn("watermark", F.greatest("_wm", F.lit(seen)) - F.lit(delay_seconds)).drop("_wm")
 
 
 def late_classes(df: DataFrame, size_seconds: int = 15, delay_seconds: int = 3,
                  lateness_seconds: int = 60, *, order: str = "seq", ts: str = "timestamp",
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                 seen: int | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Classify rows as on time, late but accepted, or too late for their window.
 
     Adds ``window_start``, ``window_end``, ``watermark`` and ``class``:
     ``on_time`` while the watermark is below the window end, ``late_accepted``
     up to ``lateness_seconds`` after it, ``too_late`` from then on.
     """
-    out = with_watermark_before(df, delay_seconds, order=order, ts=ts, bucket_rows=bucket_rows)
+    out = with_watermark_before(df, delay_seconds, order=order, ts=ts, seen=seen, bucket_rows=bucket_rows)
     start = window_start(F.col(ts), size_seconds)
     out = (out.withColumn("window_start", start)
               .withColumn("window_end", start + F.lit(size_seconds)))

@@ -1,8 +1,9 @@
 """Streaming jobs: readings in, per-record or per-key results out.
 
-Each ``*_stream`` function takes a streaming DataFrame and returns a
-streaming DataFrame; :func:`run_available` drives a query over what has
-arrived so far and stops, which is how a scheduled incremental job runs.
+Each ``*_writer`` function gives a ``foreachBatch`` sink with per-record results
+(:mod:`keyflow.streaming.continued` says what it writes), each ``*_stream``
+function a streaming DataFrame.  :func:`run_available` drives a query over what
+has arrived so far and stops, which is how a scheduled incremental job runs.
 Restarting with the same checkpoint folder continues where the last run
 stopped: offsets, state and sink commits live in the checkpoint.
 """
@@ -11,16 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.sinks import keyed
+from keyflow.operators.changelog import retract_messages, upsert_messages
+from keyflow.operators.scan import Running
+from keyflow.operators.text import line_tokens
 from keyflow.sources.lines import ingest_lines
 from keyflow.sources.readings import is_valid_reading
-from keyflow.streaming import processors as P
+from keyflow.streaming.continued import running_writer
+from keyflow.streaming.processors import RisingAlertProcessor
 
 READINGS_SCHEMA = ("seq long, id string, timestamp long, temperature double, "
                    "arrival_time timestamp")
@@ -58,62 +60,52 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _tws(df: DataFrame, key: str, processor, output: str) -> DataFrame:
-    use_rocksdb_state(df.sparkSession)
-    return df.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=output, outputMode="Append",
-        timeMode="None")
-
-
-def jump_alert_stream(df: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Temperature jump alerts with each sensor's last reading kept as state."""
-    rows = valid_stream(df).select("seq", "id", "temperature")
-    return _tws(rows, "id", P.JumpAlertProcessor(threshold), P.JumpAlertProcessor.OUTPUT)
-
+def jump_alert_writer(path: str, threshold: float = 10.0) -> Callable:
+    """Sink of temperature jump alerts, each sensor's last reading kept as state."""
+    jumped = F.abs(F.col("temperature") - F.col("previous_temperature")) > threshold
+    return running_writer(path, [Running("previous_temperature", "prev", "temperature")],
+                          lambda rows: rows.where(jumped).select("seq", "id", "previous_temperature", "temperature"))
 
-def running_count_stream(df: DataFrame) -> DataFrame:
-    """Per-sensor running count at every reading."""
-    rows = valid_stream(df).select("seq", "id")
-    return _tws(rows, "id", P.RunningCountProcessor(), P.RunningCountProcessor.OUTPUT)
 
-
-def rolling_max_stream(df: DataFrame) -> DataFrame:
-    """Per-record rolling maximum, timestamp of the sensor's first reading."""
-    rows = valid_stream(df).select("seq", "id", "timestamp", "temperature")
-    return _tws(rows, "id", P.RollingMaxProcessor(), P.RollingMaxProcessor.OUTPUT)
-
-
-def count_window_avg_stream(df: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
-    """Count-window mean with a counter and the last ``size - 1`` values as state."""
-    rows = valid_stream(df).select("seq", "id", "temperature")
-    return _tws(rows, "id", P.CountWindowProcessor(size, slide), P.CountWindowProcessor.OUTPUT)
+def running_count_writer(path: str) -> Callable:
+    """Sink of the per-sensor running count at every reading."""
+    return running_writer(path, [Running("running_count", "count")],
+                          lambda rows: rows.select("seq", "id", "running_count"))
 
 
-def count_avg_stream(df: DataFrame) -> DataFrame:
-    """Updated ``(id, cnt, avgTemp)`` per sensor touched in each micro-batch."""
-    rows = valid_stream(df).select("seq", "id", "temperature")
-    return _tws(rows, "id", P.CountAvgProcessor(), P.CountAvgProcessor.OUTPUT)
+def rolling_max_writer(path: str) -> Callable:
+    """Sink of the per-record rolling maximum, timestamp of the sensor's first reading."""
+    specs = [Running("max_temperature", "max", "temperature"), Running("first_timestamp", "first", "timestamp")]
+    return running_writer(path, specs, lambda rows: rows.select(
+        "seq", "id", F.col("first_timestamp").alias("timestamp"), "max_temperature"))
 
 
-def changelog_stream(df: DataFrame, retract: bool = False) -> DataFrame:
-    """Per-record upsert or retract changelog of each sensor's count and mean."""
-    rows = valid_stream(df).select("seq", "id", "temperature")
-    output = P.ChangelogProcessor.RETRACT_OUTPUT if retract else P.ChangelogProcessor.UPSERT_OUTPUT
-    return _tws(rows, "id", P.ChangelogProcessor(retract), output)
+def changelog_writer(path: str, retract: bool = False) -> Callable:
+    """Sink of the per-record upsert or retract changelog of each sensor's count and mean."""
+    specs = [Running("cnt", "count"), Running("_sum", "sum", "temperature")]
+    if retract:
+        return running_writer(path, [*specs, Running("_prev_sum", "prev_sum", "temperature")], retract_messages)
+    return running_writer(path, specs, upsert_messages)
 
 
-def rolling_sum_stream(df: DataFrame, reduce_ts: int | None = None) -> DataFrame:
-    """Per-record running temperature sum; ``reduce_ts`` for the reducing-state form."""
-    rows = valid_stream(df).select("seq", "id", "timestamp", "temperature")
-    return _tws(rows, "id", P.RollingSumProcessor(reduce_ts), P.RollingSumProcessor.OUTPUT)
+def rolling_sum_writer(path: str, reduce_ts: int | None = None) -> Callable:
+    """Sink of the per-record running temperature sum.
 
+    With ``reduce_ts`` the timestamp becomes that constant from a sensor's second
+    reading on, as in a reducing state.
+    """
+    specs = [Running("_n", "count"), Running("temperature_sum", "sum", "temperature")]
+    stamp = F.col("timestamp") if reduce_ts is None else F.when(F.col("_n") == 1, F.col("timestamp")).otherwise(reduce_ts)
+    return running_writer(path, specs, lambda rows: rows.select(
+        "seq", "id", stamp.cast("bigint").alias("timestamp"), "temperature_sum"))
 
-def word_count_stream(lines: DataFrame) -> DataFrame:
-    """Running count per word at each occurrence over a stream of text lines."""
-    from keyflow.functions.text import space_tokens
 
-    tokens = lines.select("line_id", F.posexplode(space_tokens(F.col("line"))).alias("pos", "word"))
-    return _tws(tokens, "word", P.WordCountProcessor(), P.WordCountProcessor.OUTPUT)
+def word_count_writer(path: str) -> Callable:
+    """Sink of the running count per word at each occurrence in text lines."""
+    return running_writer(path, [Running("running_count", "count")],
+                          lambda rows: rows.select("line_id", "pos", "word", "running_count"),
+                          key="word", order=["line_id", "pos"], dedupe=False,
+                          prepare=lambda lines: line_tokens(lines.dropDuplicates(["line_id"]), token="word"))
 
 
 def rising_alert_stream(df: DataFrame, interval_seconds: int = 10) -> DataFrame:
@@ -121,8 +113,8 @@ def rising_alert_stream(df: DataFrame, interval_seconds: int = 10) -> DataFrame:
     rows = valid_stream(df).select("seq", "id", "temperature")
     use_rocksdb_state(df.sparkSession)
     return rows.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=P.RisingAlertProcessor(interval_seconds),
-        outputStructType=P.RisingAlertProcessor.OUTPUT, outputMode="Append",
+        statefulProcessor=RisingAlertProcessor(interval_seconds),
+        outputStructType=RisingAlertProcessor.OUTPUT, outputMode="Append",
         timeMode="ProcessingTime")
 
 
@@ -140,65 +132,6 @@ def event_time_window_max_stream(df: DataFrame, size: str = "4 seconds",
                         "b.seq", "b.timestamp", "b.temperature"))
 
 
-LATE_OUTPUT = ("kind string, id string, window_start long, window_end long, "
-               "sum_temperature double, n_readings long, late_rows long, seq long, "
-               "timestamp long, temperature double")
-LATE_STATE = "windows string"
-
-
-def late_data_stream(df: DataFrame, size_seconds: int = 15, delay: str = "3 seconds",
-                     lateness_seconds: int = 60) -> DataFrame:
-    """Window sums with allowed lateness plus a side output of too-late rows.
-
-    One stateful operator sees every row, so each row lands in exactly one
-    output: ``kind = 'window'`` rows are the updated sums of the windows a
-    batch touched (the latest per window wins), ``kind = 'late'`` rows are
-    readings too late even for the allowed lateness.  Windows are kept
-    until the watermark passes their end plus the lateness.
-    """
-    rows = (valid_stream(df).select("seq", "id", "timestamp", "temperature")
-            .withColumn("event_time", F.timestamp_seconds("timestamp"))
-            .withWatermark("event_time", delay))
-    size, late = size_seconds, lateness_seconds
-
-    def update(key, batches, state):
-        import json
-
-        saved = json.loads(state.get[0]) if state.exists else {"last_seq": None, "windows": {}}
-        windows, last_seq = saved["windows"], saved["last_seq"]
-        wm_ms = state.getCurrentWatermarkMs()
-        wm = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
-        touched, late_rows = set(), []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        for seq, ts, temp in zip(pdf["seq"], pdf["timestamp"], pdf["temperature"]):
-            if last_seq is not None and int(seq) <= last_seq:
-                continue  # a redelivered copy
-            last_seq = int(seq)
-            start = int(ts) - int(ts) % size
-            end = start + size
-            if wm is not None and wm >= end + late:
-                late_rows.append((int(seq), int(ts), float(temp), start, end))
-                continue
-            w = windows.setdefault(str(start), [0.0, 0, 0])
-            w[0] += float(temp)
-            w[1] += 1
-            if wm is not None and wm >= end:
-                w[2] += 1
-            touched.add(str(start))
-        out = [("window", key[0], int(s), int(s) + size, windows[s][0], windows[s][1],
-                windows[s][2], None, None, None) for s in sorted(touched)]
-        out += [("late", key[0], s, e, None, None, None, q, t, v) for q, t, v, s, e in late_rows]
-        if wm is not None:
-            windows = {s: w for s, w in windows.items() if int(s) + size + late > wm}
-        state.update((json.dumps({"last_seq": last_seq, "windows": windows}),))
-        yield pd.DataFrame(out, columns=["kind", "id", "window_start", "window_end",
-                                         "sum_temperature", "n_readings", "late_rows", "seq",
-                                         "timestamp", "temperature"])
-
-    return rows.groupBy("id").applyInPandasWithState(
-        update, LATE_OUTPUT, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, path: str | None = None,
                   output_mode: str = "append", timeout_s: float | None = None) -> None:
     """Process everything that has arrived, then stop.
@@ -263,19 +196,6 @@ def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
         raise query.exception()
 
 
-def batch_writer(path: str, fmt: str = "parquet") -> Callable:
-    """``foreachBatch`` sink writing each micro-batch to ``path/batch=<id>``.
-
-    A replayed batch overwrites its own folder, so a restart after a crash
-    between writing and committing leaves no duplicate rows.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
-
-    return write
-
-
 def ingest_writer(readings_path: str, quarantine_path: str,
                   split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] = ingest_lines) -> Callable:
     """``foreachBatch`` sink splitting each micro-batch into readings and quarantine.
@@ -296,13 +216,3 @@ def ingest_writer(readings_path: str, quarantine_path: str,
             batch.unpersist()
 
     return write
-
-
-def keyed_table_writer(table_path: str, key: str, values: list[str],
-                       order: str | None = None) -> Callable:
-    """``foreachBatch`` sink upserting each micro-batch into a keyed table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert_keyed_table(batch.sparkSession, table_path, batch, key, values, order)
-
-    return write

@@ -1,212 +1,22 @@
-"""Stateful processors for per-record keyed output on Structured Streaming.
+"""The live rising-temperature alert, a stateful processor with processing-time timers.
 
-Spark's streaming aggregates emit one row per key and micro-batch; these
-processors emit one row per input record, as the record-at-a-time model
-does, with the per-key state kept in the state store (RocksDB) so that it
-survives restarts from the checkpoint.
-
-Each processor keeps the last order value (``seq``) it applied for the
-key.  Input is expected in arrival order across micro-batches; within a
-batch a key's rows are sorted by ``seq``.  A row whose ``seq`` is not
-above the stored one is a redelivered copy and is skipped, which makes
-de-duplication exact with constant state per key.
+Timers need Spark's state store (RocksDB).  What a stream computes without
+timers is in :mod:`keyflow.streaming.continued`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
-
-
-def new_rows(rows: Iterator[pd.DataFrame], order: list[str], last: tuple | None) -> pd.DataFrame:
-    """A key's rows of this batch in order, copies and already-applied rows removed."""
-    pdf = pd.concat(list(rows), ignore_index=True)
-    pdf = pdf.sort_values(order, kind="stable").drop_duplicates(order, keep="first")
-    if last is not None:
-        if len(order) == 1:
-            pdf = pdf[pdf[order[0]] > last]
-        else:
-            keys = zip(*[pdf[c] for c in order])
-            pdf = pdf[np.fromiter((k > last for k in keys), bool, len(pdf))]
-    return pdf.reset_index(drop=True)
-
-
-class JumpAlertProcessor(StatefulProcessor):
-    """Alert when a key's value moves by strictly more than ``threshold``."""
-
-    OUTPUT = "seq long, id string, previous_temperature double, temperature double"
-
-    def __init__(self, threshold: float = 10.0) -> None:
-        self.threshold = threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState(
-            "last", StructType([StructField("seq", LongType()), StructField("value", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.last.get() if self.last.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
-        if pdf.empty:
-            return
-        values = pdf["temperature"].to_numpy(dtype=float)
-        prev = np.empty_like(values)
-        prev[0] = state[1] if state else np.nan
-        prev[1:] = values[:-1]
-        hit = ~np.isnan(prev) & (np.abs(values - prev) > self.threshold)
-        self.last.update((int(pdf["seq"].iloc[-1]), float(values[-1])))
-        yield pd.DataFrame({"seq": pdf["seq"][hit].astype("int64"), "id": key[0],
-                            "previous_temperature": prev[hit], "temperature": values[hit]})
-
-    def close(self) -> None:
-        pass
-
-
-class RunningCountProcessor(StatefulProcessor):
-    """Per-key counter 1, 2, 3, ... emitted at every record."""
-
-    OUTPUT = "seq long, id string, running_count long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "count", StructType([StructField("seq", LongType()), StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
-        if pdf.empty:
-            return
-        start = state[1] if state else 0
-        counts = np.arange(start + 1, start + 1 + len(pdf), dtype="int64")
-        self.state.update((int(pdf["seq"].iloc[-1]), int(counts[-1])))
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": key[0], "running_count": counts})
-
-    def close(self) -> None:
-        pass
-
-
-class RollingMaxProcessor(StatefulProcessor):
-    """Rolling maximum with the timestamp of the key's first record."""
-
-    OUTPUT = "seq long, id string, timestamp long, max_temperature double"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "max", StructType([StructField("seq", LongType()), StructField("first_ts", LongType()),
-                               StructField("max", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
-        if pdf.empty:
-            return
-        values = pdf["temperature"].to_numpy(dtype=float)
-        running = np.maximum.accumulate(values)
-        if state:
-            running = np.maximum(running, state[2])
-        first_ts = state[1] if state else int(pdf["timestamp"].iloc[0])
-        self.state.update((int(pdf["seq"].iloc[-1]), first_ts, float(running[-1])))
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": key[0],
-                            "timestamp": np.full(len(pdf), first_ts, dtype="int64"),
-                            "max_temperature": running})
-
-    def close(self) -> None:
-        pass
-
-
-class CountWindowProcessor(StatefulProcessor):
-    """At every ``slide``-th record of a key, the mean of its last ``size`` values."""
-
-    OUTPUT = "seq long, id string, n long, avg_temperature double"
-
-    def __init__(self, size: int = 10, slide: int = 2) -> None:
-        self.size, self.slide = size, slide
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "window", StructType([StructField("seq", LongType()), StructField("n", LongType()),
-                                  StructField("tail", ArrayType(DoubleType()))]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
-        if pdf.empty:
-            return
-        tail = list(state[2]) if state else []
-        n0 = state[1] if state else 0
-        values = np.concatenate([np.asarray(tail, dtype=float), pdf["temperature"].to_numpy(dtype=float)])
-        offset = len(tail)
-        csum = np.concatenate([[0.0], np.cumsum(values)])
-        ns = np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64")
-        idx = np.arange(offset, offset + len(pdf))
-        lo = np.maximum(idx - (self.size - 1), 0)
-        lo = np.maximum(lo, idx - (ns - 1))
-        means = (csum[idx + 1] - csum[lo]) / (idx + 1 - lo)
-        emit = ns % self.slide == 0
-        keep = values[-(self.size - 1):].tolist() if self.size > 1 else []
-        self.state.update((int(pdf["seq"].iloc[-1]), int(ns[-1]), keep))
-        yield pd.DataFrame({"seq": pdf["seq"][emit].astype("int64"), "id": key[0],
-                            "n": ns[emit], "avg_temperature": means[emit]})
-
-    def close(self) -> None:
-        pass
-
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-class CountAvgProcessor(StatefulProcessor):
-    """Per-key count and mean; emits the key's latest result once per micro-batch."""
 
-    OUTPUT = "id string, cnt long, avgTemp double, seq long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "agg", StructType([StructField("seq", LongType()), StructField("cnt", LongType()),
-                               StructField("sum", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
-        if pdf.empty:
-            return
-        cnt = (state[1] if state else 0) + len(pdf)
-        total = (state[2] if state else 0.0)
-        for v in pdf["temperature"].to_numpy(dtype=float):
-            total += v
-        last_seq = int(pdf["seq"].iloc[-1])
-        self.state.update((last_seq, cnt, total))
-        yield pd.DataFrame({"id": [key[0]], "cnt": [cnt], "avgTemp": [total / cnt], "seq": [last_seq]})
-
-    def close(self) -> None:
-        pass
-
-
-class WordCountProcessor(StatefulProcessor):
-    """Running count of one word at each occurrence, in (line_id, pos) order."""
-
-    OUTPUT = "line_id long, pos int, word string, running_count long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "count", StructType([StructField("line_id", LongType()), StructField("pos", LongType()),
-                                 StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["line_id", "pos"], (state[0], state[1]) if state else None)
-        if pdf.empty:
-            return
-        start = state[2] if state else 0
-        counts = np.arange(start + 1, start + 1 + len(pdf), dtype="int64")
-        last = pdf.iloc[-1]
-        self.state.update((int(last["line_id"]), int(last["pos"]), int(counts[-1])))
-        yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"),
-                            "pos": pdf["pos"].astype("int32"), "word": key[0],
-                            "running_count": counts})
-
-    def close(self) -> None:
-        pass
+def new_rows(rows: Iterator[pd.DataFrame], last: int | None) -> pd.DataFrame:
+    """A key's rows of this batch in order, without copies and rows already applied."""
+    pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").drop_duplicates("seq")
+    return pdf if last is None else pdf[pdf["seq"] > last]
 
 
 class RisingAlertProcessor(StatefulProcessor):
@@ -232,7 +42,7 @@ class RisingAlertProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
+        pdf = new_rows(rows, state[0] if state else None)
         if pdf.empty:
             return
         last = state[1] if state else self.initial
@@ -267,87 +77,3 @@ class RisingAlertProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class ChangelogProcessor(StatefulProcessor):
-    """Per-record changelog of a key's count and mean, in upsert or retract form.
-
-    Upsert form: one message per record with the new ``(cnt, avgTemp)``.
-    Retract form: an add per record, preceded (from the key's second record
-    on) by a retraction carrying exactly the values of the add it replaces.
-    """
-
-    UPSERT_OUTPUT = "seq long, id string, cnt long, avgTemp double"
-    RETRACT_OUTPUT = "seq long, is_add boolean, id string, cnt long, avgTemp double"
-
-    def __init__(self, retract: bool = False) -> None:
-        self.retract = retract
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "agg", StructType([StructField("seq", LongType()), StructField("cnt", LongType()),
-                               StructField("sum", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
-        if pdf.empty:
-            return
-        cnt = state[1] if state else 0
-        total = state[2] if state else 0.0
-        out = []
-        for seq, v in zip(pdf["seq"].astype("int64"), pdf["temperature"].to_numpy(dtype=float)):
-            if self.retract and cnt > 0:
-                out.append((int(seq), False, key[0], cnt, total / cnt))
-            cnt += 1
-            total += v
-            if self.retract:
-                out.append((int(seq), True, key[0], cnt, total / cnt))
-            else:
-                out.append((int(seq), key[0], cnt, total / cnt))
-        self.state.update((int(pdf["seq"].iloc[-1]), cnt, total))
-        columns = (["seq", "is_add", "id", "cnt", "avgTemp"] if self.retract
-                   else ["seq", "id", "cnt", "avgTemp"])
-        yield pd.DataFrame(out, columns=columns)
-
-    def close(self) -> None:
-        pass
-
-
-class RollingSumProcessor(StatefulProcessor):
-    """Running sum per key at every record; ``reduce_ts`` gives the reducing-state form.
-
-    In the reducing-state form the timestamp becomes ``reduce_ts`` from a
-    key's second record on.
-    """
-
-    OUTPUT = "seq long, id string, timestamp long, temperature_sum double"
-
-    def __init__(self, reduce_ts: int | None = None) -> None:
-        self.reduce_ts = reduce_ts
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "sum", StructType([StructField("seq", LongType()), StructField("n", LongType()),
-                               StructField("sum", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
-        pdf = new_rows(rows, ["seq"], state[0] if state else None)
-        if pdf.empty:
-            return
-        n = state[1] if state else 0
-        total = state[2] if state else 0.0
-        sums, stamps = [], []
-        for ts, v in zip(pdf["timestamp"].astype("int64"), pdf["temperature"].to_numpy(dtype=float)):
-            n += 1
-            total += v
-            sums.append(total)
-            stamps.append(int(ts) if self.reduce_ts is None or n == 1 else self.reduce_ts)
-        self.state.update((int(pdf["seq"].iloc[-1]), n, total))
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": key[0],
-                            "timestamp": np.asarray(stamps, dtype="int64"),
-                            "temperature_sum": sums})
-
-    def close(self) -> None:
-        pass

@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from keyflow.operators import rolling
-from keyflow.streaming import jobs
+from keyflow.operators import lateness, rolling
+from keyflow.operators.scan import Running, keyed_running
+from keyflow.streaming import continued, jobs
 from tests import models
 
 
@@ -20,15 +21,14 @@ def landed_batches(n=300, seed=5):
     return [rows[:120], rows[120:121], rows[121:]]
 
 
-def run_batches(spark, scratch, build, sink="parquet"):
+def run_batches(spark, scratch, writer):
     landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
     for batch in landed_batches():
         (spark.createDataFrame(batch, "seq long, id string, timestamp long, temperature double")
          .withColumn("arrival_time", F.timestamp_seconds("timestamp"))
          .write.mode("append").parquet(landing))
-        stream = jobs.file_stream(spark, landing, jobs.READINGS_SCHEMA)
-        jobs.run_available(build(stream), cp, sink, out)
-    return out
+        jobs.run_available(jobs.file_stream(spark, landing, jobs.READINGS_SCHEMA), cp, writer(out))
+    return continued.read_results(spark, out)
 
 
 def all_rows():
@@ -36,8 +36,8 @@ def all_rows():
 
 
 def test_jump_alert_stream_survives_restarts(spark, scratch):
-    out = run_batches(spark, scratch, lambda s: jobs.jump_alert_stream(s, 10.0))
-    got = sorted((r.seq, r.previous_temperature, r.temperature) for r in spark.read.parquet(out).collect())
+    out = run_batches(spark, scratch, jobs.jump_alert_writer)
+    got = sorted((r.seq, r.previous_temperature, r.temperature) for r in out.collect())
     temp = {r[0]: r[3] for r in all_rows()}
     expected = sorted((seq, prev, temp[seq]) for seq, _k, _n, _s, _m, _f, prev, _ps
                       in models.running(all_rows())
@@ -46,19 +46,19 @@ def test_jump_alert_stream_survives_restarts(spark, scratch):
 
 
 def test_running_count_and_count_window_streams(spark, scratch):
-    out = run_batches(spark, f"{scratch}/a", jobs.running_count_stream)
-    got = sorted((r.seq, r.id, r.running_count) for r in spark.read.parquet(out).collect())
+    out = run_batches(spark, f"{scratch}/a", jobs.running_count_writer)
+    got = sorted((r.seq, r.id, r.running_count) for r in out.collect())
     assert got == sorted((seq, key, n) for seq, key, n, *_ in models.running(all_rows()))
-    out = run_batches(spark, f"{scratch}/b", jobs.count_window_avg_stream)
-    got = {(r.seq, r.n): r.avg_temperature for r in spark.read.parquet(out).collect()}
+    out = run_batches(spark, f"{scratch}/b", continued.count_window_writer)
+    got = {(r.seq, r.n): r.avg_temperature for r in out.collect()}
     expected = models.count_window(all_rows(), 10, 2)
     assert len(got) == len(expected)
     assert all(abs(got[(seq, n)] - mean) < 1e-9 for seq, key, n, mean in expected)
 
 
 def test_rolling_max_stream_equals_batch(spark, scratch):
-    out = run_batches(spark, scratch, jobs.rolling_max_stream)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select(
+    out = run_batches(spark, scratch, jobs.rolling_max_writer)
+    got = sorted(tuple(r) for r in out.select(
         "seq", "id", "timestamp", "max_temperature").collect())
     batch = spark.createDataFrame(all_rows(), "seq long, id string, timestamp long, temperature double")
     assert got == sorted(tuple(r) for r in rolling.rolling_max(batch).collect())
@@ -76,12 +76,52 @@ def test_changelog_and_sum_streams_equal_batch(spark, scratch):
     from keyflow.operators import changelog
 
     batch = spark.createDataFrame(all_rows(), "seq long, id string, timestamp long, temperature double")
-    out = run_batches(spark, f"{scratch}/r", lambda s: jobs.changelog_stream(s, retract=True))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    out = run_batches(spark, f"{scratch}/r", lambda out: jobs.changelog_writer(out, retract=True))
+    got = sorted(tuple(r) for r in out.collect())
     assert _close_rows(got, sorted(tuple(r) for r in changelog.retract_changelog(batch).collect()))
-    out = run_batches(spark, f"{scratch}/u", jobs.changelog_stream)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    out = run_batches(spark, f"{scratch}/u", jobs.changelog_writer)
+    got = sorted(tuple(r) for r in out.collect())
     assert _close_rows(got, sorted(tuple(r) for r in changelog.upsert_changelog(batch).collect()))
-    out = run_batches(spark, f"{scratch}/s", lambda s: jobs.rolling_sum_stream(s, 1000))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    out = run_batches(spark, f"{scratch}/s", lambda out: jobs.rolling_sum_writer(out, 1000))
+    got = sorted(tuple(r) for r in out.collect())
     assert _close_rows(got, sorted(tuple(r) for r in rolling.reducing_state_sum(batch).collect()))
+
+
+def test_hot_sensors_are_split_within_a_batch(spark, scratch):
+    specs = [Running("n", "count"), Running("total", "sum", "temperature"), Running("before", "prev_sum", "temperature"),
+             Running("highest", "max", "temperature"), Running("last", "prev", "temperature")]
+    columns = ["seq", "id", *[s.name for s in specs]]
+    out = run_batches(spark, f"{scratch}/a", lambda path: continued.running_writer(
+        path, specs, lambda rows: rows.select(*columns), bucket_rows=9))
+    batch = spark.createDataFrame(all_rows(), "seq long, id string, timestamp long, temperature double")
+    expected = keyed_running(batch, ["id"], ["seq"], specs, dedupe=True).select(*columns)
+    assert _close_rows(sorted(map(tuple, out.collect())), sorted(map(tuple, expected.collect())))
+    out = run_batches(spark, f"{scratch}/b", lambda path: continued.count_window_writer(path, 4, 3, bucket_rows=9))
+    got = sorted((r.seq, r.id, r.n, r.avg_temperature) for r in out.collect())
+    assert _close_rows(got, sorted(models.count_window(all_rows(), 4, 3)))
+
+
+def test_readings_behind_their_sensor_are_set_aside(spark, scratch):
+    schema = "seq long, id string, timestamp long, temperature double, arrival_time timestamp"
+    batches = [[(5, "a", 1, 1.0, None)], [(3, "a", 2, 2.0, None), (5, "a", 1, 1.0, None), (6, "a", 3, 3.0, None)]]
+    write = jobs.running_count_writer(scratch)
+    for repeat in (0, 1, 1):  # the last micro-batch is replayed, as after a failure
+        write(spark.createDataFrame(batches[repeat], schema), repeat)
+    assert {(r.seq, r.running_count) for r in continued.read_results(spark, scratch).collect()} == {(5, 1), (6, 2)}
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/skipped").collect()) == [3, 5]
+
+
+def test_late_data_does_not_depend_on_the_batches(spark, scratch):
+    rnd = random.Random(3)
+    rows = [(i, f"s{i % 3}", 1000 + i - rnd.choice([0, 0, 5, 20, 90]), float(i), None) for i in range(300)]
+    schema = "seq long, id string, timestamp long, temperature double, arrival_time timestamp"
+    write = continued.late_data_writer(scratch)
+    for n, (start, end) in enumerate([(0, 70), (70, 71), (71, 300)]):
+        write(spark.createDataFrame(rows[start:end], schema), n)
+    classes = lateness.late_classes(spark.createDataFrame(rows, schema))
+    late = lateness.late_side_output(classes)
+    assert {r.seq for r in spark.read.parquet(f"{scratch}/late").collect()} == {r.seq for r in late.collect()} != set()
+    results = spark.read.parquet(f"{scratch}/results").groupBy("id", "window_start").agg(
+        *[F.max_by(c, "batch") for c in ("sum_temperature", "n_readings", "late_rows")])
+    expected = lateness.allowed_lateness_sum(classes).drop("window_end")
+    assert sorted(map(tuple, results.collect())) == sorted(map(tuple, expected.collect()))
