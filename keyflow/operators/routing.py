@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def tag_outputs(df: DataFrame, condition: Column, main: str = "main",
@@ -29,6 +30,13 @@ def write_outputs(tagged: DataFrame, path: str, tag: str = "output", fmt: str =
     tagged.write.mode("overwrite").partitionBy(tag).format(fmt).save(path)
 
 
+def read_output(spark: SparkSession, path: str, name: str, schema: str, tag: str = "output") -> DataFrame:
+    """The rows of one output that :func:`write_outputs` wrote at or below ``path``."""
+    columns = StructType.fromDDL(schema).names
+    rows = spark.read.schema(f"{schema}, {tag} string").parquet(path)
+    return rows.where(F.col(tag) == name).select(*columns)
+
+
 def split_high_low(df: DataFrame, threshold: float = 37.0, value: str = "temperature",
                    route: str = "route") -> DataFrame:
     """Route to ``high`` strictly above ``threshold``, ``low`` otherwise."""

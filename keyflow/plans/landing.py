@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.formatting import csv_field, reading_text
 from keyflow.operators import rolling
-from keyflow.operators.routing import union_all
-from keyflow.sources.kafka import decode_values, topic_readings
-from keyflow.sources.lines import ingest_lines, parse_lines
+from keyflow.operators.aggregates import count_avg
+from keyflow.operators.routing import read_output, union_all, write_outputs
+from keyflow.sources.kafka import MESSAGES, decode_values, header_text, topic_readings, value_text
+from keyflow.sources.lines import QUARANTINED_LINES, READING_LINES, ingest_lines, parse_lines, route_lines
 from keyflow.sources.readings import distinct_valid_readings
 from keyflow.session import run_dir
-from keyflow.sinks.keyed import publish_kafka
+from keyflow.sinks.files import READ_CSV_OPTIONS
+from keyflow.sinks.keyed import publish
 from keyflow.sources.tables import read_table
 
 # Line rules in SQL: fields split on ',', field 2 a signed integer, field 3 a
@@ -47,23 +49,20 @@ def parsed_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(read_table(spark, data_dir, "reading_lines"))[0]
 
 
-def ingest_landed_lines(spark: SparkSession, data_dir: str, readings_path: str,
-                        quarantine_path: str) -> None:
-    """Write valid lines to the readings table and the rest to the quarantine table.
+def ingest_landed_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write valid lines to ``output=readings`` and the rest to ``output=quarantine`` below ``out_dir``.
 
-    Both tables are replaced as a whole, so running again on the same
-    input leaves them unchanged.  Every line lands in exactly one of them.
+    One pass parses the lines and fills both tables.  They are replaced as a
+    whole, so running again on the same input leaves them unchanged.
     """
-    good, bad = ingest_lines(read_table(spark, data_dir, "reading_lines"))
-    good.write.mode("overwrite").parquet(readings_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_outputs(route_lines(read_table(spark, data_dir, "reading_lines")), out_dir)
 
 
 def ingest_reading_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest landed lines into readings and quarantine tables; return the readings table."""
     base = out_dir or run_dir(spark, "ingest_reading_lines")
-    ingest_landed_lines(spark, data_dir, f"{base}/readings", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/readings")
+    ingest_landed_lines(spark, data_dir, base)
+    return read_output(spark, base, "readings", READING_LINES)
 
 
 INGEST_READING_LINES_SQL = LINES_SQL + """
@@ -76,8 +75,8 @@ FROM checked WHERE reason IS NULL
 def quarantined_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ingest job's quarantine table: failing lines with the first rule they break."""
     base = out_dir or run_dir(spark, "quarantined_lines")
-    ingest_landed_lines(spark, data_dir, f"{base}/readings", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    ingest_landed_lines(spark, data_dir, base)
+    return read_output(spark, base, "quarantine", QUARANTINED_LINES)
 
 
 QUARANTINED_LINES_SQL = LINES_SQL + """
@@ -138,6 +137,20 @@ FROM topic_valid
 """
 
 
+def _published(rows: DataFrame, topic: str, source: dict[str, str], brokers: str | None) -> DataFrame:
+    """Publish each row's ``value``, its ``source`` columns as headers, and return source and value as sent.
+
+    Without ``brokers`` the topic is a table in the shared folder, and is read back.
+    """
+    if brokers:
+        publish(rows, topic, headers=list(source), **{"kafka.bootstrap.servers": brokers})
+        return rows.select(*source, "value")
+    path = run_dir(rows.sparkSession, topic)
+    publish(rows, topic, headers=list(source), fmt="parquet", path=path)
+    sent = rows.sparkSession.read.schema(MESSAGES).parquet(path)
+    return sent.select(*[header_text(c).cast(t).alias(c) for c, t in source.items()], value_text(F.col("value")).alias("value"))
+
+
 def kafka_csv_table_relay(spark: SparkSession, data_dir: str, target_id: str = "20417",
                           bootstrap_servers: str | None = None,
                           output_topic: str = "sensor-readings-relay") -> DataFrame:
@@ -145,18 +158,16 @@ def kafka_csv_table_relay(spark: SparkSession, data_dir: str, target_id: str = "
 
     The topic's parsed readings are registered as the table
     ``kafka_input_table`` (id, temestamp, temp) and queried by name; each
-    kept record becomes one unkeyed CSV message.  With ``bootstrap_servers``
-    the messages are published to ``output_topic``.
+    kept record becomes one unkeyed CSV message.
     """
     parsed = topic_readings(read_table(spark, data_dir, "topic_messages"))[0]
     parsed.select("partition", "offset", "id", F.col("timestamp").alias("temestamp"),
                   F.col("temperature").alias("temp")).createOrReplaceTempView("kafka_input_table")
     kept = spark.table("kafka_input_table").where(F.col("id") == F.lit(target_id))
     value = F.concat(csv_field(F.col("id")), F.lit(","), F.col("temestamp").cast("string"))
-    out = kept.select("partition", "offset", "id", "temestamp", value.alias("value"))
-    if bootstrap_servers:
-        publish_kafka(out, bootstrap_servers, output_topic)
-    return out
+    sent = _published(kept.withColumn("value", value), output_topic, {"partition": "int", "offset": "bigint"}, bootstrap_servers)
+    fields = F.from_csv("value", F.lit("id string, temestamp bigint"), READ_CSV_OPTIONS)
+    return sent.select("partition", "offset", fields.alias("fields"), "value").select("partition", "offset", "fields.*", "value")
 
 
 KAFKA_CSV_TABLE_RELAY_SQL = "WITH " + TOPIC_SQL + """
@@ -165,22 +176,18 @@ FROM topic_valid WHERE f[1] = '20417'
 """
 
 
-def kafka_relay_count_avg(spark: SparkSession, data_dir: str, target_id: str = "20417") -> DataFrame:
-    """The relay job's per-id count and mean, computed but not written out."""
-    parsed = ingest_topic_messages(spark, data_dir).where(F.col("id") == F.lit(target_id))
-    return parsed.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avgTemp"))
+def kafka_relay_count_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of every sensor in the readings topic, which the relay job reports but does not publish."""
+    return count_avg(ingest_topic_messages(spark, data_dir), dedupe_on=None)
 
 
 def readings_to_kafka_text(spark: SparkSession, data_dir: str,
                            bootstrap_servers: str | None = None,
                            output_topic: str = "sensor-text") -> DataFrame:
-    """Text form of every valid landed reading; published unkeyed when a broker is given."""
-    rows = parsed_reading_lines(spark, data_dir)
-    out = rows.select("line_id", reading_text(F.col("id"), F.col("timestamp"),
-                                              F.col("temperature")).alias("value"))
-    if bootstrap_servers:
-        publish_kafka(out, bootstrap_servers, output_topic)
-    return out
+    """Publish the text form of every valid landed reading as a message without a key."""
+    text = reading_text(F.col("id"), F.col("timestamp"), F.col("temperature"))
+    rows = parsed_reading_lines(spark, data_dir).withColumn("value", text)
+    return _published(rows, output_topic, {"line_id": "bigint"}, bootstrap_servers)
 
 
 READINGS_TO_KAFKA_TEXT_SQL = LINES_SQL + """
@@ -215,8 +222,7 @@ SELECT 'topic', f[1], ts, temp FROM topic_valid
 
 
 KAFKA_RELAY_COUNT_AVG_SQL = "WITH " + TOPIC_SQL + """
-SELECT f[1] AS id, count(*) AS cnt, avg(temp) AS avgTemp FROM topic_valid
-WHERE f[1] = '20417' GROUP BY f[1]
+SELECT f[1] AS id, count(*) AS cnt, avg(temp) AS avgTemp FROM topic_valid GROUP BY f[1]
 """
 
 

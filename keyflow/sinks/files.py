@@ -14,7 +14,7 @@ CSV_OPTIONS = {
 }
 # Written rows carry no nulls; reading with a marker no field holds keeps a
 # quoted empty field ("") an empty string instead of turning it into null.
-_READ_NULL_MARKER = "\u0000"
+READ_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_text(df: DataFrame, column: str, path: str) -> None:
@@ -34,5 +34,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headerless CSV with a declared schema, quoted line breaks allowed."""
-    return (spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue=_READ_NULL_MARKER)
+    return (spark.read.options(**READ_CSV_OPTIONS, multiLine="true")
             .schema(schema).csv(path))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -142,20 +142,22 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, values: Sequence[
         conn.close()
 
 
-def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str,
-                  value: str = "value", key: str | None = None) -> None:
-    """Publish one message per row (needs the Spark Kafka connector).
+def publish(df: DataFrame, topic: str, *, value: str = "value", key: str | None = None,
+            headers: Sequence[str] = (), fmt: str = "kafka", **options: str) -> None:
+    """Send one message per row to ``topic``; columns in ``headers`` travel as its headers.
 
-    Delivery is at least once: a retried task may publish its rows again.
+    With ``fmt="kafka"`` (which needs the Spark Kafka connector) ``options`` name
+    the brokers, and delivery is at least once: a retried task may send its rows
+    again.  With a file format and a ``path`` the messages are kept as a table
+    with a Kafka record's columns.
     """
-    if not bootstrap_servers:
-        raise ValueError("bootstrap_servers is required")
-    cols = [F.col(value).cast("string").alias("value")]
-    if key:
-        cols.append(F.col(key).cast("string").alias("key"))
-    (df.select(*cols).write.format("kafka")
-       .option("kafka.bootstrap.servers", bootstrap_servers)
-       .option("topic", topic).save())
+    def data(column: str) -> Column:
+        return F.col(column).cast("string").cast("binary")
+
+    sent = [F.struct(F.lit(h).alias("key"), data(h).alias("value")) for h in headers]
+    columns = [F.lit(topic).alias("topic"), (data(key) if key else F.lit(None).cast("binary")).alias("key"),
+               data(value).alias("value"), *([F.array(*sent).alias("headers")] if sent else [])]
+    df.select(*columns).write.format(fmt).options(**options).mode("append").save()
 
 
 def _versions(spark, path: str, finished: bool = True) -> list[str]:

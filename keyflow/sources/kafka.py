@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from keyflow.sources.lines import event_time, parse_fields
 
+READING_RECORDS = ("partition int, offset long, id string, timestamp long, temperature double, "
+                   "event_time timestamp, record_time timestamp")
+MESSAGES = "topic string, key binary, value binary, headers array<struct<key: string, value: binary>>"
+
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "earliest", **options: str) -> DataFrame:
@@ -53,17 +57,24 @@ def parse_records(df: DataFrame) -> DataFrame:
     return df.withColumn("_parsed", parsed).withColumn("_reason", reason)
 
 
+def route_records(df: DataFrame) -> DataFrame:
+    """Every record once, its ``output`` being ``readings`` or ``quarantine``; see ``route_lines``."""
+    good = F.col("_reason").isNull()
+    reading = F.when(good, F.col("_parsed"))
+    return parse_records(df).select(
+        "partition", "offset", *[reading.getField(c).alias(c) for c in ("id", "timestamp", "temperature")],
+        event_time(reading.getField("timestamp")).alias("event_time"), F.when(good, F.col("timestamp")).alias("record_time"),
+        *[F.when(~good, F.col(c)).alias(c) for c in ("topic", "key", "value")], F.col("_reason").alias("reason"),
+        F.when(good, F.lit("readings")).otherwise("quarantine").alias("output"))
+
+
 def topic_readings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split records into typed readings and a quarantine, keyed by source offset."""
-    parsed = parse_records(df)
-    readings = (parsed.where(F.col("_reason").isNull())
-                .select("partition", "offset",
-                        F.col("_parsed.id").alias("id"),
-                        F.col("_parsed.timestamp").alias("timestamp"),
-                        F.col("_parsed.temperature").alias("temperature"),
-                        event_time(F.col("_parsed.timestamp")).alias("event_time"),
-                        F.col("timestamp").alias("record_time")))
-    quarantine = (parsed.where(F.col("_reason").isNotNull())
-                  .select("topic", "partition", "offset", "key", "value",
-                          F.col("_reason").alias("reason")))
-    return readings, quarantine
+    routed = route_records(df)
+    return (routed.where("reason is null").drop("topic", "key", "value", "reason", "output"),
+            routed.where("reason is not null").select("topic", "partition", "offset", "key", "value", "reason"))
+
+
+def header_text(name: str) -> Column:
+    """Text of the message header ``name``."""
+    return F.get(F.filter("headers", lambda h: h["key"] == name), 0)["value"].cast("string")

@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+READING_LINES = "line_id long, file_name string, id string, timestamp long, temperature double, event_time timestamp"
+QUARANTINED_LINES = "line_id long, file_name string, line_no int, line string, reason string"
+
 _TIMESTAMP_PATTERN = r"^[+-]?[0-9]+\z"
 # Leading/trailing characters up to U+0020 around a decimal number with an
 # optional exponent; group 1 is the number itself.
@@ -61,6 +64,22 @@ def parse_lines(df: DataFrame, text_col: str = "line") -> DataFrame:
     return df.withColumn("_parsed", parse_fields(F.col(text_col)))
 
 
+def route_lines(df: DataFrame) -> DataFrame:
+    """Every landed line once, its ``output`` being ``readings`` or ``quarantine``.
+
+    Rows have the columns of both tables, null where only the other one has
+    them, so that one pass over the lines can write both.
+    """
+    parsed = parse_lines(df)
+    reason = F.col("_parsed.reason")
+    reading = F.when(reason.isNull(), F.col("_parsed"))
+    return parsed.select(
+        "line_id", "file_name", *[reading.getField(c).alias(c) for c in ("id", "timestamp", "temperature")],
+        event_time(reading.getField("timestamp")).alias("event_time"),
+        *[F.when(reason.isNotNull(), F.col(c)).alias(c) for c in ("line_no", "line")], reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("readings")).otherwise("quarantine").alias("output"))
+
+
 def ingest_lines(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into typed readings and a quarantine.
 
@@ -69,14 +88,6 @@ def ingest_lines(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw line with its position and the reason it was rejected.  Every input
     line lands in exactly one of the two.
     """
-    parsed = parse_lines(df)
-    readings = (parsed.where(F.col("_parsed.reason").isNull())
-                .select("line_id", "file_name",
-                        F.col("_parsed.id").alias("id"),
-                        F.col("_parsed.timestamp").alias("timestamp"),
-                        F.col("_parsed.temperature").alias("temperature"),
-                        event_time(F.col("_parsed.timestamp")).alias("event_time")))
-    quarantine = (parsed.where(F.col("_parsed.reason").isNotNull())
-                  .select("line_id", "file_name", "line_no", "line",
-                          F.col("_parsed.reason").alias("reason")))
-    return readings, quarantine
+    routed = route_lines(df)
+    return (routed.where("reason is null").drop("line_no", "line", "reason", "output"),
+            routed.where("reason is not null").select("line_id", "file_name", "line_no", "line", "reason"))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators.changelog import retract_messages, upsert_messages
+from keyflow.operators.routing import write_outputs
 from keyflow.operators.scan import Running
 from keyflow.operators.text import line_tokens
-from keyflow.sources.lines import ingest_lines
+from keyflow.sources.lines import route_lines
 from keyflow.sources.readings import is_valid_reading
 from keyflow.streaming.continued import running_writer
 from keyflow.streaming.processors import RisingAlertProcessor
@@ -196,23 +197,17 @@ def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
         raise query.exception()
 
 
-def ingest_writer(readings_path: str, quarantine_path: str,
-                  split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] = ingest_lines) -> Callable:
-    """``foreachBatch`` sink splitting each micro-batch into readings and quarantine.
+def ingest_writer(path: str, route: Callable[[DataFrame], DataFrame] = route_lines) -> Callable:
+    """``foreachBatch`` sink splitting each micro-batch into readings and quarantine in one pass.
 
-    ``split`` is :func:`keyflow.sources.lines.ingest_lines` for landed lines
-    or :func:`keyflow.sources.kafka.topic_readings` for Kafka records.  Each
-    batch writes to its own ``batch=<id>`` folders, so a batch replayed
+    ``route`` is :func:`keyflow.sources.lines.route_lines` for landed lines
+    or :func:`keyflow.sources.kafka.route_records` for Kafka records.  Each
+    batch writes to its own ``batch=<id>`` folder, so a batch replayed
     after a failure replaces its earlier output.
+    :func:`keyflow.operators.routing.read_output` reads either table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            good, bad = split(batch)
-            good.write.mode("overwrite").parquet(f"{readings_path}/batch={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        write_outputs(route(batch), f"{path}/batch={batch_id}")
 
     return write

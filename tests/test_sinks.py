@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from keyflow.sinks import files, keyed
 from keyflow.operators.changelog import latest_per_key
+from keyflow.sources.kafka import MESSAGES, header_text
 
 
 def test_csv_round_trip_keeps_odd_ids(spark, scratch):
@@ -36,6 +37,15 @@ def test_upsert_keeps_untouched_rows_and_is_idempotent(spark, scratch):
     assert {(r.id, r.temp) for r in after.collect()} == expected
 
 
+def test_topic_table_keeps_messages_as_sent(spark, scratch):
+    rows = spark.createDataFrame([(1, "a", "x,1"), (2, None, "上升"), (2, None, "上升")], "n int, k string, value string")
+    keyed.publish(rows, "alerts", key="k", headers=["n"], fmt="parquet", path=scratch)
+    sent = spark.read.schema(MESSAGES).parquet(scratch)
+    got = sent.select("topic", F.col("key").cast("string"), F.col("value").cast("string"), header_text("n"), header_text("other"))
+    expected = [("alerts", "a", "x,1", "1", None), *[("alerts", None, "上升", "2", None)] * 2]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
 class FakeHashClient:
     """Stands in for a Redis-style client in this test."""
 
