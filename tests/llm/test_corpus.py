@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -59,6 +60,17 @@ def test_near_duplicates(spark):
     assert {i for i in found if found[i].kept} == {0, 1, 2, 3, 6, 7, 10, 11}
 
 
+def test_many_edits_of_one_text_form_one_group(spark):
+    """Each copy is like the original but unlike all other copies."""
+    original, edits = words(300).split(), random.Random(1)
+    texts = [" ".join(original)]
+    for n in range(300):
+        changed = set(edits.sample(range(5, 295, 9), 7))
+        texts.append(" ".join(f"edit{n}at{i}" if i in changed else word for i, word in enumerate(original)))
+    found = near_duplicates.near_duplicate_groups(table(spark, texts, [500, *range(300)]), 3, 85)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r.id: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long"), "test").collect()}
