@@ -42,11 +42,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     2. Each tree of the forest sorts the representatives by its own min-hashes.
        Neighbours share the longest prefixes; they are the candidates.
     3. Candidates are compared on their full sets, taken from the whole texts.
-    4. Connected components of the confirmed links give the groups.
-    5. A document that thousands of others were edited from has more partners
+    4. A document that thousands of others were edited from has more partners
        than neighbours.  In every region of the forest, the document with the
-       most links is therefore compared with all documents outside its group,
-       until that gives no more links.
+       most links is therefore compared with all others.
+    5. Connected components of the confirmed links give the groups.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of
     the group) and ``kept`` (true for that document), one row per document.
@@ -61,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.when(F.col("class_id") == F.col("doc_id"), F.col("signature")).alias("signature")), "near-duplicate-classes")
 
     trees = members.where("signature is not null").select(F.col("doc_id").alias("id"), "signature")
-    rows = trees.select(F.explode(_prefixes(2 * LEAVES)).alias("key"), "id", F.lit(0).cast("long").alias("pos"))
+    rows = trees.select(F.explode(F.array(*_prefixes(2 * LEAVES))).alias("key"), "id", F.lit(0).cast("long").alias("pos"))
     pairs = sorted_neighbours(rows, 1 + 2 * DEPTH, REACH, "near-duplicate-candidates")
     pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).where("a < b").distinct()
 
@@ -69,43 +68,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         return written(with_both_texts(pairs, texts).mapInArrow(
             lambda batches: _confirm(batches, shingle_words, percent), "a long, b long"), "near-duplicate-links")
 
-    links = new = confirmed(pairs)
-    roots = components(links, "near-duplicate-groups")
-    centres = links.select(F.col("a").alias("id")).where(F.lit(False))
-    while not new.isEmpty():
-        chosen = written(_centres(trees, links, roots, centres), "near-duplicate-centres")
-        new = confirmed(_outsiders(trees, roots, chosen))
-        centres = centres.union(chosen.select("centre")).distinct()
-        if not new.isEmpty():
-            links = links.union(new)
-            roots = components(links, "near-duplicate-groups")
-    roots = roots.select(F.col("id").alias("class_id"), "root")
+    links = confirmed(pairs)
+    links = links.union(confirmed(_with_centres(trees, links)))
+    roots = components(links, "near-duplicate-groups").select(F.col("id").alias("class_id"), "root")
     group = F.coalesce("root", "class_id")
     return members.join(roots, "class_id", "left").select(
         "doc_id", "n_shingles", group.alias("component_id"), F.coalesce(group == F.col("doc_id"), F.lit(False)).alias("kept"))
 
 
-def _prefixes(size: int) -> Column:
+def _prefixes(size: int) -> list[Column]:
     """The first ``size`` bytes of a signature in every tree, behind the tree's number."""
     doubled = F.concat("signature", "signature")
-    return F.array(*(F.concat(F.lit(bytes([tree])), F.substring(doubled, 1 + 2 * LEAVES * tree, size)) for tree in range(TREES)))
+    return [F.concat(F.lit(bytes([tree])), F.substring(doubled, 1 + 2 * LEAVES * tree, size)) for tree in range(TREES)]
 
 
-def _centres(trees: DataFrame, links: DataFrame, roots: DataFrame, used: DataFrame) -> DataFrame:
-    """Of every region of the forest, the document with the most links (two or more) that was not ``used`` yet."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("id"))
-    linked = ends.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").join(used, "id", "left_anti")
-    regions = linked.join(roots, "id").join(trees, "id").select(F.explode(_prefixes(2 * DEPTH)).alias("region"), "id", "n", "root")
-    best = F.max_by(F.struct(F.col("id").alias("centre"), F.col("root").alias("centre_root")), F.struct("n", "id"))
-    return regions.groupBy("region").agg(best.alias("best")).select("region", "best.*")
-
-
-def _outsiders(trees: DataFrame, roots: DataFrame, centres: DataFrame) -> DataFrame:
-    """Pairs of a document and the centre of one of its regions that are not in one group yet."""
-    placed = trees.join(roots, "id", "left").select(
-        F.explode(_prefixes(2 * DEPTH)).alias("region"), "id", F.coalesce("root", "id").alias("root"))
-    apart = placed.join(centres, "region").where("root <> centre_root")
-    return apart.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+def _with_centres(trees: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of every document with the centres of its regions: the documents with the most links, two or more."""
+    regions = F.explode(F.array(*(F.xxhash64(prefix) for prefix in _prefixes(2 * DEPTH)))).alias("region")
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
+    centres = linked.join(trees, "id").select(regions, "id", "n").groupBy("region").agg(F.max_by("id", F.struct("n", "id")).alias("b"))
+    return trees.select(regions, F.col("id").alias("a")).join(centres, "region").select("a", "b").where("a <> b").distinct()
 
 
 def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
