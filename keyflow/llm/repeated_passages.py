@@ -1,4 +1,4 @@
-"""Passages that occur in more than one document, found with sparse suffix arrays."""
+"""Passages that occur in more than one document, found by sampled seeds and exact windows."""
 
 from __future__ import annotations
 
@@ -9,17 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.near_duplicates import with_both_texts
-from keyflow.llm.neighbours import sorted_neighbours
-from keyflow.llm.words import (
-    WHITE_SPACE, binary_column, hash_words, mix, odd_numbers, text_slices,
-)
+from keyflow.llm.tables import written
+from keyflow.llm.words import WHITE_SPACE, hash_words, mix, odd_numbers, text_slices
 from keyflow.sources.tables import read_table
 
-#: Words hashed to choose suffixes by.
+#: Words hashed to choose seeds by; a seed has twice as many.
 GRAM = 8
-#: Places between compared neighbours of the suffix array.
-REACH = 2
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -30,15 +25,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     a-z.  Null, empty and short texts have no spans.  A passage that repeats
     only inside one document is none.
 
-    1. In every window of ``min_words`` words the run of ``GRAM`` words with
-       the smallest hash is chosen, so equal passages choose equal places.
-       Only the suffixes that start there are kept, about one in twenty.
-    2. The suffixes are sorted by the words that follow, and once more by the
-       words ahead of them.  Neighbours in either order that agree far enough
-       for a shared passage become candidates.
-    3. Each candidate match is extended to the left and right over the words
-       of both whole texts.  All runs of equal words at that alignment count
-       that are long enough.
+    1. Every window of ``min_words`` words has a seed: the ``2 * GRAM`` words
+       from its run of ``GRAM`` words with the smallest hash.  Equal windows
+       have equal seeds, and neighbouring windows mostly share theirs.
+    2. Only windows whose seed stands in several documents can repeat.  Each of
+       them is hashed as a whole.
+    3. Windows whose hash stands in several documents are the result.  No
+       documents are paired, so the work does not depend on how many share a
+       passage, or how often one of them repeats it.
 
     Returns ``doc_id``, ``first_word`` (from 0) and ``n_words``, one row per
     span; overlapping and touching spans of a document are joined.
@@ -46,16 +40,17 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 2 * GRAM:
         raise ValueError(f"min_words must be at least {2 * GRAM}")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    suffixes = texts.mapInArrow(lambda batches: _suffixes(batches, min_words), "key binary, id long, pos long")
-    found = sorted_neighbours(suffixes, 8, REACH, "repeated-passages").where("id_a <> id_b")
-    forward = F.col("id_a") < F.col("id_b")
-    shift = F.col("pos_a") - F.col("pos_b")
-    matches = found.select(
-        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), F.when(forward, shift).otherwise(-shift).alias("shift"))
-    pairs = matches.groupBy("a", "b").agg(F.collect_set("shift").alias("shifts"))
-    spans = with_both_texts(pairs, texts).mapInArrow(
-        lambda batches: _extend(batches, min_words), "doc_id long, first_word long, n_words long").distinct()
-    return _joined(spans)
+    seeds = written(texts.mapInArrow(lambda batches: _seeds(batches, min_words), "hash long, doc_id long"), "repeated-passages-seeds")
+    shared = _in_several(seeds).groupBy("doc_id").agg(F.collect_set("hash").alias("seeds"))
+    windows = written(texts.join(shared, "doc_id").select("doc_id", "text", "seeds").mapInArrow(
+        lambda batches: _windows(batches, min_words), "hash long, doc_id long, first_word long"), "repeated-passages-windows")
+    return _joined(_in_several(windows).select("doc_id", "first_word", F.lit(min_words).cast("long").alias("n_words")))
+
+
+def _in_several(rows: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` occurs with more than one ``doc_id``."""
+    several = rows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    return rows.join(several.select("hash"), "hash")
 
 
 def _joined(spans: DataFrame) -> DataFrame:
@@ -70,35 +65,38 @@ def _joined(spans: DataFrame) -> DataFrame:
         .drop("span"))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    window = min_words - GRAM + 1 - GRAM  # grams of which the smallest is chosen
-    near = min_words - window + 1  # words that surely follow the first choice in a shared passage
+def _seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in text_slices(batch.column(1)):
+            hashes, bounds = hash_words(batch.column(1)[start:stop], WHITE_SPACE)
+            place = np.unique(_window_seeds(hashes, bounds, min_words)[1])
+            row = np.searchsorted(bounds, place, "right") - 1
+            ids = np.asarray(batch.column(0)[start:stop])[row]
+            seed = _running_hash(hashes)(place, place + 2 * GRAM)
+            yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(ids)], names=["hash", "doc_id"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in text_slices(batch.column(1)):
             hashes, bounds = hash_words(batch.column(1)[start:stop], WHITE_SPACE)
-            row = np.repeat(np.arange(stop - start), np.diff(bounds))
-            place = _minimisers(hashes, bounds, row, window)
-            place = place[place + near <= bounds[1:][row[place]]]
-            end = bounds[1:][row[place]]
+            first, place = _window_seeds(hashes, bounds, min_words)
             total = _running_hash(hashes)
-            begin, rest = bounds[:-1][row[place]], min_words - near
-            key = np.empty((2, len(place), 4), np.uint32)
-            shared = total(place, place + near)
-            after = [np.minimum(place + near + x, end) for x in (0, rest // 2, rest)]
-            ahead = [np.maximum(place - x, begin) for x in (0, rest // 2, rest)]
-            for order, parts in enumerate(([*zip(after, after[1:])], [*zip(ahead[1:], ahead)])):
-                key[order, :, :2] = mix(shared + np.uint64(order)).view(np.uint32).reshape(-1, 2)
-                key[order, :, 2], key[order, :, 3] = (total(*part) >> np.uint64(32) for part in parts)
-            ids = np.asarray(batch.column(0)[start:stop])[row[place]]
+            places, which = np.unique(place, return_inverse=True)
+            # A seed that one document shares is shared by all that have it.
+            shared = np.isin(total(places, places + 2 * GRAM).view(np.int64), np.asarray(batch.column(2)[start:stop].flatten()))
+            first = first[shared[which]]
+            row = np.searchsorted(bounds, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [binary_column(key.reshape(-1, 4)), pa.array(np.tile(ids, 2)), pa.array(np.tile(place - begin, 2))], names=["key", "id", "pos"])
+                [pa.array(total(first, first + min_words).view(np.int64)), pa.array(np.asarray(batch.column(0)[start:stop])[row]), pa.array(first - bounds[row])],
+                names=["hash", "doc_id", "first_word"])
 
 
-def _minimisers(hashes: np.ndarray, bounds: np.ndarray, row: np.ndarray, window: int) -> np.ndarray:
-    """Word positions that hold the smallest gram hash of some window inside one text."""
+def _window_seeds(hashes: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all windows inside one text, and of their seeds."""
+    if len(hashes) < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     n = len(hashes) - GRAM + 1
-    if n < window:
-        return np.empty(0, np.int64)
     total = np.zeros(n, np.uint64)
     for j, factor in enumerate(odd_numbers(GRAM, 13)):
         total += hashes[j:j + n] * factor
@@ -106,14 +104,15 @@ def _minimisers(hashes: np.ndarray, bounds: np.ndarray, row: np.ndarray, window:
     bits = max(24, int(n).bit_length())
     low = np.uint64((1 << bits) - 1)
     least = (mix(total) & ~low) | np.arange(n, dtype=np.uint64)
+    choices = min_words - 2 * GRAM + 1  # runs of a window that a whole seed can begin with
     span = 1
-    while span * 2 <= window:
+    while span * 2 <= choices:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    least = np.minimum(least[:n - window + 1], least[window - span:])
-    begin = np.arange(len(least))
-    inside = begin + window + GRAM - 1 <= bounds[1:][row[begin]]
-    return np.unique(least[inside] & low).astype(np.int64)
+    first = np.arange(len(hashes) - min_words + 1)
+    least = np.minimum(least[first], least[first + choices - span])
+    inside = first + min_words <= bounds[np.searchsorted(bounds, first, "right")]
+    return first[inside], (least[inside] & low).astype(np.int64)
 
 
 def _running_hash(hashes: np.ndarray):
@@ -126,24 +125,6 @@ def _running_hash(hashes: np.ndarray):
     return lambda first, end: mix((total[end] - total[first]) * down[first])
 
 
-def _extend(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out: list[tuple[int, int, int]] = []
-        for i in range(len(batch)):
-            one, other = (hash_words(batch.column(name)[i:i + 1], WHITE_SPACE)[0] for name in ("text_a", "text_b"))
-            ids = batch.column("a")[i].as_py(), batch.column("b")[i].as_py()
-            for shift in batch.column("shifts")[i].as_py():
-                first = max(0, shift)
-                length = max(0, min(len(one), len(other) + shift) - first)
-                differs = np.flatnonzero(one[first:first + length] != other[first - shift:first - shift + length])
-                cuts = np.concatenate([[-1], differs, [length]])
-                for k in np.flatnonzero(np.diff(cuts) > min_words):
-                    begin, size = first + cuts[k] + 1, cuts[k + 1] - cuts[k] - 1
-                    out += [(ids[0], begin, size), (ids[1], begin - shift, size)]
-        doc_id, first_word, n_words = (np.array(x, np.int64) for x in (zip(*out) if out else ([], [], [])))
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (doc_id, first_word, n_words))], names=["doc_id", "first_word", "n_words"])
-
-
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that several rows of the ``documents`` table share."""
     return repeated_passages(read_table(spark, data_dir, "documents"))

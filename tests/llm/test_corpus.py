@@ -83,6 +83,17 @@ def test_repeated_passages_reach_their_full_length(spark):
     assert found == {(0, 60, 55), (1, 0, 55)}
 
 
+def test_passages_are_found_among_many_that_share_a_part(spark):
+    """All texts hold one notice of 49 words; some pairs share four words more around it."""
+    notice, texts = words(49), []
+    for n in range(400):
+        pair, ahead = (n // 2, n // 2 % 5) if n < 80 else (n, 2)
+        around = words(ahead, 10000 + 100 * pair), words(4 - ahead, 10050 + 100 * pair)
+        texts.append(" ".join(f"{words(30, 100000 + 100 * n)} {around[0]} {notice} {around[1]} {words(30, 100050 + 100 * n)}".split()))
+    found = {tuple(r) for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {(n, 30, 53) for n in range(80)}
+
+
 def test_benchmark_passages_are_found_when_reordered(spark):
     item = words(40)
     moved = " ".join(item.split()[20:] + ["between"] + item.split()[:20]).upper()
