@@ -94,6 +94,13 @@ def test_passages_are_found_among_many_that_share_a_part(spark):
     assert found == {(n, 30, 53) for n in range(80)}
 
 
+def test_every_repeat_inside_a_document_is_found(spark):
+    """A passage stands many times in one text and once in another."""
+    texts = [" ".join(f"{words(90)} {words(20, 1000 + 20 * n)}" for n in range(30)), words(90) + " end"]
+    found = {tuple(r) for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {(1, 0, 90)} | {(0, 110 * n, 90) for n in range(30)}
+
+
 def test_benchmark_passages_are_found_when_reordered(spark):
     item = words(40)
     moved = " ".join(item.split()[20:] + ["between"] + item.split()[:20]).upper()
