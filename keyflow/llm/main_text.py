@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import defaultdict
@@ -19,7 +20,7 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
 ASIDE = frozenset("aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title video".split())
-#: Words in a class, id or role that say the same of any element.
+#: Words in a class, id or role that say the same of an element, unless it holds the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer masthead menu nav navbar "
     "navigation newsletter notice notices pagination popup promo promoted related respond search share sharing sidebar social sponsor sponsored "
@@ -28,7 +29,11 @@ ASIDE_NAMES = frozenset(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Least score of a path, as a share of the page's best.
 THRESHOLD = 0.1
+#: Least share of a page's plain text that is left when elements are dropped for their names.
+LEFT = 0.2
 
+#: Names that tell what a page has or lacks, not what the element is.
+_ABOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S*")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
@@ -37,11 +42,13 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # block elements; whether they or one around them never hold main text
+        # Block elements; whether they or one around them never hold main text; the innermost element with an aside name.
+        self.open: list[tuple[str, bool, int]] = []
+        self.named = [0]  # for each element with an aside name, from 1, the one around it
         self.text: list[str] = []
         self.links = 0
         self.linked = 0
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.blocks: list[tuple[tuple[str, ...], str, int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -58,13 +65,16 @@ class _Blocks(HTMLParser):
             self.open.pop()
         while self.open and self.open[-1][0] in ENDS.get(tag, ()):
             self.open.pop()
-        header = tag == "header" and not {name for name, _ in self.open} & {"article", "main"}
-        around = bool(self.open) and self.open[-1][1]
-        self.open.append((tag, around or named or header or tag in ASIDE))
+        header = tag == "header" and not {name for name, *_ in self.open} & {"article", "main"}
+        _, around, within = self.open[-1] if self.open else ("", False, 0)
+        if named:
+            self.named.append(within)
+            within = len(self.named) - 1
+        self.open.append((tag, around or header or tag in ASIDE, within))
 
     @staticmethod
     def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
-        return {name for key, value in attrs if value and key in ("class", "id", "role") for name in re.split(r"[^a-z]+", value.lower())}
+        return {name for key, value in attrs if value and key in ("class", "id", "role") for name in re.split(r"[^a-z]+", _ABOUT.sub(" ", value.lower()))}
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -83,9 +93,34 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
-                self.blocks.append((tuple(name for name, _ in self.open), text, min(self.linked, len(text))))
+                self.blocks.append((tuple(name for name, *_ in self.open), text, min(self.linked, len(text)), self.open[-1][2] if self.open else 0))
             self.text, self.linked = [], 0
 
+    def without_asides(self) -> list[tuple[tuple[str, ...], str, int]]:
+        """The blocks outside elements with aside names.
+
+        A name can also stand on an element around the article.  While too
+        little plain text is left, the largest dropped element is taken back,
+        without those inside it that have such names themselves.
+        """
+        own = [0] * len(self.named)
+        for _, text, linked, within in self.blocks:
+            own[within] += len(text) - linked
+        size, inside = own.copy(), defaultdict(list)
+        for i in range(len(own) - 1, 0, -1):
+            size[self.named[i]] += size[i]
+            inside[self.named[i]].append(i)
+        kept, left = {0}, own[0]
+        dropped = [(-size[i], i) for i in inside[0]]
+        heapq.heapify(dropped)
+        while dropped and left < LEFT * size[0]:
+            _, i = heapq.heappop(dropped)
+            kept.add(i)
+            left += own[i]
+            for j in inside[i]:
+                heapq.heappush(dropped, (-size[j], j))
+        return [(path, text, linked) for path, text, linked, within in self.blocks if within in kept]
+
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text.
@@ -104,9 +139,10 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    blocks = page.without_asides()
 
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in page.blocks:
+    for path, text, linked in blocks:
         for depth in range(len(path)):  # the element around the block, and all around that
             total = sums[path[:depth]]
             total[0] += len(text) - linked
@@ -118,10 +154,10 @@ def main_text(html: str | None) -> str:
         around = path[:-1]
         return fused.get(around, 0.0) / 2 + (fused.get(around[:-1], 0.0) / 2 if around else fused.get(around, 0.0) / 2)
 
-    plain = {path for path, text, linked in page.blocks if len(text) > linked or path and re.fullmatch("h[1-6]", path[-1])}
+    plain = {path for path, text, linked in blocks if len(text) > linked or path and re.fullmatch("h[1-6]", path[-1])}
     scores = {path: smoothed(path) for path in plain}
     best = max(scores.values(), default=0.0)
-    return " ".join(text for path, text, _ in page.blocks if scores.get(path, -1.0) >= THRESHOLD * best)
+    return " ".join(text for path, text, _ in blocks if scores.get(path, -1.0) >= THRESHOLD * best)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

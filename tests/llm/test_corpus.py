@@ -199,6 +199,14 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "plain  text", "<p>")] == ["", "", "plain text", ""]
 
 
+@pytest.mark.parametrize("name", ['class="no-sidebar"', 'id="content" class="has-comments"', 'class="post share"', 'role="search"'])
+def test_main_text_inside_an_element_with_an_aside_name(name):
+    article = "A first sentence, with a comma. " * 9
+    page = f"""<body><div><a href=x>Site</a></div><div {name}><p>{article}</p><div class="ad"><p>Buy this, now.</p></div></div>
+        <div class="comments"><p>{"Nice, really. " * 9}</p></div></body>"""
+    assert main_text.main_text(page) == article.strip()
+
+
 def test_languages_on_held_out_rows(spark, data_root):
     rows = languages.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null")
