@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
@@ -24,6 +24,11 @@ TREES, LEAVES = 16, 6
 DEPTH = 3
 #: Places between compared neighbours of an order.
 REACH = 2
+#: Documents of a shingle that all others with this shingle are compared with.
+HUBS = 4
+#: Standard deviations by which the shared min-hashes of a pair found by a
+#: shingle may fall short; linked documents do so about once in a million times.
+SPREAD = 5
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -45,7 +50,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     4. A document that thousands of others were edited from has more partners
        than neighbours.  In every region of the forest, the document with the
        most links is therefore compared with all others.
-    5. Connected components of the confirmed links give the groups.
+    5. Where a region has more members than compared places, documents are also
+       paired by their rarest shingles: two linked documents share at least one
+       of those.  A shingle of many documents pairs each with the ``HUBS`` that
+       have the most links.
+    6. Connected components of the confirmed links give the groups.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of
     the group) and ``kept`` (true for that document), one row per document.
@@ -62,7 +71,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     trees = members.where("signature is not null").select(F.col("doc_id").alias("id"), "signature")
     rows = trees.select(F.explode(F.array(*_prefixes(2 * LEAVES))).alias("key"), "id", F.lit(0).cast("long").alias("pos"))
     pairs = sorted_neighbours(rows, 1 + 2 * DEPTH, REACH, "near-duplicate-candidates")
-    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).where("a < b").distinct()
+    pairs = written(
+        pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).where("a < b").distinct(), "near-duplicate-pairs")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return written(with_both_texts(pairs, texts).mapInArrow(
@@ -70,6 +80,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     links = confirmed(pairs)
     links = links.union(confirmed(_with_centres(trees, links)))
+    links = links.union(confirmed(_by_rare_shingles(texts, trees, pairs, links, shingle_words, percent)))
     roots = components(links, "near-duplicate-groups").select(F.col("id").alias("class_id"), "root")
     group = F.coalesce("root", "class_id")
     return members.join(roots, "class_id", "left").select(
@@ -90,6 +101,32 @@ def _with_centres(trees: DataFrame, links: DataFrame) -> DataFrame:
     return trees.select(regions, F.col("id").alias("a")).join(centres, "region").select("a", "b").where("a <> b").distinct()
 
 
+def _by_rare_shingles(texts: DataFrame, trees: DataFrame, pairs: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of documents in crowded regions that share one of their rarest shingles.
+
+    ``pairs`` are compared already.  Whoever is in a region with more members
+    than compared places has ``REACH`` partners there or more.
+    """
+    def partners(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
+
+    crowded = partners(pairs).where(F.col("n") >= REACH).select("doc_id").join(partners(links), "doc_id", "left")
+    rows = texts.join(crowded, "doc_id").select("doc_id", "text", F.coalesce("n", F.lit(0)).alias("n")).mapInArrow(
+        lambda batches: _shingle_rows(batches, width), "shingle long, id long, size int, links long")
+    ranked = Window.partitionBy("shingle").orderBy(F.desc("links"), "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hubs = F.array(*(F.nth_value("id", k).over(ranked) for k in range(1, HUBS + 1)))
+    shared = rows.select("shingle", "id", "size", F.count("*").over(ranked).alias("n"), hubs.alias("hubs")).where("n > 1")
+    # Shingles of one document only are the rarest, so they come first.
+    own = Window.partitionBy("id")
+    place = F.row_number().over(own.orderBy("n", "shingle")) + F.col("size") - F.count("*").over(own)
+    rare = shared.withColumn("place", place).where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+    found = rare.select("id", F.explode("hubs").alias("hub")).where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    found = found.distinct().join(pairs, ["a", "b"], "left_anti")
+    one, other = (trees.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab")
+    return written(found.join(one, "a").join(other, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(
+        lambda batches: _alike(batches, percent / 100), "a long, b long"), "near-duplicate-rare-pairs")
+
+
 def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``text_a`` and ``text_b`` to rows that name two documents ``a`` and ``b``."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -117,6 +154,26 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                 names=["doc_id", "n_shingles", "low", "high", "signature"])
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in text_slices(batch.column(1)):
+            shingles, bounds = hash_shingles(*hash_words(batch.column(1)[start:stop], WHITE_SPACE), width)
+            sets = [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
+            sizes = np.array([len(x) for x in sets])
+            ids, links = (np.repeat(np.asarray(batch.column(i)[start:stop]), sizes) for i in (0, 2))
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (np.concatenate(sets).view(np.int64), ids, np.repeat(sizes, sizes).astype(np.int32), links))],
+                names=["shingle", "id", "size", "links"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    n = TREES * LEAVES
+    least = n * share - SPREAD * (n * share * (1 - share)) ** 0.5
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, n) for i in (2, 3))
+        yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= least))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     def sets(texts: pa.Array) -> Iterator[np.ndarray]:
         for start, stop in text_slices(texts):

@@ -71,6 +71,18 @@ def test_many_edits_of_one_text_form_one_group(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_pairs_among_many_pages_of_one_template(spark):
+    """Pages differ in nine fields and are not alike; the two pages of a pair share one of these."""
+    template, fields, texts = words(300).split(), range(20, 290, 30), []
+    for n in range(600):
+        page = template.copy()
+        for k, i in enumerate(fields):
+            page[i] = f"page{n % 300 if k == n % 300 % 9 else n + 1000}at{i}"
+        texts.append(" ".join(page))
+    found = near_duplicates.near_duplicate_groups(table(spark, texts), 3, 85).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(n, n % 300) for n in range(600)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r.id: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long"), "test").collect()}
