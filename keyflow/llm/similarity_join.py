@@ -67,8 +67,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90
     members = written(signed.select("doc_id", *same_set).join(classes, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "similar-classes")
 
-    leaders = classes.select(F.col("class_id").alias("doc_id")).distinct()
-    signed = signed.join(leaders, "doc_id", "left_semi")
+    signed = signed.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
     links = _links(signed, texts, shingle_words, percent, counts)
     roots = components(links, "similar-components").select(F.col("id").alias("class_id"), "root")
     return members.join(roots, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"))
@@ -80,33 +79,34 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int, counts
     ``rows`` deals documents to groups.  Two documents of a group are a pair if one
     has the mark ``probe`` there and the other the mark ``open``.
     """
-    both = F.lit(True).alias("probe"), F.lit(True).alias("open")
-    rows = signed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), "weight", *both)
+    rows = signed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), F.lit(True).alias("probe"), F.lit(True).alias("open"))
     found = []
     for level in range(1, 1 << 30):
+        # Most keys belong to one document, so they are dropped by a small aggregate first.
+        shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
+        rows = written(rows.join(shared, "key").join(signed.select(F.col("doc_id").alias("id"), "weight"), "id"), "similar-groups")
         groups = rows.groupBy("key").agg(
-            F.min("id").alias("least"), F.max("id").alias("most"), F.least(F.count_if("probe"), F.count_if("open")).alias("side"),
-            F.max(F.struct("weight", "id"))["id"].alias("leader")).where("least < most and side > 0")
-        members = written(rows.join(groups, "key").drop("least", "most"), "similar-groups")
-        led = members.where(f"side > {FEW} and leader <> id").select(F.col("leader").alias("a"), F.col("id").alias("b"), "weight").distinct()
+            F.least(F.count_if("probe"), F.count_if("open")).alias("side"), F.max(F.struct("weight", "id"))["id"].alias("leader")).where("side > 0")
+        members = rows.join(groups, "key")
+        led = written(members.where(f"side > {FEW} and leader <> id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "similar-to-leaders")
         compared = written(_with_both(led, texts, "text").mapInArrow(
             lambda batches, level=level: _compare(batches, width, percent, counts, level),
-            "a long, b long, weight long, linked boolean, probes array<long>, opens array<long>"), "similar-led")
+            "a long, b long, linked boolean, probes array<long>, opens array<long>"), "similar-led")
         strange = F.count_if(~F.col("linked"))
         loose = compared.groupBy("a").agg(((strange * 2 > F.count("*")) & (F.count("*") <= LOOSE)).alias("loose"))
-        compared = written(compared.join(loose, "a"), "similar-led-groups")
+        compared = compared.join(loose, "a")
 
         pairs = _pairs(members.where(f"side <= {FEW}")).union(_pairs(
             compared.where("loose").select(F.col("a").alias("key"), F.col("b").alias("id"), F.lit(True).alias("probe"), (~F.col("linked")).alias("open"))))
-        pairs = _with_both(pairs.distinct(), signed, "n_shingles", "parity", "others").mapInArrow(
-            lambda batches: _pass_filters(batches, percent), "a long, b long")
+        pairs = written(_with_both(written(pairs.distinct(), "similar-pairs"), signed, "n_shingles", "parity", "others").mapInArrow(
+            lambda batches: _pass_filters(batches, percent), "a long, b long"), "similar-candidates")
         found += [compared.where("linked").select("a", "b"), written(_with_both(pairs, texts, "text").mapInArrow(
             lambda batches: _confirm(batches, width, percent), "a long, b long"), "similar-links")]
         rest = compared.where("not loose")
         if rest.isEmpty():
             return reduce(DataFrame.union, found)
         rows = reduce(DataFrame.union, (
-            rest.select(F.explode(mark).alias("key"), F.col("b").alias("id"), "weight", F.lit(mark == "probes").alias("probe"), F.lit(mark == "opens").alias("open"))
+            rest.select(F.explode(mark).alias("key"), F.col("b").alias("id"), F.lit(mark == "probes").alias("probe"), F.lit(mark == "opens").alias("open"))
             for mark in ("probes", "opens")))
 
 
@@ -117,8 +117,12 @@ def _pairs(members: DataFrame) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
-    """Add columns of ``values`` for both documents ``a`` and ``b`` of every row."""
-    one, other = (values.select(F.col("doc_id").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in names)) for x in "ab")
+    """Add columns of ``values`` for both documents ``a`` and ``b`` of every row.
+
+    ``pairs`` is a stored table; only the values of its documents are shuffled.
+    """
+    one, other = (
+        values.select(F.col("doc_id").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in names)).join(pairs.select(x), x, "left_semi") for x in "ab")
     return pairs.join(one, "a").join(other, "b").select(*pairs.columns, *(f"{name}_{x}" for name in names for x in "ab"))
 
 
@@ -237,7 +241,7 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts
     for batch in batches:
         rows = []
         column = batch.column
-        for a, b, weight, lead, own in zip(*(column(k).to_pylist() for k in range(3)), _sets(column(3), width), _sets(column(4), width)):
+        for a, b, lead, own in zip(column(0).to_pylist(), column(1).to_pylist(), _sets(column(2), width), _sets(column(3), width)):
             apart = np.setxor1d(lead, own, assume_unique=True)
             joint = (len(lead) + len(own) + len(apart)) // 2
             linked = _linked(joint - len(apart), joint, percent)
@@ -252,11 +256,11 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts
             if len(apart) > near:
                 keys = mix(_prefix(own, counts, MORE_ORDERS + level, percent) + seed)
                 probes, opens = (np.concatenate([x, keys]) for x in (probes, opens))
-            rows.append((a, b, weight, linked, probes.view(np.int64), opens.view(np.int64)))
-        types = [*[pa.int64()] * 3, pa.bool_(), *[pa.list_(pa.int64())] * 2]
+            rows.append((a, b, linked, probes.view(np.int64), opens.view(np.int64)))
+        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.list_(pa.int64())] * 2]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 6, types)],
-            names=["a", "b", "weight", "linked", "probes", "opens"])
+            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 5, types)],
+            names=["a", "b", "linked", "probes", "opens"])
 
 
 def document_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
