@@ -103,3 +103,22 @@ def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
     message = F.concat(F.col(key), F.lit(f"{RISING_MESSAGE_PREFIX}{interval_seconds}{RISING_MESSAGE_SUFFIX}"))
     return (folded.select(key, F.explode(fires).alias("_fire"))
                   .select(key, F.timestamp_micros("_fire").alias("fired_at"), message.alias("message")))
+
+
+def incidents(feed: DataFrame, gap_seconds: int = 600, *, key: str = "id", clock: str = "alert_time",
+              bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Join a key's alerts into incidents.
+
+    An alert more than ``gap_seconds`` after the key's alert before it opens an
+    incident.  Alerts of one instant are counted together first.  ``feed`` has
+    the labels ``jump`` and ``rising``.  Returns ``started_at``, ``ended_at``,
+    ``n_jump`` and ``n_rising``, one row per incident.
+    """
+    moments = feed.groupBy(key, F.unix_micros(clock).alias("_t")).agg(
+        F.count_if(F.col("label") == "jump").alias("n_jump"), F.count_if(F.col("label") == "rising").alias("n_rising"))
+    marked = keyed_running(moments, [key], ["_t"], [Running("_before", "prev", "_t")], bucket_rows=bucket_rows, keep_bucket=True)
+    opens = F.when(F.col("_t") - F.col("_before") <= gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = keyed_running(marked.withColumn("_opens", opens), [key], ["_t"], [Running("_incident", "sum", "_opens")], bucket_rows=bucket_rows)
+    return numbered.groupBy(key, "_incident").agg(
+        F.timestamp_micros(F.min("_t")).alias("started_at"), F.timestamp_micros(F.max("_t")).alias("ended_at"),
+        F.sum("n_jump").alias("n_jump"), F.sum("n_rising").alias("n_rising")).drop("_incident")

@@ -104,31 +104,3 @@ def apply_per_window(df: DataFrame, key: str, time_col: str, size: str,
                 .withColumn("window_start", F.col("_w.start"))
                 .withColumn("window_end", F.col("_w.end")).drop("_w"))
     return framed.groupBy(key, "window_start", "window_end").applyInPandas(func, schema)
-
-
-def keyed_reduce(df: DataFrame, key: str, order: str, func: Callable[[dict, dict], dict],
-                 schema: str, partitions: int | None = None) -> DataFrame:
-    """Fold each key's rows in ``order`` with ``func(acc, row)``, emitting every step.
-
-    The first row of a key is emitted as it is.  An arbitrary fold is
-    sequential per key, so each key is processed by one task in sorted
-    order; associative folds are better expressed with the keyed scans in
-    :mod:`keyflow.operators.scan`, which split hot keys.
-    """
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
-    spread = df.repartition(partitions, key) if partitions else df.repartition(key)
-    ordered = spread.sortWithinPartitions(key, order)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key, acc = object(), None
-        for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                if row[key] != current_key:
-                    current_key, acc = row[key], row
-                else:
-                    acc = func(acc, row)
-                out.append({n: acc[n] for n in names})
-            yield pd.DataFrame(out, columns=names)
-
-    return ordered.mapInPandas(run, schema)

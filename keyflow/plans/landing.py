@@ -9,12 +9,13 @@ from keyflow.functions.formatting import csv_field, reading_text
 from keyflow.operators import rolling
 from keyflow.operators.aggregates import count_avg
 from keyflow.operators.routing import read_output, union_all, write_outputs
+from keyflow.operators.states import with_latest
 from keyflow.sources.kafka import MESSAGES, decode_values, header_text, topic_readings, value_text
 from keyflow.sources.lines import QUARANTINED_LINES, READING_LINES, ingest_lines, parse_lines, route_lines
 from keyflow.sources.readings import distinct_valid_readings
 from keyflow.session import run_dir
 from keyflow.sinks.files import READ_CSV_OPTIONS
-from keyflow.sinks.keyed import publish
+from keyflow.sinks.keyed import publish, write_snapshot
 from keyflow.sources.tables import read_table
 
 # Line rules in SQL: fields split on ',', field 2 a signed integer, field 3 a
@@ -226,6 +227,73 @@ SELECT f[1] AS id, count(*) AS cnt, avg(temp) AS avgTemp FROM topic_valid GROUP
 """
 
 
+def highest_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's highest temperature in the landed files."""
+    return parsed_reading_lines(spark, data_dir).groupBy("id").agg(F.max("temperature").alias("temperature"))
+
+
+RECORD_HIGH_ALERT_SQL = LINES_SQL + """
+, valid AS (
+  SELECT DISTINCT seq, id, temperature FROM sensor_readings
+  WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL
+    AND NOT isnan(temperature)),
+landed AS (SELECT f[1] AS id, max(temp) AS record FROM checked WHERE reason IS NULL GROUP BY ALL),
+ranked AS (
+  SELECT seq, v.id, temperature, greatest(record, max(temperature) OVER (
+           PARTITION BY v.id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS previous_record
+  FROM valid v LEFT JOIN landed l ON v.id = l.id)
+SELECT * FROM ranked WHERE temperature > previous_record
+"""
+
+
+def readings_against_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each reading by the last temperature that the topic gave for its sensor before it arrived.
+
+    ``judgement`` is ``unknown`` without such a value, ``jump`` if the two
+    differ by more than 10 degrees, else ``ok``.
+    """
+    rows = distinct_valid_readings(read_table(spark, data_dir, "sensor_readings")).select("seq", "id", "temperature", "arrival_time")
+    topic = topic_readings(read_table(spark, data_dir, "topic_messages"))[0].select("id", "record_time", "offset", "partition", "temperature")
+    judged = with_latest(rows, topic, "arrival_time", "record_time", ["offset", "partition"])
+    known = F.col("latest.temperature")
+    judgement = F.when(known.isNull(), "unknown").when(F.abs(F.col("temperature") - known) > 10, "jump").otherwise("ok")
+    return judged.select("seq", "id", "temperature", known.alias("topic_temperature"),
+                         F.col("latest.record_time").alias("topic_time"), judgement.alias("judgement"))
+
+
+READINGS_AGAINST_TOPIC_SQL = "WITH " + TOPIC_SQL + """,
+valid AS (
+  SELECT DISTINCT seq, id, temperature, arrival_time FROM sensor_readings
+  WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL
+    AND NOT isnan(temperature)),
+latest AS (
+  SELECT f[1] AS id, "timestamp" AS topic_time, arg_max(temp, ("offset", "partition")) AS topic_temperature
+  FROM topic_valid GROUP BY ALL)
+SELECT seq, v.id, temperature, topic_temperature, topic_time,
+       CASE WHEN topic_temperature IS NULL THEN 'unknown'
+            WHEN abs(temperature - topic_temperature) > 10 THEN 'jump' ELSE 'ok' END AS judgement
+FROM valid v ASOF LEFT JOIN latest l ON v.id = l.id AND v.arrival_time >= l.topic_time
+"""
+
+
+def reading_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each distinct reading once, with how often each source delivered it, and read the table back.
+
+    The table is replaced as a whole, so running again on the same input leaves it unchanged.
+    """
+    history = union_sources(spark, data_dir).groupBy("id", "timestamp", "temperature").agg(
+        *(F.count_if(F.col("source") == source).alias(f"n_{source}") for source in ("table", "file", "topic")))
+    path = out_dir or run_dir(spark, "reading_history")
+    write_snapshot(history, path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+READING_HISTORY_SQL = """
+SELECT id, "timestamp", temperature, count(*) FILTER (source = 'table') AS n_table,
+       count(*) FILTER (source = 'file') AS n_file, count(*) FILTER (source = 'topic') AS n_topic
+FROM (""" + UNION_SOURCES_SQL + ") GROUP BY ALL"
+
+
 def compacted_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of every key of the topic; a null value deletes its key."""
     rows = read_table(spark, data_dir, "topic_messages").where("key is not null")

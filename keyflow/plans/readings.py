@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.formatting import java_double_string
 from keyflow.operators import aggregates, alerts, changelog, lateness, rolling, routing
-from keyflow.operators import timers, windows
+from keyflow.operators import states, timers, windows
 from keyflow.operators.udfs import map_with_lifecycle
 from keyflow.session import run_dir
 from keyflow.sinks.records import RecordLinesDataSource
@@ -519,6 +519,72 @@ FROM valid GROUP BY ALL
 """
 
 
+def cooling_switch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of a cooling switch per sensor: on above 37 degrees, off below 30, else unchanged."""
+    temperature = F.col("temperature")
+    sets = F.when(temperature > 37, "on").when(temperature < 30, "off")
+    return states.state_changes(readings(spark, data_dir).drop("arrival_time"), sets, "off")
+
+
+COOLING_SWITCH_CHANGES_SQL = VALID_READINGS_SQL + """
+, switched AS (
+  SELECT *, CASE WHEN temperature > 37 THEN 'on' ELSE 'off' END AS state FROM valid
+  WHERE temperature > 37 OR temperature < 30)
+SELECT seq, id, "timestamp", temperature, state FROM switched
+QUALIFY state <> coalesce(lag(state) OVER (PARTITION BY id ORDER BY seq), 'off')
+"""
+
+
+def longest_rise_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's longest run of rising readings."""
+    return rolling.longest_rises(readings(spark, data_dir))
+
+
+LONGEST_RISE_PER_SENSOR_SQL = VALID_READINGS_SQL + """
+, marked AS (
+  SELECT *, CASE WHEN temperature > lag(temperature) OVER (PARTITION BY id ORDER BY seq) THEN 0 ELSE 1 END AS start FROM valid),
+numbered AS (SELECT *, sum(start) OVER (PARTITION BY id ORDER BY seq) AS run FROM marked),
+runs AS (
+  SELECT id, count(*) AS n_readings, min(seq) AS first_seq, max(seq) AS last_seq,
+         arg_min(temperature, seq) AS first_temperature, arg_max(temperature, seq) AS last_temperature
+  FROM numbered GROUP BY id, run)
+SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY id ORDER BY n_readings DESC, first_seq) = 1
+"""
+
+
+def window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than 10 degrees from the median of their sensor's ten-minute window."""
+    return windows.far_from_median(readings(spark, data_dir), 10.0, 600)
+
+
+WINDOW_OUTLIERS_SQL = VALID_READINGS_SQL + """
+, framed AS (SELECT *, "timestamp" - (("timestamp" % 600) + 600) % 600 AS window_start FROM valid),
+medians AS (SELECT id, window_start, median(temperature) AS median_temperature FROM framed GROUP BY ALL)
+SELECT seq, id, window_start, temperature, median_temperature
+FROM framed JOIN medians USING (id, window_start) WHERE abs(temperature - median_temperature) > 10
+"""
+
+
+# Streaming jobs over the readings have their results stated here as well.
+SILENT_SENSOR_ALERT_SQL = VALID_READINGS_SQL + """
+, clocked AS (
+  SELECT *, max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS watermark FROM valid),
+moments AS (SELECT DISTINCT id, "timestamp" AS t FROM clocked WHERE watermark IS NULL OR "timestamp" > watermark),
+spaced AS (SELECT *, lead(t) OVER (PARTITION BY id ORDER BY t) AS next FROM moments)
+SELECT id, t AS last_timestamp, (t + 10) * 1000 AS fire_ms FROM spaced
+WHERE (next IS NULL OR next > t + 10) AND t + 10 <= (SELECT max("timestamp") - 3 FROM valid)
+"""
+
+SENSORS_BY_COUNT_SQL = VALID_READINGS_SQL + """
+SELECT cnt, count(*) AS n_sensors FROM (SELECT count(*) AS cnt FROM valid GROUP BY id) GROUP BY cnt
+"""
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sensor's jump and rising alerts, joined into incidents while they come within 10 minutes of each other."""
+    return alerts.incidents(labelled_alert_feed(spark, data_dir), 600)
+
+
 def labelled_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write jump and rising alerts into one feed, each with its label, and read the feed back."""
     rows = readings(spark, data_dir)

@@ -11,10 +11,11 @@ Each ``foreachBatch`` sink here keeps three folders below its path:
 * ``skipped/batch=N``: rows at or before the last one applied for their key,
   that is redelivered copies and rows that arrive out of order.  They change no
   result, and none of them is lost;
-* ``state/vN``: what micro-batch N leaves for the next one.
+* ``state``: what micro-batch N leaves for the next one, in one of two folders
+  that take turns.
 
-Micro-batch N reads the state of N - 1 and replaces only its own folders, so one
-that is replayed after a failure neither loses nor repeats anything.
+Micro-batch N reads the state of N - 1 and replaces only that of N - 2 and its own
+results, so one that is replayed after a failure neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -24,32 +25,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.lateness import allowed_lateness_sum, late_classes, late_side_output
+from keyflow.operators.lateness import allowed_lateness_sum, late_classes, late_side_output, with_watermark_before
 from keyflow.operators.scan import DEFAULT_BUCKET_ROWS, Running, keyed_count_window_mean, keyed_running
-from keyflow.sinks.keyed import read_keyed_table
-from keyflow.sources.readings import drop_redeliveries, valid_readings
+from keyflow.sources.readings import valid_readings
 
 _BEFORE = "_before"
 
 
 class BatchState:
-    """The state folders of one sink; at most two of those written in a run are kept."""
+    """What a sink carries from one micro-batch to the next.
 
-    def __init__(self, path: str) -> None:
+    ``start`` is what the first micro-batch finds, such as the results of a batch job.
+    """
+
+    def __init__(self, path: str, start: DataFrame | None = None) -> None:
         self.path = path
-        self.written: list[str] = []
+        self.start = start
 
     def before(self, spark: SparkSession, batch_id: int, empty: DataFrame) -> DataFrame:
-        """What the previous micro-batch left; ``empty`` gives the columns of the first one."""
-        return spark.read.parquet(f"{self.path}/v{batch_id - 1:06d}") if batch_id else empty.where(F.lit(False))
+        """What the previous micro-batch left; ``empty`` gives the columns where there is nothing yet."""
+        if batch_id:
+            return spark.read.parquet(self._folder(batch_id - 1))
+        return empty.where(F.lit(False)) if self.start is None else self.start
 
     def write(self, state: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/v{batch_id:06d}"
-        state.write.mode("overwrite").parquet(folder)
-        self.written.append(folder)
-        if len(self.written) > 2:
-            old = state.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
-            old.getFileSystem(state.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        state.write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{'even' if batch_id % 2 == 0 else 'odd'}"
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
@@ -106,16 +109,17 @@ def _left_behind(spec: Running) -> Column:
 def running_writer(path: str, specs: Sequence[Running], result: Callable[[DataFrame], DataFrame], *,
                    key: str = "id", order: Sequence[str] = ("seq",), dedupe: bool = True,
                    prepare: Callable[[DataFrame], DataFrame] = valid_readings,
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Callable:
+                   start: DataFrame | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Callable:
     """``foreachBatch`` sink of per-record results made from running values.
 
     ``prepare`` turns a micro-batch into rows, ``specs`` are added to them as in
     :func:`keyflow.operators.scan.keyed_running`, and ``result`` turns those rows
     into results.  The columns that ``specs`` name hold no nulls; ``prev_sum``
-    needs a ``sum`` of the same column beside it.
+    needs a ``sum`` of the same column beside it.  ``start`` has one row per key
+    with the running values to go on from, and order values below all others.
     """
     order = list(order)
-    state = BatchState(f"{path}/state")
+    state = BatchState(f"{path}/state", start)
     kept = [s for s in specs if s.kind != "prev_sum"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -170,28 +174,68 @@ def count_window_writer(path: str, size: int = 10, slide: int = 2, *, value: str
     return write
 
 
-def count_avg_writer(path: str, *, value: str = "temperature", key: str = "id", order: str = "seq") -> Callable:
-    """``foreachBatch`` sink keeping one row per key with its count and mean.
+def sensors_by_count_writer(path: str, *, key: str = "id", order: str = "seq") -> Callable:
+    """``foreachBatch`` sink that counts the keys with each ``cnt``, from retract changelog messages alone.
 
-    Its state is the result: :func:`read_count_avg` reads it.
+    An add counts its key under its ``cnt``, a retraction takes it away again.
+    Both are summed map-side, so a hot key's messages cancel out before they are
+    shuffled.  Messages at or before the last one applied for their key are
+    skipped, so a replayed changelog changes nothing.  :func:`read_sensors_by_count`
+    reads the table.
     """
-    state = BatchState(f"{path}/state")
+    applied, table = BatchState(f"{path}/applied"), BatchState(f"{path}/table")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = valid_readings(batch)
-        blank = rows.select(key, order, F.lit(0).cast("bigint").alias("cnt"), F.col(value).alias("total"))
-        ends = state.before(batch.sparkSession, batch_id, blank)
-        new = drop_redeliveries(_new_rows(rows, ends, key, [order], f"{path}/skipped/batch={batch_id}"), order)
-        added = new.select(key, order, F.lit(1).cast("bigint").alias("cnt"), F.col(value).alias("total"))
-        state.write(added.unionByName(ends).groupBy(key).agg(
-            F.max(order).alias(order), F.sum("cnt").alias("cnt"), F.sum("total").alias("total")), batch_id)
+        spark = batch.sparkSession
+        ends = applied.before(spark, batch_id, batch.select(key, order))
+        new = _new_rows(batch.select(key, order, "cnt", "is_add"), ends, key, [order], f"{path}/skipped/batch={batch_id}")
+        signed = new.select("cnt", F.when(F.col("is_add"), 1).otherwise(-1).cast("bigint").alias("n_sensors"))
+        before = table.before(spark, batch_id, signed.withColumn("batch", F.lit(0))).drop("batch")
+        counts = signed.unionByName(before).groupBy("cnt").agg(F.sum("n_sensors").alias("n_sensors"))
+        table.write(counts.where("n_sensors <> 0").withColumn("batch", F.lit(batch_id)), batch_id)
+        applied.write(new.select(key, order).unionByName(ends).groupBy(key).agg(F.max(order).alias(order)), batch_id)
 
     return write
 
 
-def read_count_avg(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
-    """The table kept by :func:`count_avg_writer`."""
-    return read_keyed_table(spark, f"{path}/state").select(key, "cnt", (F.col("total") / F.col("cnt")).alias("avgTemp"))
+def read_sensors_by_count(spark: SparkSession, path: str) -> DataFrame:
+    """The table kept by :func:`sensors_by_count_writer`, as its last micro-batch left it."""
+    versions = spark.read.schema("cnt long, n_sensors long, batch int").option("recursiveFileLookup", True).parquet(f"{path}/table")
+    latest = versions.select(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == latest).drop("batch")
+
+
+def silence_writer(path: str, gap_seconds: int = 10, delay_seconds: int = 3, *, key: str = "id",
+                   ts: str = "timestamp", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Callable:
+    """``foreachBatch`` sink of alerts for keys that send nothing for ``gap_seconds`` of event time.
+
+    Every reading sets a timer.  It is due when the watermark, which readings of
+    all keys move on, passes its time by the gap, and gives an alert unless the key
+    has a later reading within the gap.  The watermark moves on at every
+    reading and those behind it are ignored, so alerts do not depend on how the
+    stream is cut.  The state holds the timers not yet due, the newest reading's among them.
+    """
+    timers = BatchState(f"{path}/state")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = valid_readings(batch).select("seq", key, ts)
+        before = timers.before(batch.sparkSession, batch_id, rows.select(key, ts))
+        seen = before.agg(F.max(ts)).first()[0]
+        in_time = with_watermark_before(rows, delay_seconds, ts=ts, seen=seen).where(f"watermark is null or {ts} > watermark")
+        moments = in_time.select(key, ts).unionByName(before).distinct().withColumn("_back", -F.col(ts)).persist()
+        try:
+            due = moments.agg(F.max(ts)).first()[0]
+            is_due = F.col(ts) + gap_seconds <= F.lit(due) - delay_seconds
+            spaced = keyed_running(moments, [key], ["_back"], [Running("_next", "prev", ts)], bucket_rows=bucket_rows)
+            silent = F.coalesce(F.col("_next") > F.col(ts) + gap_seconds, F.lit(True))
+            spaced.where(is_due & silent).select(
+                key, F.col(ts).alias(f"last_{ts}"), ((F.col(ts) + gap_seconds) * 1000).alias("fire_ms")
+            ).write.mode("overwrite").parquet(f"{path}/results/batch={batch_id}")
+            timers.write(moments.where(~is_due).select(key, ts), batch_id)
+        finally:
+            moments.unpersist()
+
+    return write
 
 
 def late_data_writer(path: str, size_seconds: int = 15, delay_seconds: int = 3, lateness_seconds: int = 60) -> Callable:

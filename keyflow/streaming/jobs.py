@@ -68,6 +68,18 @@ def jump_alert_writer(path: str, threshold: float = 10.0) -> Callable:
                           lambda rows: rows.where(jumped).select("seq", "id", "previous_temperature", "temperature"))
 
 
+def record_high_writer(path: str, records: DataFrame) -> Callable:
+    """Sink of readings above the highest temperature that their sensor ever had.
+
+    ``records`` has each known sensor's ``id`` and highest ``temperature`` before
+    the stream began.  The first reading of any other sensor is its record, silently.
+    """
+    before_all = F.lit(-(1 << 63)).alias("seq")
+    return running_writer(path, [Running("previous_record", "prev_max", "temperature")],
+                          lambda rows: rows.where("temperature > previous_record").select("seq", "id", "temperature", "previous_record"),
+                          start=records.select("id", before_all, F.col("temperature").alias("previous_record")))
+
+
 def running_count_writer(path: str) -> Callable:
     """Sink of the per-sensor running count at every reading."""
     return running_writer(path, [Running("running_count", "count")],
@@ -119,6 +131,32 @@ def rising_alert_stream(df: DataFrame, interval_seconds: int = 10) -> DataFrame:
         timeMode="ProcessingTime")
 
 
+def count_avg_stream(df: DataFrame, copies_within: str = "1 hour") -> DataFrame:
+    """Count and mean per sensor, updated as readings arrive; run it in update mode.
+
+    Copies of a reading share its ``seq`` and ``arrival_time``.  Those that come
+    within ``copies_within`` of it are told apart by ``seq``, later ones are
+    behind the watermark and dropped, so no state is kept for old readings.
+    """
+    rows = valid_stream(df).withWatermark("arrival_time", copies_within).dropDuplicatesWithinWatermark(["seq"])
+    return rows.groupBy("id").agg(F.count("id").alias("cnt"), F.avg("temperature").alias("avgTemp"))
+
+
+def updates_writer(path: str) -> Callable:
+    """``foreachBatch`` sink of an update-mode stream: each micro-batch adds the rows it changed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/updates-{batch_id}")
+
+    return write
+
+
+def read_updated(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
+    """The table that :func:`updates_writer` keeps: the latest row of every key."""
+    rows = spark.read.option("recursiveFileLookup", True).parquet(path)
+    values = [c for c in rows.columns if c not in (key, "batch")]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("last")).select(key, "last.*")
+
+
 def event_time_window_max_stream(df: DataFrame, size: str = "4 seconds",
                                  delay: str = "3 seconds") -> DataFrame:
     """Hottest reading per sensor and event-time window, emitted when the watermark passes."""

@@ -40,6 +40,11 @@ JOBS = [
     (readings.sensor_bursts, readings.SENSOR_BURSTS_SQL),
     (readings.board_drift, readings.BOARD_DRIFT_SQL),
     (readings.out_of_order_profile, readings.OUT_OF_ORDER_PROFILE_SQL),
+    (readings.cooling_switch_changes, readings.COOLING_SWITCH_CHANGES_SQL),
+    (readings.longest_rise_per_sensor, readings.LONGEST_RISE_PER_SENSOR_SQL),
+    (readings.window_outliers, readings.WINDOW_OUTLIERS_SQL),
+    (landing.readings_against_topic, landing.READINGS_AGAINST_TOPIC_SQL),
+    (landing.reading_history, landing.READING_HISTORY_SQL),
     (landing.landed_file_audit, landing.LANDED_FILE_AUDIT_SQL),
     (landing.compacted_topic_table, landing.COMPACTED_TOPIC_TABLE_SQL),
     (landing.kafka_relay_count_avg, landing.KAFKA_RELAY_COUNT_AVG_SQL),

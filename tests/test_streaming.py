@@ -1,10 +1,11 @@
 """Streaming jobs over small landed batches, stopped and restarted between batches."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
-from keyflow.operators import lateness, rolling
+from keyflow.operators import changelog, lateness, rolling
 from keyflow.operators.scan import Running, keyed_running
 from keyflow.streaming import continued, jobs
 from tests import models
@@ -73,8 +74,6 @@ def _close_rows(a, b):
 
 
 def test_changelog_and_sum_streams_equal_batch(spark, scratch):
-    from keyflow.operators import changelog
-
     batch = spark.createDataFrame(all_rows(), "seq long, id string, timestamp long, temperature double")
     out = run_batches(spark, f"{scratch}/r", lambda out: jobs.changelog_writer(out, retract=True))
     got = sorted(tuple(r) for r in out.collect())
@@ -125,3 +124,50 @@ def test_late_data_does_not_depend_on_the_batches(spark, scratch):
         *[F.max_by(c, "batch") for c in ("sum_temperature", "n_readings", "late_rows")])
     expected = lateness.allowed_lateness_sum(classes).drop("window_end")
     assert sorted(map(tuple, results.collect())) == sorted(map(tuple, expected.collect()))
+
+
+READINGS = "seq long, id string, timestamp long, temperature double, arrival_time timestamp"
+
+
+def cut_in_batches(spark, write, rows, cuts):
+    """Write ``rows`` in micro-batches and the last one twice, as after a failure."""
+    batches = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+    for n, batch in [*enumerate(batches), (len(cuts), batches[-1])]:
+        write(spark.createDataFrame(batch, READINGS), n)
+
+
+def test_silence_alerts_do_not_depend_on_the_batches(spark, scratch):
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice(["hot", "hot", "a", "b"]), 1000 + 3 * i - rnd.choice([0, 0, 2, 9, 40]), 1.0, None) for i in range(200)]
+    seen, moments = None, set()
+    for _, key, ts, *_ in rows:
+        if seen is None or ts > seen - 3:
+            moments.add((key, ts))
+        seen = max(ts, seen or ts)
+    want = {(key, ts, (ts + 10) * 1000) for key, ts in moments
+            if ts + 10 <= seen - 3 and not any((key, ts + k) in moments for k in range(1, 11))}
+    for name, cuts in (("one", []), ("many", [1, 50, 51, 120, 190])):
+        cut_in_batches(spark, continued.silence_writer(f"{scratch}/{name}", bucket_rows=9), rows, cuts)
+        got = [tuple(r) for r in continued.read_results(spark, f"{scratch}/{name}").collect()]
+        assert len(got) == len(want) and set(got) == want
+    assert len(os.listdir(f"{scratch}/many/state")) == 2
+
+
+def test_sensors_by_count_after_every_batch(spark, scratch):
+    """The changelog is cut anywhere between readings, and its messages are sent again at the end."""
+    rnd = random.Random(9)
+    batch = spark.createDataFrame([(i, rnd.choice("aabcd"), i, float(i), None) for i in range(60)], READINGS)
+    messages = changelog.retract_changelog(batch).persist()
+    write = continued.sensors_by_count_writer(scratch)
+    for n, (start, end) in enumerate([(0, 1), (1, 20), (20, 60), (0, 60), (30, 50)]):
+        write(messages.where(f"seq >= {start} and seq < {end}"), n)
+        counts = batch.where(f"seq < {max(end, 60 if n > 2 else 0)}").groupBy("id").count().groupBy("count").count()
+        assert sorted(map(tuple, continued.read_sensors_by_count(spark, scratch).collect())) == sorted(map(tuple, counts.collect()))
+
+
+def test_record_highs_go_on_from_a_batch_job(spark, scratch):
+    rows = [(1, "a", 1, 5.0, None), (2, "new", 1, 1.0, None), (3, "a", 2, 9.0, None), (4, "a", 3, 9.0, None), (5, "new", 2, 2.0, None), (6, "a", 4, 10.0, None)]
+    records = spark.createDataFrame([("a", 7.0), ("gone", 3.0)], "id string, temperature double")
+    cut_in_batches(spark, jobs.record_high_writer(scratch, records), rows, [1, 4])
+    got = sorted((r.seq, r.previous_record) for r in continued.read_results(spark, scratch).collect())
+    assert got == [(3, 7.0), (5, 1.0), (6, 9.0)]

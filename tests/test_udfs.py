@@ -3,9 +3,8 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from keyflow.operators import rolling, text, windows
-from keyflow.operators.udfs import (aggregate_with, apply_per_window, flat_map, keyed_reduce,
-                                    map_column)
+from keyflow.operators import text, windows
+from keyflow.operators.udfs import (aggregate_with, apply_per_window, flat_map, map_column)
 
 SCHEMA = "seq long, id string, timestamp long, temperature double"
 ROWS = [(i + 1, "hot" if i % 3 else f"s{i % 5}", 1000 + i // 2, float((i * 7) % 23))
@@ -59,14 +58,3 @@ def test_window_function_equals_tumbling_count(spark):
     native = sorted(tuple(r) for r in windows.tumbling_count(df, "10 seconds").select(
         "id", "window_start", "count").collect())
     assert got == native
-
-
-def test_reduce_equals_rolling_reduce(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-
-    def fold(acc, row):
-        return {**row, "temperature": max(acc["temperature"], row["temperature"])}
-
-    got = sorted(tuple(r) for r in keyed_reduce(df, "id", "seq", fold, SCHEMA, 3).collect())
-    native = sorted(tuple(r) for r in rolling.rolling_reduce_max(df).collect())
-    assert got == native
