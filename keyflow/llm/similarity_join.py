@@ -39,7 +39,7 @@ FEW = 8
 #: Documents up to which a group tries all pairs if most are not linked to its leader.
 LOOSE = 1000
 #: Bits that tell how much two sets differ at least.
-PARITY_BITS = 1024
+PARITY_BITS = 512
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -79,40 +79,46 @@ def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int, counts
     ``rows`` deals documents to groups.  Two documents of a group are a pair if one
     has the mark ``probe`` there and the other the mark ``open``.
     """
-    rows = signed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), F.lit(True).alias("probe"), F.lit(True).alias("open"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of the stored pairs that are linked; texts are read only for pairs that pass all filters."""
+        passed = written(_with_both(pairs, signed, "n_shingles", "parity", "others").mapInArrow(
+            lambda batches: _pass_filters(batches, percent), "a long, b long"), "similar-candidates")
+        return written(_with_both(passed, texts, "text").mapInArrow(lambda batches: _confirm(batches, width, percent), "a long, b long"), "similar-links")
+
+    marks = F.lit(True).alias("probe"), F.lit(True).alias("open")
+    sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "weight")
+    rows = signed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), *marks)
     found = []
     for level in range(1, 1 << 30):
         # Most keys belong to one document, so they are dropped by a small aggregate first.
         shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
-        rows = written(rows.join(shared, "key").join(signed.select(F.col("doc_id").alias("id"), "weight"), "id"), "similar-groups")
+        rows = written(rows.join(shared, "key").join(sizes, "id"), "similar-groups")
         groups = rows.groupBy("key").agg(
             F.least(F.count_if("probe"), F.count_if("open")).alias("side"), F.max(F.struct("weight", "id"))["id"].alias("leader")).where("side > 0")
         members = rows.join(groups, "key")
-        led = written(members.where(f"side > {FEW} and leader <> id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "similar-to-leaders")
-        compared = written(_with_both(led, texts, "text").mapInArrow(
-            lambda batches, level=level: _compare(batches, width, percent, counts, level),
-            "a long, b long, linked boolean, probes array<long>, opens array<long>"), "similar-led")
-        strange = F.count_if(~F.col("linked"))
-        loose = compared.groupBy("a").agg(((strange * 2 > F.count("*")) & (F.count("*") <= LOOSE)).alias("loose"))
-        compared = compared.join(loose, "a")
-
-        pairs = _pairs(members.where(f"side <= {FEW}")).union(_pairs(
-            compared.where("loose").select(F.col("a").alias("key"), F.col("b").alias("id"), F.lit(True).alias("probe"), (~F.col("linked")).alias("open"))))
-        pairs = written(_with_both(written(pairs.distinct(), "similar-pairs"), signed, "n_shingles", "parity", "others").mapInArrow(
-            lambda batches: _pass_filters(batches, percent), "a long, b long"), "similar-candidates")
-        found += [compared.where("linked").select("a", "b"), written(_with_both(pairs, texts, "text").mapInArrow(
-            lambda batches: _confirm(batches, width, percent), "a long, b long"), "similar-links")]
-        rest = compared.where("not loose")
+        led = written(members.where(f"side > {FEW} and leader <> id").select(F.col("leader").alias("a"), F.col("id").alias("b"), "size").distinct(), "similar-led")
+        to_leaders = linked(led.select("a", "b"))
+        led = led.join(to_leaders.withColumn("linked", F.lit(True)), ["a", "b"], "left").withColumn("open", F.col("linked").isNull())
+        fate = led.groupBy("a").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open")).where("n_open > 0")
+        led = written(led.join(fate, "a").select("a", "b", "size", "open", (F.expr(f"n <= {LOOSE} and 2 * n_open > n")).alias("loose")), "similar-fates")
+
+        pairs = _pairs(members.where(f"side <= {FEW}"), percent).union(_pairs(
+            led.where("loose").select(F.col("a").alias("key"), F.col("b").alias("id"), "size", marks[0], "open"), percent))
+        found += [to_leaders, linked(written(pairs.distinct(), "similar-pairs"))]
+        rest = written(led.where("not loose").select("a", "b"), "similar-rest")
         if rest.isEmpty():
             return reduce(DataFrame.union, found)
+        dealt = written(_with_both(rest, texts, "text").mapInArrow(
+            lambda batches, level=level: _deal(batches, width, percent, counts, level), "id long, probes array<long>, opens array<long>"), "similar-dealt")
         rows = reduce(DataFrame.union, (
-            rest.select(F.explode(mark).alias("key"), F.col("b").alias("id"), F.lit(mark == "probes").alias("probe"), F.lit(mark == "opens").alias("open"))
+            dealt.select(F.explode(mark).alias("key"), "id", F.lit(mark == "probes").alias("probe"), F.lit(mark == "opens").alias("open"))
             for mark in ("probes", "opens")))
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """The pairs of every group, the smaller id as ``a``."""
-    once = F.expr("x.key = y.key and x.probe and y.open and (x.id < y.id or (x.id > y.id and not (x.open and y.probe)))")
+def _pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs of every group whose sizes allow a link, the smaller id as ``a``."""
+    once = F.expr(f"""x.key = y.key and x.probe and y.open and (x.id < y.id or (x.id > y.id and not (x.open and y.probe)))
+        and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)""")
     return members.alias("x").join(members.alias("y"), once).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
@@ -226,8 +232,8 @@ def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray, level: int) -> Iterator[pa.RecordBatch]:
-    """Compare documents ``b`` with the leader ``a`` of their group and deal them to smaller groups.
+def _deal(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray, level: int) -> Iterator[pa.RecordBatch]:
+    """Deal the documents ``b`` of the group that ``a`` leads to smaller groups.
 
     Linked sets differ in at most ``share`` of the sum of their sizes.  So of
     two linked sets, one of them not linked to the leader, each shares
@@ -240,11 +246,9 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts
     share = (100 - percent) / (100 + percent)
     for batch in batches:
         rows = []
-        column = batch.column
-        for a, b, lead, own in zip(column(0).to_pylist(), column(1).to_pylist(), _sets(column(2), width), _sets(column(3), width)):
+        for a, b, lead, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *(_sets(batch.column(k), width) for k in (2, 3))):
             apart = np.setxor1d(lead, own, assume_unique=True)
             joint = (len(lead) + len(own) + len(apart)) // 2
-            linked = _linked(joint - len(apart), joint, percent)
             near = len(lead) / 4
             reach = near + share * (len(lead) + near) * (1 + 100 / percent) + 1
             probes = opens = own[:0]
@@ -252,15 +256,14 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts
             if len(apart) <= reach:
                 needed = max(int((len(apart) + share * (len(lead) - len(own))) / 2 - 1e-6), 0) + 1
                 keys = mix(_ordered(apart, counts, 0) ^ seed)
-                probes, opens = keys[:max(len(apart) - needed + 1, 0)], keys[:0 if linked else None]
+                probes, opens = keys[:max(len(apart) - needed + 1, 0)], keys[:0 if _linked(joint - len(apart), joint, percent) else None]
             if len(apart) > near:
                 keys = mix(_prefix(own, counts, MORE_ORDERS + level, percent) + seed)
                 probes, opens = (np.concatenate([x, keys]) for x in (probes, opens))
-            rows.append((a, b, linked, probes.view(np.int64), opens.view(np.int64)))
-        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.list_(pa.int64())] * 2]
+            rows.append((b, probes.view(np.int64), opens.view(np.int64)))
+        types = [pa.int64(), *[pa.list_(pa.int64())] * 2]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 5, types)],
-            names=["a", "b", "linked", "probes", "opens"])
+            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 3, types)], names=["id", "probes", "opens"])
 
 
 def document_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
