@@ -6,15 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
+from keyflow.llm.group_links import TRAITS, confirmed_links, links_in_groups, shingle_counts, traits
 from keyflow.llm.neighbours import sorted_neighbours
 from keyflow.llm.tables import written
-from keyflow.llm.words import (
-    WHITE_SPACE, binary_column, hash_shingles, hash_words, mix, odd_numbers, text_slices,
-)
+from keyflow.llm.words import WHITE_SPACE, binary_column, hash_shingles, hash_words, mix, odd_numbers, text_slices
 from keyflow.sources.tables import read_table
 
 #: Sorted orders of the forest and min-hashes that each order starts with.
@@ -24,11 +23,6 @@ TREES, LEAVES = 16, 6
 DEPTH = 3
 #: Places between compared neighbours of an order.
 REACH = 2
-#: Documents of a shingle that all others with this shingle are compared with.
-HUBS = 4
-#: Standard deviations by which the shared min-hashes of a pair found by a
-#: shingle may fall short; linked documents do so about once in a million times.
-SPREAD = 5
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -47,40 +41,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     2. Each tree of the forest sorts the representatives by its own min-hashes.
        Neighbours share the longest prefixes; they are the candidates.
     3. Candidates are compared on their full sets, taken from the whole texts.
-    4. A document that thousands of others were edited from has more partners
-       than neighbours.  In every region of the forest, the document with the
-       most links is therefore compared with all others.
-    5. Where a region has more members than compared places, documents are also
-       paired by their rarest shingles: two linked documents share at least one
-       of those.  A shingle of many documents pairs each with the ``HUBS`` that
-       have the most links.
-    6. Connected components of the confirmed links give the groups.
+    4. A region of the forest (documents that share ``DEPTH`` min-hashes of a
+       tree) may hold more members than compared places.  Such a region is split
+       further, by what its members do not have in common, until all its links are found.
+    5. Connected components of the confirmed links give the groups.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of
     the group) and ``kept`` (true for that document), one row per document.
     """
     texts = docs.select("doc_id", "text")
+    counts = shingle_counts(texts, shingle_words)
     signed = written(texts.mapInArrow(
-        lambda batches: _sign(batches, shingle_words), "doc_id long, n_shingles long, low long, high long, signature binary"), "near-duplicate-signatures")
+        lambda batches: _sign(batches, shingle_words, percent, counts),
+        f"doc_id long, low long, high long, signature binary, {TRAITS}"), "near-duplicate-signatures")
     same_set = ["n_shingles", "low", "high"]
     classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
-    members = written(signed.join(classes, same_set, "left").select(
-        "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.when(F.col("class_id") == F.col("doc_id"), F.col("signature")).alias("signature")), "near-duplicate-classes")
+    members = written(signed.select("doc_id", *same_set).join(classes, same_set, "left").select(
+        "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "near-duplicate-classes")
+    signed = signed.where("n_shingles > 0").join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
-    trees = members.where("signature is not null").select(F.col("doc_id").alias("id"), "signature")
-    rows = trees.select(F.explode(F.array(*_prefixes(2 * LEAVES))).alias("key"), "id", F.lit(0).cast("long").alias("pos"))
+    rows = signed.select(F.explode(F.array(*_prefixes(2 * LEAVES))).alias("key"), F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("pos"))
     pairs = sorted_neighbours(rows, 1 + 2 * DEPTH, REACH, "near-duplicate-candidates")
     pairs = written(
         pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).where("a < b").distinct(), "near-duplicate-pairs")
+    links = confirmed_links(pairs, signed, texts, shingle_words, percent)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return written(with_both_texts(pairs, texts).mapInArrow(
-            lambda batches: _confirm(batches, shingle_words, percent), "a long, b long"), "near-duplicate-links")
-
-    links = confirmed(pairs)
-    links = links.union(confirmed(_with_centres(trees, links)))
-    links = links.union(confirmed(_by_rare_shingles(texts, trees, pairs, links, shingle_words, percent)))
+    regions = signed.select(F.explode(F.array(*(F.xxhash64(x) for x in _prefixes(2 * DEPTH)))).alias("key"), F.col("doc_id").alias("id"))
+    crowded = regions.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > REACH + 1).select("key")
+    links = links_in_groups(regions.join(crowded, "key"), signed, texts, shingle_words, percent, counts, links)
     roots = components(links, "near-duplicate-groups").select(F.col("id").alias("class_id"), "root")
     group = F.coalesce("root", "class_id")
     return members.join(roots, "class_id", "left").select(
@@ -93,99 +81,28 @@ def _prefixes(size: int) -> list[Column]:
     return [F.concat(F.lit(bytes([tree])), F.substring(doubled, 1 + 2 * LEAVES * tree, size)) for tree in range(TREES)]
 
 
-def _with_centres(trees: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of every document with the centres of its regions: the documents with the most links, two or more."""
-    regions = F.explode(F.array(*(F.xxhash64(prefix) for prefix in _prefixes(2 * DEPTH)))).alias("region")
-    linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
-    centres = linked.join(trees, "id").select(regions, "id", "n").groupBy("region").agg(F.max_by("id", F.struct("n", "id")).alias("b"))
-    return trees.select(regions, F.col("id").alias("a")).join(centres, "region").select("a", "b").where("a <> b").distinct()
-
-
-def _by_rare_shingles(texts: DataFrame, trees: DataFrame, pairs: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of documents in crowded regions that share one of their rarest shingles.
-
-    ``pairs`` are compared already.  Whoever is in a region with more members
-    than compared places has ``REACH`` partners there or more.
-    """
-    def partners(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
-
-    crowded = partners(pairs).where(F.col("n") >= REACH).select("doc_id").join(partners(links), "doc_id", "left")
-    rows = texts.join(crowded, "doc_id").select("doc_id", "text", F.coalesce("n", F.lit(0)).alias("n")).mapInArrow(
-        lambda batches: _shingle_rows(batches, width), "shingle long, id long, size int, links long")
-    ranked = Window.partitionBy("shingle").orderBy(F.desc("links"), "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hubs = F.array(*(F.nth_value("id", k).over(ranked) for k in range(1, HUBS + 1)))
-    shared = rows.select("shingle", "id", "size", F.count("*").over(ranked).alias("n"), hubs.alias("hubs")).where("n > 1")
-    # Shingles of one document only are the rarest, so they come first.
-    own = Window.partitionBy("id")
-    place = F.row_number().over(own.orderBy("n", "shingle")) + F.col("size") - F.count("*").over(own)
-    rare = shared.withColumn("place", place).where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
-    found = rare.select("id", F.explode("hubs").alias("hub")).where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    found = found.distinct().join(pairs, ["a", "b"], "left_anti")
-    one, other = (trees.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab")
-    return written(found.join(one, "a").join(other, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(
-        lambda batches: _alike(batches, percent / 100), "a long, b long"), "near-duplicate-rare-pairs")
-
-
-def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``text_a`` and ``text_b`` to rows that name two documents ``a`` and ``b``."""
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select(*pairs.columns, "text_a", "text_b")
-
-
-def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     factors = odd_numbers(TREES * LEAVES, 11)
     for batch in batches:
         for start, stop in text_slices(batch.column(1)):
             shingles, bounds = hash_shingles(*hash_words(batch.column(1)[start:stop], WHITE_SPACE), width)
             n = stop - start
-            sizes, low, high = (np.zeros(n, np.uint64) for _ in range(3))
+            rows = []
+            low, high = (np.zeros(n, np.uint64) for _ in range(2))
             for i in range(n):
                 own = np.unique(shingles[bounds[i]:bounds[i + 1]])
-                sizes[i], low[i], high[i] = len(own), own.sum(), mix(own).sum()
+                low[i], high[i] = own.sum(), mix(own).sum()
+                rows.append(traits(own, counts, percent))
             leaves = np.zeros((n, len(factors)), np.uint16)
             full = np.flatnonzero(np.diff(bounds))
             if len(full):
                 for j, factor in enumerate(factors):
                     leaves[full, j] = mix(np.minimum.reduceat(shingles * factor, bounds[full])) & np.uint64(0xFFFF)
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[start:stop], *(pa.array(x.view(np.int64)) for x in (sizes, low, high)), binary_column(leaves)],
-                names=["doc_id", "n_shingles", "low", "high", "signature"])
-
-
-def _shingle_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, stop in text_slices(batch.column(1)):
-            shingles, bounds = hash_shingles(*hash_words(batch.column(1)[start:stop], WHITE_SPACE), width)
-            sets = [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
-            sizes = np.array([len(x) for x in sets])
-            ids, links = (np.repeat(np.asarray(batch.column(i)[start:stop]), sizes) for i in (0, 2))
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (np.concatenate(sets).view(np.int64), ids, np.repeat(sizes, sizes).astype(np.int32), links))],
-                names=["shingle", "id", "size", "links"])
-
-
-def _alike(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    n = TREES * LEAVES
-    least = n * share - SPREAD * (n * share * (1 - share)) ** 0.5
-    for batch in batches:
-        one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, n) for i in (2, 3))
-        yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= least))
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for start, stop in text_slices(texts):
-            shingles, bounds = hash_shingles(*hash_words(texts[start:stop], WHITE_SPACE), width)
-            yield from (np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:]))
-
-    for batch in batches:
-        alike = []
-        for one, other in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            alike.append(100 * shared >= percent * (len(one) + len(other) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+                [batch.column(0)[start:stop], *(pa.array(x.view(np.int64)) for x in (low, high)), binary_column(leaves),
+                 *(pa.array(x, kind) for x, kind in zip(zip(*rows), types))],
+                names=["doc_id", "low", "high", "signature", "n_shingles", "weight", "parity", "others"])
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,13 @@ join uses several orders: all put rare shingles first and break ties by
 different hashes.  The first order finds candidates; sharing a prefix shingle under
 the others too is the condition for comparing them.
 
-A shingle in the prefix of many documents would pair them all.  There, one
-document leads: the others are compared with it alone, which costs one row each.
-Whoever is linked to the leader is in its component.  Of the other links, one
-side is not linked to the leader, so both sides differ from the leader in the
-same way: they must share rare members of their differences from it.  These
-form smaller groups, which are treated alike until none is left.
+A shingle in the prefix of many documents would pair them all.
+:mod:`keyflow.llm.group_links` finds the links of such a group without doing so.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
+from keyflow.llm.group_links import TRAITS, links_in_groups, prefix, shingle_counts, shingle_sets, traits
 from keyflow.llm.tables import written
-from keyflow.llm.words import WHITE_SPACE, hash_shingles, hash_words, mix, text_slices
+from keyflow.llm.words import mix, text_slices
 from keyflow.sources.tables import read_table
 
-#: Shingles are counted in 2 ** COUNT_BITS buckets.  The counts only shape the
-#: orders, so shingles that share a bucket change no result.
-COUNT_BITS = 18
-#: Orders that a pair must pass besides the first.
-MORE_ORDERS = 2
-#: Documents on the smaller side of a group up to which all its pairs are tried.
-FEW = 8
-#: Documents up to which a group tries all pairs if most are not linked to its leader.
-LOOSE = 1000
-#: Bits that tell how much two sets differ at least.
-PARITY_BITS = 512
-
 
 def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
     """Connected components of documents whose shingle sets are alike.
@@ -58,212 +42,34 @@ def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90
     one row per document.
     """
     texts = docs.select("doc_id", "text")
-    counts = _shingle_counts(texts, shingle_words)
+    counts = shingle_counts(texts, shingle_words)
     signed = written(texts.mapInArrow(
         lambda batches: _sign(batches, shingle_words, percent, counts),
-        "doc_id long, n_shingles long, low long, high long, weight long, prefix array<long>, others binary, parity binary"), "similar-signatures")
+        f"doc_id long, low long, high long, prefix array<long>, {TRAITS}"), "similar-signatures")
     same_set = ["n_shingles", "low", "high"]
     classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     members = written(signed.select("doc_id", *same_set).join(classes, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "similar-classes")
 
     signed = signed.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
-    links = _links(signed, texts, shingle_words, percent, counts)
+    groups = signed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
+    links = links_in_groups(groups, signed, texts, shingle_words, percent, counts)
     roots = components(links, "similar-components").select(F.col("id").alias("class_id"), "root")
     return members.join(roots, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"))
 
 
-def _links(signed: DataFrame, texts: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Links that connect whatever all links connect.
-
-    ``rows`` deals documents to groups.  Two documents of a group are a pair if one
-    has the mark ``probe`` there and the other the mark ``open``.
-    """
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the stored pairs that are linked; texts are read only for pairs that pass all filters."""
-        passed = written(_with_both(pairs, signed, "n_shingles", "parity", "others").mapInArrow(
-            lambda batches: _pass_filters(batches, percent), "a long, b long"), "similar-candidates")
-        return written(_with_both(passed, texts, "text").mapInArrow(lambda batches: _confirm(batches, width, percent), "a long, b long"), "similar-links")
-
-    marks = F.lit(True).alias("probe"), F.lit(True).alias("open")
-    sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "weight")
-    rows = signed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), *marks)
-    found = []
-    for level in range(1, 1 << 30):
-        # Most keys belong to one document, so they are dropped by a small aggregate first.
-        shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
-        rows = written(rows.join(shared, "key").join(sizes, "id"), "similar-groups")
-        groups = rows.groupBy("key").agg(
-            F.least(F.count_if("probe"), F.count_if("open")).alias("side"), F.max(F.struct("weight", "id"))["id"].alias("leader")).where("side > 0")
-        members = rows.join(groups, "key")
-        led = written(members.where(f"side > {FEW} and leader <> id").select(F.col("leader").alias("a"), F.col("id").alias("b"), "size").distinct(), "similar-led")
-        to_leaders = linked(led.select("a", "b"))
-        led = led.join(to_leaders.withColumn("linked", F.lit(True)), ["a", "b"], "left").withColumn("open", F.col("linked").isNull())
-        fate = led.groupBy("a").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open")).where("n_open > 0")
-        led = written(led.join(fate, "a").select("a", "b", "size", "open", (F.expr(f"n <= {LOOSE} and 2 * n_open > n")).alias("loose")), "similar-fates")
-
-        pairs = _pairs(members.where(f"side <= {FEW}"), percent).union(_pairs(
-            led.where("loose").select(F.col("a").alias("key"), F.col("b").alias("id"), "size", marks[0], "open"), percent))
-        found += [to_leaders, linked(written(pairs.distinct(), "similar-pairs"))]
-        rest = written(led.where("not loose").select("a", "b"), "similar-rest")
-        if rest.isEmpty():
-            return reduce(DataFrame.union, found)
-        dealt = written(_with_both(rest, texts, "text").mapInArrow(
-            lambda batches, level=level: _deal(batches, width, percent, counts, level), "id long, probes array<long>, opens array<long>"), "similar-dealt")
-        rows = reduce(DataFrame.union, (
-            dealt.select(F.explode(mark).alias("key"), "id", F.lit(mark == "probes").alias("probe"), F.lit(mark == "opens").alias("open"))
-            for mark in ("probes", "opens")))
-
-
-def _pairs(members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of every group whose sizes allow a link, the smaller id as ``a``."""
-    once = F.expr(f"""x.key = y.key and x.probe and y.open and (x.id < y.id or (x.id > y.id and not (x.open and y.probe)))
-        and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)""")
-    return members.alias("x").join(members.alias("y"), once).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-
-
-def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
-    """Add columns of ``values`` for both documents ``a`` and ``b`` of every row.
-
-    ``pairs`` is a stored table; only the values of its documents are shuffled.
-    """
-    one, other = (
-        values.select(F.col("doc_id").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in names)).join(pairs.select(x), x, "left_semi") for x in "ab")
-    return pairs.join(one, "a").join(other, "b").select(*pairs.columns, *(f"{name}_{x}" for name in names for x in "ab"))
-
-
-def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The distinct shingle hashes of every text, sorted."""
-    for start, stop in text_slices(texts):
-        shingles, bounds = hash_shingles(*hash_words(texts[start:stop], WHITE_SPACE), width)
-        yield from (np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:]))
-
-
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-
-
-def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """In how many documents the shingles of each bucket stand, as powers of two.
-
-    Each task adds up its own texts; at most ``2 ** COUNT_BITS`` rows reach the driver.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            for own in _sets(batch.column(0), width):
-                np.add.at(totals, _bucket(own), 1)
-        full = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(totals[full])], names=["bucket", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.ceil(F.log2(F.sum("n"))).cast("int").alias("n"))
-    counts = np.zeros(1 << COUNT_BITS, np.uint8)
-    found = counted.toArrow()
-    counts[np.asarray(found["bucket"])] = np.asarray(found["n"])
-    return counts
-
-
-def _ordered(shingles: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
-    """The shingles by rising frequency; ``order`` picks the hash that breaks ties."""
-    ties = mix(shingles + np.uint64(order)) >> np.uint64(8)
-    return shingles[np.argsort(ties | counts[_bucket(shingles)].astype(np.uint64) << np.uint64(56))]
-
-
-def _prefix(own: np.ndarray, counts: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The first shingles of a set, of which every linked set must hold one.
-
-    Sets so small that only equal ones are linked have none.
-    """
-    if len(own) * (100 - percent) < percent:
-        return own[:0]
-    return _ordered(own, counts, order)[:len(own) * (100 - percent) // 100 + 1]
-
-
 def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Size and fingerprint of every set, and its prefixes.
-
-    The weight is high for sets of frequent shingles: an original that others were
-    copied from outweighs its copies, whose edits are rare, and leads their group.
-    """
+    """Fingerprint, prefix and traits of every set."""
     for batch in batches:
         for start, stop in text_slices(batch.column(1)):
             rows = []
-            for own in _sets(batch.column(1)[start:stop], width):
-                first, *others = (_prefix(own, counts, order, percent) for order in range(1 + MORE_ORDERS))
-                weight = int(counts[_bucket(own)].sum(dtype=np.int64)) * 1000 // max(len(own), 1)
+            for own in shingle_sets(batch.column(1)[start:stop], width):
                 low, high = (int(x.sum(dtype=np.uint64).view(np.int64)) for x in (own, mix(own)))
-                short = b"".join((x >> np.uint64(32)).astype(np.uint32).tobytes() for x in others)
-                parity = np.packbits(np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1)
-                rows.append((len(own), low, high, weight, first.view(np.int64), short, parity.tobytes()))
-            types = [*[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary(), pa.binary()]
+                rows.append((low, high, prefix(own, counts, 0, percent).view(np.int64), *traits(own, counts, percent)))
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[start:stop], *(pa.array(x, kind) for x, kind in zip(zip(*rows), types))],
-                names=["doc_id", "n_shingles", "low", "high", "weight", "prefix", "others", "parity"])
-
-
-def _pass_filters(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs that differ little enough and share a prefix shingle under every other order.
-
-    A shingle of one set only flips one parity bit, so sets differ in at least
-    as many shingles as bits.
-    """
-    for batch in batches:
-        sizes = np.asarray(batch.column(2)) + np.asarray(batch.column(3))
-        one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for k in (4, 5))
-        alike = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
-        batch = batch.filter(pa.array(alike))
-        alike = []
-        for one, other in zip(batch.column(6).to_pylist(), batch.column(7).to_pylist()):
-            one, other = (np.frombuffer(x, np.uint32).reshape(MORE_ORDERS, -1) for x in (one, other))
-            alike.append(all(np.isin(x, y).any() for x, y in zip(one, other)))
-        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-
-def _linked(shared: int, joint: int, percent: int) -> bool:
-    return 100 * shared >= percent * joint
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        alike = []
-        for one, other in zip(_sets(batch.column("text_a"), width), _sets(batch.column("text_b"), width)):
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            alike.append(_linked(shared, len(one) + len(other) - shared, percent))
-        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-
-def _deal(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray, level: int) -> Iterator[pa.RecordBatch]:
-    """Deal the documents ``b`` of the group that ``a`` leads to smaller groups.
-
-    Linked sets differ in at most ``share`` of the sum of their sizes.  So of
-    two linked sets, one of them not linked to the leader, each shares
-    more than about half of its difference from the leader with the other.
-    That holds for documents near the leader.  Those far from it, which have
-    little in common with it, are grouped by their prefix under a new order.  The two
-    ranges overlap by as much as linked sets can differ, so every linked pair
-    lies within one of them.
-    """
-    share = (100 - percent) / (100 + percent)
-    for batch in batches:
-        rows = []
-        for a, b, lead, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *(_sets(batch.column(k), width) for k in (2, 3))):
-            apart = np.setxor1d(lead, own, assume_unique=True)
-            joint = (len(lead) + len(own) + len(apart)) // 2
-            near = len(lead) / 4
-            reach = near + share * (len(lead) + near) * (1 + 100 / percent) + 1
-            probes = opens = own[:0]
-            seed = mix(np.array([a], np.int64).view(np.uint64))
-            if len(apart) <= reach:
-                needed = max(int((len(apart) + share * (len(lead) - len(own))) / 2 - 1e-6), 0) + 1
-                keys = mix(_ordered(apart, counts, 0) ^ seed)
-                probes, opens = keys[:max(len(apart) - needed + 1, 0)], keys[:0 if _linked(joint - len(apart), joint, percent) else None]
-            if len(apart) > near:
-                keys = mix(_prefix(own, counts, MORE_ORDERS + level, percent) + seed)
-                probes, opens = (np.concatenate([x, keys]) for x in (probes, opens))
-            rows.append((b, probes.view(np.int64), opens.view(np.int64)))
-        types = [pa.int64(), *[pa.list_(pa.int64())] * 2]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 3, types)], names=["id", "probes", "opens"])
+                names=["doc_id", "low", "high", "prefix", "n_shingles", "weight", "parity", "others"])
 
 
 def document_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,18 @@ def test_pairs_among_many_pages_of_one_template(spark):
     assert {(r.doc_id, r.component_id) for r in found} == {(n, n % 300) for n in range(600)}
 
 
+def test_links_among_pages_of_few_field_values(spark):
+    """Most pages of the template fall just short of a link; every true link must be found."""
+    rng = random.Random(6)
+    fields = range(9, 300, 18)
+    texts = [" ".join(f"f{i}v{rng.randrange(8)}" if i in fields else f"t{i}" for i in range(300)) for _ in range(700)]
+    rows = near_duplicates.near_duplicate_groups(table(spark, texts), 3, 85).collect()
+    sets = [set(zip(t, t[1:], t[2:])) for t in (text.split() for text in texts)]
+    found = {r.doc_id: r.component_id for r in rows}
+    links = [(i, j) for i in range(700) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    assert links and all(found[i] == found[j] for i, j in links)
+    assert len(set(found.values())) >= 700 - len(links)
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r.id: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long"), "test").collect()}

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from keyflow.llm import similarity_join
+from keyflow.llm import group_links, similarity_join
 from tests.llm.test_corpus import ODD, table, words
 
 
@@ -80,8 +80,8 @@ def test_odd_tables(spark):
 
 def test_groups_around_several_leaders(spark, monkeypatch):
     """No group tries all its pairs, so each is split by its differences from a leader again and again."""
-    monkeypatch.setattr(similarity_join, "LOOSE", 0)
-    monkeypatch.setattr(similarity_join, "FEW", 2)
+    monkeypatch.setattr(group_links, "HUGE", 0)
+    monkeypatch.setattr(group_links, "FEW", 2)
     rng = random.Random(5)
     texts = corpora()["nearer and nearer"] + pages(rng, 60, 4, 3, 60) + edited(rng, 1, 80, 100, 8)
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(table(spark, texts)).collect()}
