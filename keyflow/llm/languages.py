@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -141,7 +142,7 @@ def _predict(texts: pd.Series, words: _Words) -> pd.DataFrame:
     languages, out = words.model.languages, []
     for text in texts:
         found = _WORD.findall(text.lower()) if text else []
-        if not languages or not any(map(str.isalpha, found)):
+        if not languages or not any(map(str.isalpha, chain.from_iterable(found))):
             out.append((UNKNOWN, 0.0))
             continue
         places = words.places(found)  # may replace the table
