@@ -16,6 +16,8 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 #: Documents that one task puts in order.
 BUCKET_ROWS = 10_000
+#: Slots that are made by one task.
+RUN_SLOTS = 1 << 14
 #: Rounds of the pseudorandom permutation.
 ROUNDS = 24
 
@@ -105,10 +107,11 @@ def _packed(rows: DataFrame) -> DataFrame:
 
 def _dealt(sources: DataFrame, seed: int) -> DataFrame:
     """Every slot with its shard, its place there, and the block that fills it."""
-    run = 1 << 16
-    runs = sources.where("n_slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_slots") - 1) / run))))
-    slots = runs.repartition("source_id", "run").withColumn("slot", F.explode(F.sequence(
-        F.col("run") * run, F.least(F.col("n_slots"), (F.col("run") + 1) * run) - 1)))
+    runs = sources.where("n_slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_slots") - 1) / RUN_SLOTS))))
+    # A run is one row until its slots are made, so Spark would put all runs in one task; a given number of partitions stays.
+    n_runs = runs.count()
+    slots = runs.repartition(max(n_runs, 1), "source_id", "run").withColumn("slot", F.explode(F.sequence(
+        F.col("run") * RUN_SLOTS, F.least(F.col("n_slots"), (F.col("run") + 1) * RUN_SLOTS) - 1)))
     place = permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.lit(seed), F.lit(-1).cast("long"))
     block = permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"), F.lit(seed), F.col("source_id"))
     return slots.select("source_id", block.alias("block"), place.alias("place")).select(

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +154,12 @@ def test_mix_hits_targets_and_repeats(spark):
     assert all(abs(n - target) <= source_mixing.BLOCK_WORDS for (_, target), n in taken.items())
 
 
+def test_slots_of_a_large_mix_come_from_many_tasks(spark):
+    sources = spark.createDataFrame([(0, 2_900_000, 900_000, 0, 3_000_000), (1, 100_000, 100_000, 2_900_000, 3_000_000)],
+                                    "source_id long, n_slots long, n_blocks long, first_slot long, all_slots long")
+    tasks = source_mixing._dealt(sources, 1).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 3_000_000 and max(r["count"] for r in tasks) < 200_000
+
 def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 97, 1000):
         row = spark.range(n).select(source_mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit(5)).alias("x"))
@@ -231,15 +238,39 @@ def test_main_text_inside_an_element_with_an_aside_name(name):
     assert main_text.main_text(page) == article.strip()
 
 
+@pytest.mark.parametrize("part", [
+    "<table><tr><th>Head</th><td>cell one<td>cell two</table>", "<div><div><pre>x = 1</pre></div></div>", "<ul><li>one<ul><li>inner</ul></ul>",
+    "<ul><li><a href=1>Link one</a><li><a href=2>Link two</a></ul>", "<blockquote><a href=1>A linked quotation</a></blockquote>"])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>", "<form action=x><div>{}</div><button>Go</button></form>"])
+def test_all_parts_of_the_article_are_kept(part, around):
+    article = "A first sentence, with a comma. " * 9
+    page = f"""<body><nav><a href=x>Home</a></nav><div><a href=x>Site</a></div>{around.format(f"<p>{article}</p>{part}")}
+        <form><p>Your name, please.</p></form><footer>(c)</footer></body>"""
+    inside = " ".join(re.sub("<[^>]*>", " ", part).split())
+    assert main_text.main_text(page) == f"{article}{inside}"
+
+
+def test_main_text_of_deeply_nested_pages():
+    start = time.perf_counter()
+    assert main_text.main_text("<div>x" * 8000 + "<p>" + "Hello, you. " * 50).endswith("Hello, you.")
+    assert time.perf_counter() - start < 1
+
+
+def test_main_text_of_a_table(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>Ünï &lt;b&gt;</p>", "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
+    assert sorted(map(tuple, main_text.extract_main_text(pages).collect())) == [(1, "u", "Ünï <b>", 7), (2, None, "", 0)]
+    assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
 def test_languages_on_held_out_rows(spark, data_root):
     rows = languages.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null")
     right = rows.join(docs, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.98
     model = languages.LanguageModel([("en", "the", 5), ("fr", "les", 5), ("en", "#the", 3), ("fr", "#les", 3)])
-    texts = spark.createDataFrame([(None,), ("12 ½ !",), ("the",), ("lesx",)], "text string")
+    texts = spark.createDataFrame([(None,), ("12 ½ !",), ("the",), ("lesx",), ("5 m²",)], "text string")
     found = texts.select("text", languages.language_of(texts["text"], spark, model).alias("x")).collect()
-    assert [r.x.lang_pred for r in found] == ["und", "und", "en", "fr"]
+    assert [r.x.lang_pred for r in found] [:4] == ["und", "und", "en", "fr"]
+    assert found[4].x.lang_pred != "und"
 
 
 def test_pipeline_keeps_one_of_each_group(spark, data_root):
