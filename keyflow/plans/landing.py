@@ -10,7 +10,7 @@ from keyflow.operators import rolling
 from keyflow.operators.aggregates import count_avg
 from keyflow.operators.routing import read_output, union_all, write_outputs
 from keyflow.operators.states import with_latest
-from keyflow.sources.kafka import MESSAGES, decode_values, header_text, topic_readings, value_text
+from keyflow.sources.kafka import MESSAGES, decode_values, header_text, salvaged_records, topic_readings, value_text
 from keyflow.sources.lines import QUARANTINED_LINES, READING_LINES, ingest_lines, parse_lines, route_lines
 from keyflow.sources.readings import distinct_valid_readings
 from keyflow.session import run_dir
@@ -227,6 +227,11 @@ SELECT f[1] AS id, count(*) AS cnt, avg(temp) AS avgTemp FROM topic_valid GROUP
 """
 
 
+def salvaged_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate readings from the topic's rejected records, by the fault that was repaired."""
+    return salvaged_records(read_table(spark, data_dir, "topic_messages"))
+
+
 def highest_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's highest temperature in the landed files."""
     return parsed_reading_lines(spark, data_dir).groupBy("id").agg(F.max("temperature").alias("temperature"))

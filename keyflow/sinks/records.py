@@ -9,6 +9,10 @@ Register once per session, then write like any format::
 
     spark.dataSource.register(RecordLinesDataSource)
     alerts.write.format("record_lines").mode("append").save("/feeds/alerts")
+
+A stream written in this format commits batch by batch: the folder ``batches``
+names the files of each micro-batch, and :func:`read_batches` reads only those.  A
+micro-batch that is replayed takes the place of its first run.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage
 
 
 @dataclass
@@ -70,6 +75,38 @@ class RecordLinesWriter(DataSourceWriter):
             filesystem.move(posixpath.join(base, f"_{message.name}"), posixpath.join(base, message.name))
 
 
+class RecordLinesStreamWriter(DataSourceStreamWriter):
+    """Writes the records of a micro-batch like a batch job, and then names their files in one step."""
+
+    def __init__(self, folder: str, record_file: type[RecordFile] = RecordFile) -> None:
+        self.folder = folder
+        self.files = RecordLinesWriter(f"{folder}/records", record_file)
+
+    def write(self, iterator) -> WrittenFile:
+        return self.files.write(iterator)
+
+    def commit(self, messages, batchId: int) -> None:
+        from pyarrow import fs
+
+        self.files.commit(messages)
+        filesystem, base = fs.FileSystem.from_uri(f"{self.folder}/batches")
+        filesystem.create_dir(base)
+        hidden = posixpath.join(base, f"_{batchId}.json")
+        with filesystem.open_output_stream(hidden) as stream:
+            stream.write(json.dumps({"files": [message.name for message in messages]}).encode())
+        filesystem.move(hidden, posixpath.join(base, f"{batchId}.json"))
+
+    def abort(self, messages, batchId: int) -> None:
+        pass  # files that no batch names are never read
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The records of all committed micro-batches below ``path``."""
+    batches = spark.read.schema("files array<string>").json(f"{path}/batches")
+    files = [f"{path}/records/{name}" for row in batches.collect() for name in row.files]
+    return spark.read.schema(schema).json(files) if files else spark.createDataFrame([], schema)
+
+
 class RecordLinesDataSource(DataSource):
     """Format ``record_lines``: appends rows of texts and numbers to the folder ``path``."""
 
@@ -81,3 +118,6 @@ class RecordLinesDataSource(DataSource):
         if overwrite:
             raise ValueError("record_lines only appends")
         return RecordLinesWriter(self.options["path"])
+
+    def streamWriter(self, schema, overwrite: bool) -> RecordLinesStreamWriter:
+        return RecordLinesStreamWriter(self.options["path"])

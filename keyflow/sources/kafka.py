@@ -8,6 +8,10 @@ stores the same records.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +82,41 @@ def topic_readings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def header_text(name: str) -> Column:
     """Text of the message header ``name``."""
     return F.get(F.filter("headers", lambda h: h["key"] == name), 0)["value"].cast("string")
+
+
+@F.udtf(returnType="repair string, line string")
+class RepairedLines:
+    """Table function: what a rejected value may have meant, one row for each known fault that it shows.
+
+    ``encoding`` is tried on values that are not UTF-8, all others on values that are.
+    """
+
+    def eval(self, value: bytes) -> Iterator[tuple[str, str]]:
+        try:
+            line = value.decode("utf-8")
+        except UnicodeDecodeError:
+            yield "encoding", value.decode("iso-8859-1").removesuffix("°C")
+            return
+        if ";" in line:
+            yield "separator", line.replace(";", ",")
+        first, *rest = line.split(",", 2)
+        if not rest:
+            return
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", rest[0]):
+            try:
+                moment = datetime.strptime(rest[0], "%Y-%m-%dT%H:%M:%S").replace(tzinfo=timezone.utc)
+                yield "time_format", ",".join([first, str(int(moment.timestamp())), *rest[1:]])
+            except ValueError:  # no such day or time
+                pass
+        if rest[0] != rest[0].strip(" "):
+            yield "time_space", ",".join([first, rest[0].strip(" "), *rest[1:]])
+
+
+def salvaged_records(df: DataFrame) -> DataFrame:
+    """Candidate readings from records that fail to parse, each with the ``repair`` that makes it valid."""
+    spark = df.sparkSession
+    spark.udtf.register("repaired_lines", RepairedLines)
+    rejected = parse_records(df).where("_reason is not null and value is not null").select("partition", "offset", "value")
+    repaired = spark.sql("SELECT partition, offset, repair, line FROM {rejected}, LATERAL repaired_lines(value)", rejected=rejected)
+    return repaired.withColumn("parsed", parse_fields(F.col("line"))).where("parsed.reason is null").select(
+        "partition", "offset", "repair", "parsed.id", "parsed.timestamp", "parsed.temperature")
