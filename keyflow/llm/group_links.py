@@ -38,8 +38,8 @@ FEW = 8
 BLOCK = 500
 #: Documents from which on a group is dealt to smaller ones instead.
 HUGE = 20_000
-#: Bits of a pattern, which tells how much two sets differ at least.
-PARITY_BITS = 1024
+#: Least bits of a pattern, which tells how much two sets differ at least.
+PARITY_BITS = 512
 
 #: What is kept of every document's set to compare it with others.
 TRAITS = "n_shingles long, weight long, parity binary, others binary"
@@ -99,7 +99,8 @@ def traits(own: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, int,
     copied from outweighs its copies, whose edits are rare, and leads their group.
     """
     weight = int(counts[_bucket(own)].sum(dtype=np.int64)) * 1000 // max(len(own), 1)
-    parity = np.packbits(np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1)
+    bits = max(PARITY_BITS, 4 << len(own).bit_length())
+    parity = np.packbits(np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1)
     others = [(prefix(own, counts, order, percent) >> np.uint64(32)).astype(np.uint32) for order in range(1, 1 + MORE_ORDERS)]
     return len(own), weight, parity.tobytes(), b"".join(x.tobytes() for x in others)
 
@@ -173,15 +174,13 @@ def _across_blocks(members: DataFrame, percent: int) -> DataFrame:
         first = table["own"].to_numpy() == table["p"][0].as_py()
         one = table.filter(pa.array(first))
         other = one if table["p"][0].as_py() == table["q"][0].as_py() else table.filter(pa.array(~first))
-        (ids, roots, sizes, bits), (ids_y, roots_y, sizes_y, bits_y) = (
-            (*(x[c].to_numpy() for c in ("b", "root", "size")),
-             np.frombuffer(b"".join(x["parity"].to_pylist()), np.uint64).reshape(len(x), -1)) for x in (one, other))
         pairs = [np.empty((2, 0), np.int64)]
-        for i in range(len(ids)):
-            near = np.flatnonzero(
-                (np.bitwise_count(bits[i] ^ bits_y).sum(axis=1, dtype=np.int64) * (100 + percent) <= (sizes[i] + sizes_y) * (100 - percent))
-                & (roots[i] != roots_y))
-            pairs.append(np.sort([np.full(len(near), ids[i]), ids_y[near]], axis=0))
+        for ids, roots, sizes, patterns in _by_length(one):
+            for ids_y, roots_y, sizes_y, patterns_y in _by_length(other):
+                bits, bits_y = _folded(patterns, patterns_y)
+                for i in range(len(ids)):
+                    near = np.flatnonzero(_may_link(bits[i], bits_y, sizes[i] + sizes_y, percent) & (roots[i] != roots_y))
+                    pairs.append(np.sort([np.full(len(near), ids[i]), ids_y[near]], axis=0))
         return pa.table(dict(zip("ab", np.concatenate(pairs, axis=1))))
 
     return met.groupBy("a", "p", "q").applyInArrow(compare, "a long, b long")
@@ -204,16 +203,47 @@ def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select(*pairs.columns, *(f"{name}_{x}" for name in names for x in "ab"))
 
 
-def _differ_little(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose patterns allow a link.
+def _by_length(members: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, components, sizes and patterns of the members whose patterns are of one length."""
+    lengths = np.array([len(x) for x in members["parity"].to_pylist()])
+    for length in np.unique(lengths):
+        own = members.filter(pa.array(lengths == length))
+        yield *(own[c].to_numpy() for c in ("b", "root", "size")), np.frombuffer(b"".join(own["parity"].to_pylist()), np.uint64).reshape(len(own), -1)
+
+
+def _folded(one: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
+    """Both sets of patterns at the length of the shorter one.
+
+    A shingle's bit is its hash modulo the length, so the halves of a longer pattern add up to a shorter one.
+    """
+    def fold(bits: np.ndarray, width: int) -> np.ndarray:
+        while bits.shape[1] > width:
+            bits = bits[:, :bits.shape[1] // 2] ^ bits[:, bits.shape[1] // 2:]
+        return bits
+
+    return [fold(x, min(one.shape[1], other.shape[1])) for x in (one, other)]
+
+
+def _may_link(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether patterns allow a link.
 
     A shingle of one set only flips one bit, so sets differ in at least as many
     shingles as bits.
     """
+    return np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
+
+
+def _differ_little(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose patterns allow a link."""
     for batch in batches:
         sizes = np.asarray(batch.column(2)) + np.asarray(batch.column(3))
-        one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(batch.num_rows, PARITY_BITS // 64) for k in (4, 5))
-        near = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
+        one, other = (np.array(batch.column(k).to_pylist(), object) for k in (4, 5))
+        lengths = np.array([(len(x), len(y)) for x, y in zip(one, other)]).reshape(-1, 2)
+        near = np.zeros(batch.num_rows, bool)
+        for pair in np.unique(lengths, axis=0):
+            own = np.flatnonzero((lengths == pair).all(axis=1))
+            bits = (np.frombuffer(b"".join(x[own]), np.uint64).reshape(len(own), -1) for x in (one, other))
+            near[own] = _may_link(*_folded(*bits), sizes[own], percent)
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
