@@ -57,3 +57,29 @@ def latest_per_key(df: DataFrame, columns: list[str], *, key: str = "id",
     ``max_by`` is combined map-side, so each task ships one row per key.
     """
     return df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in columns])
+
+
+HISTORY = "id string, version long, temp double, valid_from timestamp, valid_to timestamp, seq long"
+
+
+def updated_history(history: DataFrame, rows: DataFrame, *, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Apply readings to a table of all versions of each key's value.
+
+    ``history`` has the columns ``HISTORY``; ``seq`` is that of the reading which opened
+    the version, below all others for versions without one.  In order of
+    ``seq``, a reading whose ``temperature`` is not the key's current value closes
+    the current version at its ``arrival_time`` and opens the next.  Readings up to
+    the current version's ``seq`` are skipped.  Those applied after it did not change
+    the value and would not do so again, so applying readings twice changes nothing.
+    """
+    current = history.where("valid_to is null")
+    last = current.select("id", F.col("seq").alias("_last"))
+    new = rows.join(last, "id", "left").where("_last is null or seq > _last").select(
+        "id", "seq", F.col("temperature").alias("temp"), F.col("arrival_time").alias("valid_from"), F.lit(None).cast("long").alias("_first"))
+    both = current.select("id", "seq", "temp", "valid_from", F.col("version").alias("_first")).unionByName(new)
+    marked = keyed_running(both, ["id"], ["seq"], [Running("_before", "prev", "temp")], dedupe=True, bucket_rows=bucket_rows)
+    opened = marked.where("_first is not null or not (temp <=> _before)").drop("_before").withColumn("_back", -F.col("seq"))
+    opened = keyed_running(opened, ["id"], ["seq"], [Running("_n", "count"), Running("_start", "max", "_first")], bucket_rows=bucket_rows)
+    opened = keyed_running(opened, ["id"], ["_back"], [Running("valid_to", "prev", "valid_from")], bucket_rows=bucket_rows)
+    version = (F.coalesce("_start", F.lit(1)) + F.col("_n") - 1).alias("version")
+    return history.where("valid_to is not null").unionByName(opened.select("id", version, "temp", "valid_from", "valid_to", "seq"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.formatting import java_double_string, reading_text
-from keyflow.operators.changelog import latest_per_key
+from keyflow.operators.changelog import latest_per_key, updated_history
 from keyflow.session import run_dir
 from keyflow.sinks import files, keyed
 from keyflow.sources.readings import distinct_valid_readings, valid_readings
@@ -127,6 +127,33 @@ FROM temp_board b FULL OUTER JOIN latest l ON b.id = l.id
 """
 
 
+def board_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every state that the keyed temperature table ever had, with its period of validity.
+
+    Each run applies the readings to the stored history and writes its next version.
+    The rows of ``temp_board`` are the first states.
+    """
+    path = store_dir or run_dir(spark, "board_history")
+    history = keyed.read_keyed_table(spark, path)
+    if history is None:
+        none = F.lit(None).cast("timestamp")
+        history = read_table(spark, data_dir, "temp_board").select(
+            "id", F.lit(1).cast("long").alias("version"), "temp", none.alias("valid_from"), none.alias("valid_to"), F.lit(-1).cast("long").alias("seq"))
+    return keyed.write_version(spark, path, updated_history(history, _valid(spark, data_dir))).drop("seq")
+
+
+BOARD_HISTORY_SQL = VALID_READINGS_SQL + """
+, states AS (
+  SELECT id, -1 AS seq, temp, NULL AS moment FROM temp_board UNION ALL
+  SELECT id, seq, temperature, arrival_time FROM valid),
+changed AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY id ORDER BY seq)
+  QUALIFY row_number() OVER w = 1 OR temp IS DISTINCT FROM lag(temp) OVER w)
+SELECT id, row_number() OVER w AS version, temp, moment AS valid_from, lead(moment) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY id ORDER BY seq)
+"""
+
+
 def jdbc_count_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep ``(id, cnt)`` per sensor current in a keyed table."""
     rows = distinct_valid_readings(_valid(spark, data_dir))

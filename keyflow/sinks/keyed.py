@@ -199,9 +199,12 @@ def upsert_keyed_table(spark, path: str, updates: DataFrame, key: str, values: S
     if current is None:
         schema_cols = [key, *values, *([order] if order else [])]
         current = updates.select(*schema_cols).limit(0)
-    merged = merge_snapshot(current, updates, key, values, order)
+    return write_version(spark, path, merge_snapshot(current, updates, key, values, order))
+
+
+def write_version(spark, path: str, table: DataFrame) -> DataFrame:
+    """Make ``table`` the current version of the table at ``path`` and read it back."""
     versions = _versions(spark, path, finished=False)
-    nxt = int(versions[-1][1:]) + 1 if versions else 1
-    target = f"{path}/v{nxt:06d}"
-    write_snapshot(merged, target)
+    target = f"{path}/v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+    write_snapshot(table, target)
     return spark.read.parquet(target)

@@ -68,6 +68,7 @@ JOBS = [
     (sinks.index_count_upsert, sinks.INDEX_COUNT_UPSERT_SQL),
     (sinks.jdbc_temp_upsert, sinks.JDBC_TEMP_UPSERT_SQL),
     (sinks.jdbc_count_table, sinks.JDBC_COUNT_TABLE_SQL),
+    (sinks.board_history, sinks.BOARD_HISTORY_SQL),
 ]
 
 

@@ -7,7 +7,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators import alerts, rolling, states, windows
+from keyflow.operators import alerts, changelog, rolling, states, windows
 from tests.models import distinct_in_order
 
 SCHEMA = "seq long, id string, timestamp long, temperature double"
@@ -89,3 +89,25 @@ def test_incidents(spark, bucket_rows):
     rows = spark.createDataFrame(feed, "label string, id string, at long").select("label", "id", F.timestamp_seconds("at").alias("alert_time"))
     got = alerts.incidents(rows, 600, bucket_rows=bucket_rows).select("id", F.unix_seconds("started_at"), F.unix_seconds("ended_at"), "n_jump", "n_rising")
     assert sorted(list(r) for r in got.collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("bucket_rows", BUCKETS)
+def test_history_of_versions(spark, bucket_rows):
+    """Readings come in two parts, the second overlapping the first, as after a failure."""
+    rng = random.Random(7)
+    rows = [(seq, rng.choice("aaab"), float(rng.randrange(3)), seq) for seq in range(80)]
+    board = {"a": 1.0, "b": None, "c": 4.0}
+    want = [[key, 1, temp, None, None] for key, temp in board.items()]
+    for seq, key, temperature, at in rows:
+        last = [v for v in want if v[0] == key][-1]
+        if last[2] != temperature:
+            last[4] = at
+            want.append([key, last[1] + 1, temperature, at, None])
+    history = spark.createDataFrame([(key, 1, temp, None, None, -1) for key, temp in board.items()], changelog.HISTORY)
+    for start, end in ((0, 50), (20, 80), (0, 80)):
+        part = spark.createDataFrame(rows[start:end], "seq long, id string, temperature double, at long")
+        part = part.select("seq", "id", "temperature", F.timestamp_seconds("at").alias("arrival_time"))
+        history = changelog.updated_history(history, part, bucket_rows=bucket_rows)
+        history = spark.createDataFrame(history.collect(), history.schema)
+    got = history.select("id", "version", "temp", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"))
+    assert sorted(map(list, got.collect()), key=str) == sorted(want, key=str)
