@@ -21,9 +21,12 @@ from keyflow.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that no single language explains."""
+    """Drop texts without a letter, whose language cannot be told.
+
+    Short texts whose words several languages share stay.
+    """
     found = language_of(docs["text"], spark, learn_languages(docs))
-    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= 0.5))
+    return docs.where(found["lang_pred"] != UNKNOWN)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
