@@ -24,6 +24,11 @@ PHRASES = {
 TEMPLATES = {
     "apache-2.0": [
         "Apache License[[, Version]] 2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use {{3}} except in
+        compliance with the License. You may obtain a copy of the License at [[http://www.apache.org/licenses/LICENSE-2.0]]
+        [[https://www.apache.org/licenses/LICENSE-2.0]] Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+        either express or implied.""",
     ],
     "gpl-2.0": [
         "GNU General Public License[[ as published by the Free Software Foundation; either]][[,]] version 2",
@@ -31,7 +36,22 @@ TEMPLATES = {
     "gpl-3.0": [
         "GNU General Public License[[ as published by the Free Software Foundation, either]][[,]] version 3",
     ],
-    "cc-by-4.0": ["CC BY 4.0"],
+    "gpl-2.0-or-later": [
+        """is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+        later version.""",
+    ],
+    "gpl-3.0-or-later": [
+        """is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version.""",
+    ],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License"],
+    "agpl-3.0": ["GNU Affero General Public License[[ as published by the Free Software Foundation, either]][[,]] version 3"],
+    "mpl-2.0": [
+        "Mozilla Public License[[, Version]][[, v.]] 2.0",
+    ],
+    "cc-by-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0[[ International]][[ Public]] License"],
     "cc-by-sa-4.0": ["CC BY-SA 4.0"],
     "cc-by-nc-4.0": ["CC BY-NC 4.0"],
     "cc-by-nd-4.0": ["CC BY-ND 4.0"],
@@ -58,9 +78,14 @@ TEMPLATES = {
         must retain the above copyright notice, this list of conditions and the following disclaimer.
         [[2. ]]Redistributions in binary form must reproduce the above copyright notice, this list of
         conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution. [[[[3. ]]Neither the name of {{12}} nor the names of its contributors may
+        with the distribution.""",
+    ],
+    "bsd-3-clause": [
+        """Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution. [[3. ]]Neither the name of {{12}} nor the names of its contributors may
         be used to endorse or promote products derived from this software without specific prior
-        written permission.]]""",
+        written permission.""",
     ],
 }
 

@@ -197,6 +197,16 @@ def test_license_templates():
     assert not named.accepts(b" the name of a b c d may not be used ")
 
 
+def test_license_wording_with_a_name_in_it(spark):
+    """The names are made up for the test."""
+    gpl = """Frobnicator is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+    bsd = re.sub(r"\{\{12\}\}", "the Example Institute", licenses.TEMPLATES["bsd-3-clause"][0]).replace("[[3. ]]", "3. ")
+    apache = re.sub(r"\[\[https.*?\]\]", "", licenses.TEMPLATES["apache-2.0"][1]).replace("{{3}}", "this file").replace("[[", "").replace("]]", "")
+    texts = [gpl, gpl.replace("either version 3", "only version 3"), bsd, bsd.replace("Neither", "Either"), apache, apache.replace("WITHOUT", "WITH"), "the GNU Lesser General Public License"]
+    found = [r.labels for r in licenses.scan_licenses(table(spark, texts)).orderBy("doc_id").collect()]
+    assert found == ["gpl,gpl-3.0,gpl-3.0-or-later", "gpl", "bsd-3-clause", "", "apache,apache-2.0", "apache,apache-2.0", "lgpl"]
+
 def test_license_scan(spark):
     texts = ["Licensed under CC BY-NC 4.0. MIT  License", "smit license", None]
     rows = licenses.scan_licenses(table(spark, texts)).orderBy("doc_id").collect()
