@@ -15,6 +15,7 @@ already known need not be found.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -126,7 +127,7 @@ def links_in_groups(groups: DataFrame, signed: DataFrame, texts: DataFrame, widt
         return confirmed_links(written(pairs, "group-pairs"), signed, texts, width, percent)
 
     sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "weight")
-    patterns = signed.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("size"), "parity")
+    patterns = signed.select(F.col("doc_id").alias("b"), "parity")
     rows = groups.select("key", "id", F.lit(True).alias("probe"), F.lit(True).alias("open"))
     found = [] if known is None else [known]
     for level in range(1, 1 << 30):
@@ -134,22 +135,19 @@ def links_in_groups(groups: DataFrame, signed: DataFrame, texts: DataFrame, widt
         shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
         rows = written(rows.join(shared, "key").join(sizes, "id"), "group-members")
         groups = rows.groupBy("key").agg(
-            F.least(F.count_if("probe"), F.count_if("open")).alias("side"), F.max(F.struct("weight", "id"))["id"].alias("leader")).where("side > 0")
+            F.least(F.count_if("probe"), F.count_if("open")).alias("side"), F.max(F.struct("weight", "id", "size")).alias("leader")).where("side > 0")
         members = rows.join(groups, "key")
         found.append(linked(_pairs(members.where(f"side <= {FEW}"), percent).distinct()))
-        led = written(members.where(f"side > {FEW} and leader <> id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "group-led")
+        led = written(members.where(f"side > {FEW} and leader.id <> id").select(
+            F.col("leader.id").alias("a"), F.col("leader.size").alias("size_a"), F.col("id").alias("b"), "size").distinct(), "group-led")
         if led.isEmpty():
             return reduce(DataFrame.union, found)
-        found.append(linked(led))
+        found.append(linked(led.where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)").select("a", "b")))
 
         roots = components(reduce(DataFrame.union, found), "group-components")
-        one, other = (roots.select(F.col("id").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-        led = led.join(one, "a", "left").join(other, "b", "left").select(
-            "a", "b", F.coalesce("root_a", "a").alias("root_a"), F.coalesce("root_b", "b").alias("root"))
-        apart = led.groupBy("a").agg(F.count("*").alias("n"), F.count_if(F.col("root") != F.col("root_a")).alias("n_apart")).where("n_apart > 0")
-        led = written(led.join(apart, "a").select("a", "b", "root", "n"), "group-apart")
-        found.append(linked(_across_blocks(led.where(f"n < {HUGE}").join(patterns, "b"), percent).distinct()))
-        rest = written(led.where(f"n >= {HUGE}").select("a", "b"), "group-rest")
+        apart = written(_apart(led.select("a", "b", "size"), roots, percent), "group-apart")
+        found.append(linked(_across_blocks(apart.where(f"n < {HUGE}").join(patterns, "b"), percent).distinct()))
+        rest = written(apart.where(f"n >= {HUGE}").select("a", "b").distinct(), "group-rest")
         if rest.isEmpty():
             return reduce(DataFrame.union, found)
         dealt = written(_with_both(rest, texts, "text").mapInArrow(
@@ -159,6 +157,21 @@ def links_in_groups(groups: DataFrame, signed: DataFrame, texts: DataFrame, widt
             for mark in ("probes", "opens")))
 
 
+def _apart(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Members of each led group whose links to other components are still to be found.
+
+    Linked sets are of like size, so a group falls into classes of size.  Each
+    member is in its own class and, marked ``lower``, in the next one.
+    A class whose members are all in one component is left out.
+    """
+    steps = F.floor(F.log("size") / (math.log(100 / percent) * 1.0001)).cast("int")
+    members = led.join(roots.select(F.col("id").alias("b"), "root"), "b", "left").select(
+        "a", "b", "size", F.coalesce("root", "b").alias("root"), steps.alias("step"), F.explode(F.array(F.lit(0), F.lit(1))).alias("lower"))
+    members = members.select("a", "b", "size", "root", (F.col("step") + F.col("lower")).alias("class"), (F.col("lower") == 1).alias("lower"))
+    classes = members.groupBy("a", "class").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"), F.bool_and("lower").alias("empty"))
+    return members.join(classes.where("least < most and not empty").select("a", "class", "n"), ["a", "class"])
+
+
 def _across_blocks(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components within the groups led by ``a`` whose patterns allow a link.
 
@@ -167,23 +180,25 @@ def _across_blocks(members: DataFrame, percent: int) -> DataFrame:
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("b"), blocks).cast("int")
-    met = members.select("a", "b", "root", "size", "parity", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    met = met.select(F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "a", "b", "root", "size", "parity", "own")
+    kept = ["a", "class", "b", "root", "size", "lower", "parity"]
+    met = members.select(*kept, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    met = met.select(F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), *kept, "own")
 
     def compare(table: pa.Table) -> pa.Table:
         first = table["own"].to_numpy() == table["p"][0].as_py()
         one = table.filter(pa.array(first))
         other = one if table["p"][0].as_py() == table["q"][0].as_py() else table.filter(pa.array(~first))
         pairs = [np.empty((2, 0), np.int64)]
-        for ids, roots, sizes, patterns in _by_length(one):
-            for ids_y, roots_y, sizes_y, patterns_y in _by_length(other):
+        for ids, roots, sizes, lower, patterns in _by_length(one):
+            for ids_y, roots_y, sizes_y, lower_y, patterns_y in _by_length(other):
                 bits, bits_y = _folded(patterns, patterns_y)
                 for i in range(len(ids)):
-                    near = np.flatnonzero(_may_link(bits[i], bits_y, sizes[i] + sizes_y, percent) & (roots[i] != roots_y))
+                    near = np.flatnonzero((roots[i] != roots_y) & ~(lower[i] & lower_y))
+                    near = near[_may_link(bits[i], bits_y[near], sizes[i] + sizes_y[near], percent)]
                     pairs.append(np.sort([np.full(len(near), ids[i]), ids_y[near]], axis=0))
         return pa.table(dict(zip("ab", np.concatenate(pairs, axis=1))))
 
-    return met.groupBy("a", "p", "q").applyInArrow(compare, "a long, b long")
+    return met.groupBy("a", "class", "p", "q").applyInArrow(compare, "a long, b long")
 
 
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -204,11 +219,11 @@ def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
 
 
 def _by_length(members: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """Ids, components, sizes and patterns of the members whose patterns are of one length."""
+    """Ids, components, sizes, marks and patterns of the members whose patterns are of one length."""
     lengths = np.array([len(x) for x in members["parity"].to_pylist()])
     for length in np.unique(lengths):
         own = members.filter(pa.array(lengths == length))
-        yield *(own[c].to_numpy() for c in ("b", "root", "size")), np.frombuffer(b"".join(own["parity"].to_pylist()), np.uint64).reshape(len(own), -1)
+        yield *(own[c].to_numpy() for c in ("b", "root", "size", "lower")), np.frombuffer(b"".join(own["parity"].to_pylist()), np.uint64).reshape(len(own), -1)
 
 
 def _folded(one: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
