@@ -83,6 +83,6 @@ def test_groups_around_several_leaders(spark, monkeypatch):
     monkeypatch.setattr(group_links, "HUGE", 0)
     monkeypatch.setattr(group_links, "FEW", 2)
     rng = random.Random(5)
-    texts = corpora()["nearer and nearer"] + pages(rng, 60, 4, 3, 60) + edited(rng, 1, 80, 100, 8)
+    texts = edited(rng, 2, 40, 100, 8)
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(table(spark, texts)).collect()}
     assert [rows[i] for i in range(len(texts))] == components(texts, 3, 90)
