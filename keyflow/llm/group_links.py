@@ -6,11 +6,10 @@ already known need not be found.
 
 * A few documents are paired with each other.
 * In a larger group one document leads, and the others are compared with it alone.
-  Those that this leaves in other components are held against all members by short
-  bit patterns, block by block; only patterns that allow a link become pairs.
-* That takes too long in a huge group.  Of two documents linked there, one is
-  not linked to the leader, so both differ from it in the same way: they
-  share rare members of their differences from it.  These form smaller groups.
+* Members that this leaves in different components are then held against each other
+  by short bit patterns, block by block; only patterns that allow a link become pairs.
+  The members of the largest component are not held against each other, so a
+  group of copies costs no more than its size times the number of strays in it.
 """
 
 from __future__ import annotations
@@ -35,15 +34,16 @@ COUNT_BITS = 18
 MORE_ORDERS = 2
 #: Documents on the smaller side of a group up to which all its pairs are tried.
 FEW = 8
-#: Documents of a group whose bit patterns are compared at once.
-BLOCK = 500
-#: Documents from which on a group is dealt to smaller ones instead.
-HUGE = 20_000
+#: Documents of a group whose bit patterns are compared at once.  In groups of more than
+#: ``BLOCKS`` blocks, blocks grow up to ``GROWN`` times, so that fewer copies of each pattern are sent.
+BLOCK, BLOCKS, GROWN = 500, 64, 16
 #: Least bits of a pattern, which tells how much two sets differ at least.
 PARITY_BITS = 512
+#: How much shorter the patterns are that the blocks of a group exchange.
+SHORTER = 4
 
 #: What is kept of every document's set to compare it with others.
-TRAITS = "n_shingles long, weight long, parity binary, others binary"
+TRAITS = "n_shingles long, weight long, parity binary, short binary, others binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -93,7 +93,7 @@ def prefix(own: np.ndarray, counts: np.ndarray, order: int, percent: int) -> np.
     return _ordered(own, counts, order)[:len(own) * (100 - percent) // 100 + 1]
 
 
-def traits(own: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, int, bytes, bytes]:
+def traits(own: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, int, bytes, bytes, bytes]:
     """The values of ``TRAITS`` for one set.
 
     The weight is high for sets of frequent shingles: an original that others were
@@ -101,9 +101,10 @@ def traits(own: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, int,
     """
     weight = int(counts[_bucket(own)].sum(dtype=np.int64)) * 1000 // max(len(own), 1)
     bits = max(PARITY_BITS, 4 << len(own).bit_length())
-    parity = np.packbits(np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1)
+    parity, short = (
+        np.packbits(np.bincount((own % np.uint64(n)).astype(np.int64), minlength=n) & 1) for n in (bits, max(PARITY_BITS, bits // SHORTER)))
     others = [(prefix(own, counts, order, percent) >> np.uint64(32)).astype(np.uint32) for order in range(1, 1 + MORE_ORDERS)]
-    return len(own), weight, parity.tobytes(), b"".join(x.tobytes() for x in others)
+    return len(own), weight, parity.tobytes(), short.tobytes(), b"".join(x.tobytes() for x in others)
 
 
 def confirmed_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -120,41 +121,26 @@ def links_in_groups(groups: DataFrame, signed: DataFrame, texts: DataFrame, widt
 
     ``groups`` has a row ``key``, ``id`` for each document of a group.  ``signed``
     has ``doc_id`` and the columns of ``TRAITS``, ``texts`` has ``doc_id`` and ``text``.
-    ``known`` links are returned as well.  While groups are split, two documents of one
-    are a pair if one has the mark ``probe`` there and the other the mark ``open``.
+    ``known`` links are returned as well.
     """
     def linked(pairs: DataFrame) -> DataFrame:
         return confirmed_links(written(pairs, "group-pairs"), signed, texts, width, percent)
 
     sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "weight")
-    patterns = signed.select(F.col("doc_id").alias("b"), "parity")
-    rows = groups.select("key", "id", F.lit(True).alias("probe"), F.lit(True).alias("open"))
+    # Most keys belong to one document, so they are dropped by a small aggregate first.
+    shared = groups.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
+    rows = written(groups.select("key", "id").join(shared, "key").join(sizes, "id"), "group-members")
+    members = rows.join(rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("weight", "id", "size")).alias("leader")), "key")
     found = [] if known is None else [known]
-    for level in range(1, 1 << 30):
-        # Most keys belong to one document, so they are dropped by a small aggregate first.
-        shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
-        rows = written(rows.join(shared, "key").join(sizes, "id"), "group-members")
-        groups = rows.groupBy("key").agg(
-            F.least(F.count_if("probe"), F.count_if("open")).alias("side"), F.max(F.struct("weight", "id", "size")).alias("leader")).where("side > 0")
-        members = rows.join(groups, "key")
-        found.append(linked(_pairs(members.where(f"side <= {FEW}"), percent).distinct()))
-        led = written(members.where(f"side > {FEW} and leader.id <> id").select(
-            F.col("leader.id").alias("a"), F.col("leader.size").alias("size_a"), F.col("id").alias("b"), "size").distinct(), "group-led")
-        if led.isEmpty():
-            return reduce(DataFrame.union, found)
-        found.append(linked(led.where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)").select("a", "b")))
-
-        roots = components(reduce(DataFrame.union, found), "group-components")
-        apart = written(_apart(led.select("a", "b", "size"), roots, percent), "group-apart")
-        found.append(linked(_across_blocks(apart.where(f"n < {HUGE}").join(patterns, "b"), percent).distinct()))
-        rest = written(apart.where(f"n >= {HUGE}").select("a", "b").distinct(), "group-rest")
-        if rest.isEmpty():
-            return reduce(DataFrame.union, found)
-        dealt = written(_with_both(rest, texts, "text").mapInArrow(
-            lambda batches, level=level: _deal(batches, width, percent, counts, level), "id long, probes array<long>, opens array<long>"), "group-dealt")
-        rows = reduce(DataFrame.union, (
-            dealt.select(F.explode(mark).alias("key"), "id", F.lit(mark == "probes").alias("probe"), F.lit(mark == "opens").alias("open"))
-            for mark in ("probes", "opens")))
+    found.append(linked(_pairs(members.where(f"n <= {FEW}"), percent).distinct()))
+    led = written(members.where(f"n > {FEW} and leader.id <> id").select(
+        F.col("leader.id").alias("a"), F.col("leader.size").alias("size_a"), F.col("id").alias("b"), "size").distinct(), "group-led")
+    found.append(linked(led.where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)").select("a", "b")))
+
+    roots = components(reduce(DataFrame.union, found), "group-components")
+    apart = written(_apart(led.select("a", "b", "size"), roots, percent), "group-apart")
+    found.append(linked(_across_blocks(apart.join(signed.select(F.col("doc_id").alias("b"), "short"), "b"), percent).distinct()))
+    return reduce(DataFrame.union, found)
 
 
 def _apart(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -162,27 +148,35 @@ def _apart(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
 
     Linked sets are of like size, so a group falls into classes of size.  Each
     member is in its own class and, marked ``lower``, in the next one.
-    A class whose members are all in one component is left out.
+    A class whose members are all in one component is left out.  ``home`` is the largest
+    component of a class, with ``n_home`` of its ``n`` members.
     """
     steps = F.floor(F.log("size") / (math.log(100 / percent) * 1.0001)).cast("int")
     members = led.join(roots.select(F.col("id").alias("b"), "root"), "b", "left").select(
         "a", "b", "size", F.coalesce("root", "b").alias("root"), steps.alias("step"), F.explode(F.array(F.lit(0), F.lit(1))).alias("lower"))
     members = members.select("a", "b", "size", "root", (F.col("step") + F.col("lower")).alias("class"), (F.col("lower") == 1).alias("lower"))
-    classes = members.groupBy("a", "class").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"), F.bool_and("lower").alias("empty"))
-    return members.join(classes.where("least < most and not empty").select("a", "class", "n"), ["a", "class"])
+    parts = members.groupBy("a", "class", "root").agg(F.count("*").alias("n"), F.bool_and("lower").alias("empty"))
+    classes = parts.groupBy("a", "class").agg(
+        F.sum("n").alias("n"), F.max("n").alias("n_home"), F.max(F.struct("n", "root")).root.alias("home"), F.bool_and("empty").alias("empty"))
+    return members.join(classes.where("n_home < n and not empty").drop("empty"), ["a", "class"])
 
 
 def _across_blocks(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components within the groups led by ``a`` whose patterns allow a link.
 
-    Members are cut into blocks, and every two blocks meet in one group of rows, of
-    about twice ``BLOCK`` members.
+    Members are cut into blocks, and two blocks meet in one group of rows.  The
+    largest component has blocks of its own, which do not meet each other.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("b"), blocks).cast("int")
-    kept = ["a", "class", "b", "root", "size", "lower", "parity"]
-    met = members.select(*kept, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    met = met.select(F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), *kept, "own")
+    block = F.greatest(F.lit(BLOCK), F.least(F.lit(BLOCK * GROWN), F.ceil(F.col("n") / BLOCKS)))
+    home = (F.col("n") > BLOCK) & (F.col("root") == F.col("home"))
+    strays = F.ceil(F.when(F.col("n") > BLOCK, F.col("n") - F.col("n_home")).otherwise(F.col("n")) / block).cast("int")
+    homes = F.when(F.col("n") > BLOCK, F.ceil(F.col("n_home") / block)).otherwise(0).cast("int")
+    place = F.xxhash64("b")
+    own = F.when(home, strays + F.pmod(place, homes)).otherwise(F.pmod(place, strays)).cast("int")
+    met = F.sequence(F.lit(0), F.when(home, strays).otherwise(strays + homes) - 1)
+    kept = ["a", "class", "b", "root", "size", "lower", "short"]
+    members = members.select(*kept, own.alias("own"), F.explode(met).alias("other"))
+    members = members.select(F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), *kept, "own")
 
     def compare(table: pa.Table) -> pa.Table:
         first = table["own"].to_numpy() == table["p"][0].as_py()
@@ -198,14 +192,13 @@ def _across_blocks(members: DataFrame, percent: int) -> DataFrame:
                     pairs.append(np.sort([np.full(len(near), ids[i]), ids_y[near]], axis=0))
         return pa.table(dict(zip("ab", np.concatenate(pairs, axis=1))))
 
-    return met.groupBy("a", "class", "p", "q").applyInArrow(compare, "a long, b long")
+    return members.groupBy("a", "class", "p", "q").applyInArrow(compare, "a long, b long")
 
 
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
     """The pairs of every group whose sizes allow a link, the smaller id as ``a``."""
-    once = F.expr(f"""x.key = y.key and x.probe and y.open and (x.id < y.id or (x.id > y.id and not (x.open and y.probe)))
-        and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)""")
-    return members.alias("x").join(members.alias("y"), once).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    once = F.expr(f"x.key = y.key and x.id < y.id and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
+    return members.alias("x").join(members.alias("y"), once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
@@ -220,10 +213,10 @@ def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
 
 def _by_length(members: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     """Ids, components, sizes, marks and patterns of the members whose patterns are of one length."""
-    lengths = np.array([len(x) for x in members["parity"].to_pylist()])
+    lengths = np.array([len(x) for x in members["short"].to_pylist()])
     for length in np.unique(lengths):
         own = members.filter(pa.array(lengths == length))
-        yield *(own[c].to_numpy() for c in ("b", "root", "size", "lower")), np.frombuffer(b"".join(own["parity"].to_pylist()), np.uint64).reshape(len(own), -1)
+        yield *(own[c].to_numpy() for c in ("b", "root", "size", "lower")), np.frombuffer(b"".join(own["short"].to_pylist()), np.uint64).reshape(len(own), -1)
 
 
 def _folded(one: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
@@ -272,48 +265,10 @@ def _share_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
-def _linked(shared: int, joint: int, percent: int) -> bool:
-    return 100 * shared >= percent * joint
-
-
 def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
         for one, other in zip(shingle_sets(batch.column("text_a"), width), shingle_sets(batch.column("text_b"), width)):
             shared = len(np.intersect1d(one, other, assume_unique=True))
-            alike.append(_linked(shared, len(one) + len(other) - shared, percent))
+            alike.append(100 * shared >= percent * (len(one) + len(other) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-
-def _deal(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray, level: int) -> Iterator[pa.RecordBatch]:
-    """Deal the documents ``b`` of the group that ``a`` leads to smaller groups.
-
-    Linked sets differ in at most ``share`` of the sum of their sizes.  So of
-    two linked sets, one of them not linked to the leader, each shares
-    more than about half of its difference from the leader with the other.
-    That holds for documents near the leader.  Those far from it, which have
-    little in common with it, are grouped by their prefix under a new order.  The two
-    ranges overlap by as much as linked sets can differ, so every linked pair
-    lies within one of them.
-    """
-    share = (100 - percent) / (100 + percent)
-    for batch in batches:
-        rows = []
-        for a, b, lead, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *(shingle_sets(batch.column(k), width) for k in (2, 3))):
-            apart = np.setxor1d(lead, own, assume_unique=True)
-            joint = (len(lead) + len(own) + len(apart)) // 2
-            near = len(lead) / 4
-            reach = near + share * (len(lead) + near) * (1 + 100 / percent) + 1
-            probes = opens = own[:0]
-            seed = mix(np.array([a], np.int64).view(np.uint64))
-            if len(apart) <= reach:
-                needed = max(int((len(apart) + share * (len(lead) - len(own))) / 2 - 1e-6), 0) + 1
-                keys = mix(_ordered(apart, counts, 0) ^ seed)
-                probes, opens = keys[:max(len(apart) - needed + 1, 0)], keys[:0 if _linked(joint - len(apart), joint, percent) else None]
-            if len(apart) > near:
-                keys = mix(prefix(own, counts, MORE_ORDERS + level, percent) + seed)
-                probes, opens = (np.concatenate([x, keys]) for x in (probes, opens))
-            rows.append((b, probes.view(np.int64), opens.view(np.int64)))
-        types = [pa.int64(), *[pa.list_(pa.int64())] * 2]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 3, types)], names=["id", "probes", "opens"])

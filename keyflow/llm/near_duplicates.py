@@ -42,8 +42,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
        Neighbours share the longest prefixes; they are the candidates.
     3. Candidates are compared on their full sets, taken from the whole texts.
     4. A region of the forest (documents that share ``DEPTH`` min-hashes of a
-       tree) may hold more members than compared places.  Such a region is split
-       further, by what its members do not have in common, until all its links are found.
+       tree) may hold more members than compared places.  There, short bit patterns
+       of all members that are still apart are compared, so that no link is missed.
     5. Connected components of the confirmed links give the groups.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of
@@ -98,11 +98,11 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: n
             if len(full):
                 for j, factor in enumerate(factors):
                     leaves[full, j] = mix(np.minimum.reduceat(shingles * factor, bounds[full])) & np.uint64(0xFFFF)
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            types = [pa.int64(), pa.int64(), *[pa.binary()] * 3]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[start:stop], *(pa.array(x.view(np.int64)) for x in (low, high)), binary_column(leaves),
                  *(pa.array(x, kind) for x, kind in zip(zip(*rows), types))],
-                names=["doc_id", "low", "high", "signature", "n_shingles", "weight", "parity", "others"])
+                names=["doc_id", "low", "high", "signature", "n_shingles", "weight", "parity", "short", "others"])
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,10 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: n
             for own in shingle_sets(batch.column(1)[start:stop], width):
                 low, high = (int(x.sum(dtype=np.uint64).view(np.int64)) for x in (own, mix(own)))
                 rows.append((low, high, prefix(own, counts, 0, percent).view(np.int64), *traits(own, counts, percent)))
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), *[pa.binary()] * 3]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[start:stop], *(pa.array(x, kind) for x, kind in zip(zip(*rows), types))],
-                names=["doc_id", "low", "high", "prefix", "n_shingles", "weight", "parity", "others"])
+                names=["doc_id", "low", "high", "prefix", "n_shingles", "weight", "parity", "short", "others"])
 
 
 def document_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,11 +78,12 @@ def test_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 4), (4, 4), (4, 4), (5, 5), (5, 5)]
 
 
-def test_groups_around_several_leaders(spark, monkeypatch):
-    """No group tries all its pairs, so each is split by its differences from a leader again and again."""
-    monkeypatch.setattr(group_links, "HUGE", 0)
-    monkeypatch.setattr(group_links, "FEW", 2)
+@pytest.mark.parametrize("few, block, grown", [(2, 10, 1), (8, 7, 16)])
+def test_groups_of_many_blocks(spark, monkeypatch, few, block, grown):
+    """Groups are cut into many blocks, those of the largest component and those of strays."""
+    for name, value in {"FEW": few, "BLOCK": block, "BLOCKS": 3, "GROWN": grown}.items():
+        monkeypatch.setattr(group_links, name, value)
     rng = random.Random(5)
-    texts = edited(rng, 2, 40, 100, 8)
+    texts = edited(rng, 2, 80, 100, 8) + pages(rng, 140, 6, 5)
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(table(spark, texts)).collect()}
     assert [rows[i] for i in range(len(texts))] == components(texts, 3, 90)
