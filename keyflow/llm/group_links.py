@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
@@ -41,6 +41,8 @@ BLOCK, BLOCKS, GROWN = 500, 64, 16
 PARITY_BITS = 512
 #: How much shorter the patterns are that the blocks of a group exchange.
 SHORTER = 4
+#: Bits that tell which documents stand in pairs.
+MARKS = 1 << 24
 
 #: What is kept of every document's set to compare it with others.
 TRAITS = "n_shingles long, weight long, parity binary, short binary, others binary"
@@ -204,10 +206,18 @@ def _pairs(members: DataFrame, percent: int) -> DataFrame:
 def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
     """Add columns of ``values`` for both documents ``a`` and ``b`` of every row.
 
-    ``pairs`` is a stored table; only the values of its documents are shuffled.
+    ``pairs`` is a stored table.  Each of its ids sets one of ``MARKS`` bits, and only values
+    whose bit is set are shuffled.  The bits are at most ``MARKS / 64`` rows, so they are broadcast.
     """
-    one, other = (
-        values.select(F.col("doc_id").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in names)).join(pairs.select(x), x, "left_semi") for x in "ab")
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(MARKS))
+
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    marks = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place("id").alias("place")).groupBy(
+        F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = values.select("doc_id", *names, place("doc_id").alias("place")).withColumn("word", F.floor(F.col("place") / 64)).join(
+        F.broadcast(marks), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    one, other = (marked.select(F.col("doc_id").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in names)) for x in "ab")
     return pairs.join(one, "a").join(other, "b").select(*pairs.columns, *(f"{name}_{x}" for name in names for x in "ab"))
 
 

@@ -51,8 +51,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90
     members = written(signed.select("doc_id", *same_set).join(classes, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "similar-classes")
 
-    signed = signed.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
-    groups = signed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
+    prefixes = signed.select("doc_id", "prefix").join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    groups = prefixes.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
     links = links_in_groups(groups, signed, texts, shingle_words, percent, counts)
     roots = components(links, "similar-components").select(F.col("id").alias("class_id"), "root")
     return members.join(roots, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"))
