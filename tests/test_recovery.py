@@ -1,8 +1,10 @@
 """Partial runs, cut-off writes and odd lines never lose or stop anything silently."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow.operators import rolling, routing
 from keyflow.plans import readings
 from keyflow.sinks.keyed import read_keyed_table, upsert_keyed_table
 from keyflow.sources.lines import ingest_lines
@@ -39,8 +41,6 @@ def test_unfinished_version_of_a_keyed_table_is_passed_over(spark, scratch):
 
 
 def test_late_fall_does_not_remove_a_due_alert():
-    import pandas as pd
-
     class Clock:
         now = 0
 
@@ -87,3 +87,10 @@ def test_shuffled_readings_are_even(spark, data_root):
     rows = readings.shuffle_readings(spark, f"{data_root}/sf0.001").where(F.col("id") == "20417")
     sizes = [r["count"] for r in rows.groupBy("partition").count().collect()]
     assert len(sizes) == 4 and min(sizes) > 0.15 * sum(sizes)
+
+
+def test_long_histories_are_made_by_all_tasks(spark):
+    rows = spark.range(800).select(F.col("id").alias("seq"), F.lit("a").alias("id"))
+    lists = rolling.keyed_history(rows).select(F.size("history").alias("n"), F.spark_partition_id().alias("task"))
+    work = [r.n for r in lists.groupBy("task").agg(F.sum("n").alias("n")).collect()]
+    assert sum(work) == 800 * 801 // 2 and max(work) < sum(work) / 4

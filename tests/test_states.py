@@ -7,7 +7,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators import alerts, changelog, rolling, states, windows
+from keyflow.operators import alerts, changelog, rolling, scan, states, windows
 from tests.models import distinct_in_order
 
 SCHEMA = "seq long, id string, timestamp long, temperature double"
