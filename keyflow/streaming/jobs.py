@@ -11,6 +11,7 @@ stopped: offsets, state and sink commits live in the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,9 +203,9 @@ def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
              trigger: str = "1 second", fmt: str = "parquet", timeout_s: float | None = None) -> None:
     """Run a processing-time query until its input is drained and timers had time to fire.
 
-    Processing-time timers fire on the wall clock in later micro-batches, so
-    after the last batch with input the query keeps triggering for
-    ``settle_s`` seconds before it is stopped.  With ``timeout_s`` the run
+    Processing-time timers fire on the wall clock in later micro-batches, so the
+    query is stopped after a whole micro-batch that began at least ``settle_s``
+    seconds after the last one with input, however long each of them takes.  With ``timeout_s`` the run
     ends in a ``TimeoutError`` when that passes first.
     """
     import time
@@ -212,7 +213,7 @@ def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
     query = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .trigger(processingTime=trigger).format(fmt).option("path", path).start())
     started = time.monotonic()
-    drained_at = None
+    last_input = None
     try:
         while True:
             if timeout_s is not None and time.monotonic() - started >= timeout_s:
@@ -220,14 +221,12 @@ def run_live(df: DataFrame, checkpoint: str, path: str, settle_s: float,
             time.sleep(0.5)
             if query.exception():
                 break
-            last = query.lastProgress
-            if last is None:
-                continue
-            if last.get("numInputRows", 0) == 0 and drained_at is None:
-                drained_at = time.monotonic()
-            elif last.get("numInputRows", 0) > 0:
-                drained_at = None
-            if drained_at is not None and time.monotonic() - drained_at >= settle_s:
+            began = None
+            for batch in query.recentProgress:
+                began = datetime.fromisoformat(batch["timestamp"])
+                if last_input is None or batch["numInputRows"] > 0:
+                    last_input = began
+            if began and (began - last_input).total_seconds() >= settle_s:
                 break
     finally:
         query.stop()

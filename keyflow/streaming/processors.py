@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -23,7 +24,9 @@ class RisingAlertProcessor(StatefulProcessor):
     """Processing-time alert: the key's value rose and did not fall for ``interval_ms``.
 
     A rise with no pending timer registers one at now + interval, a fall
-    deletes it, and an expired timer emits the alert.
+    deletes it, and an expired timer emits the alert.  All rows of a micro-batch
+    share one ``now``, so of a key's rises and falls in it only the timer that is
+    left counts; the state store is told of that one alone.
     """
 
     OUTPUT = "id string, fired_at timestamp, message string"
@@ -54,15 +57,17 @@ class RisingAlertProcessor(StatefulProcessor):
             self.handle.deleteTimer(timer)
             yield self._alert(key, timer)
             timer = None
-        for v in pdf["temperature"].to_numpy(dtype=float):
-            if v > last and timer is None:
-                timer = now + self.interval_ms
-                self.handle.registerTimer(timer)
-            elif v < last and timer is not None:
+        values = np.concatenate([[last], pdf["temperature"].to_numpy(dtype=float)])
+        rises, falls = values[1:] > values[:-1], np.flatnonzero(values[1:] < values[:-1])
+        if falls.size:
+            if timer is not None:
                 self.handle.deleteTimer(timer)
                 timer = None
-            last = v
-        self.state.update((int(pdf["seq"].iloc[-1]), float(last), timer))
+            rises = rises[falls[-1] + 1:]
+        if timer is None and rises.any():
+            timer = now + self.interval_ms
+            self.handle.registerTimer(timer)
+        self.state.update((int(pdf["seq"].iloc[-1]), float(values[-1]), timer))
 
     def _alert(self, key, fired: int) -> pd.DataFrame:
         return pd.DataFrame({"id": [key[0]], "fired_at": [pd.Timestamp(fired, unit="ms", tz="UTC")],

@@ -77,6 +77,48 @@ def test_late_fall_does_not_remove_a_due_alert():
     assert [len(x) for x in fired] == [1] and not alert.handle.timers
 
 
+def test_live_rising_alert_sets_one_timer_per_batch():
+    """Whatever a sensor's readings do in one micro-batch, the state store hears of one timer."""
+    class State:
+        value = None
+
+        def exists(self):
+            return self.value is not None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    class Clock:
+        def getCurrentProcessingTimeInMs(self):
+            return 1000
+
+    class Handle:
+        calls = []
+
+        def registerTimer(self, at):
+            self.calls.append(("register", at))
+
+        def deleteTimer(self, at):
+            self.calls.append(("delete", at))
+
+    alert = RisingAlertProcessor(10)
+    alert.state, alert.handle = State(), Handle()
+
+    def send(start, *values):
+        rows = pd.DataFrame({"seq": range(start, start + len(values)), "id": "a", "temperature": values})
+        assert list(alert.handleInputRows(("a",), iter([rows]), Clock())) == []
+        calls, alert.handle.calls = alert.handle.calls, []
+        return calls
+
+    assert send(0, *[1.0, 2.0, 1.0] * 50, 3.0) == [("register", 11_000)]
+    assert send(200, 3.0, 4.0) == []
+    assert send(210, 5.0, 4.0, 4.0) == [("delete", 11_000)]
+    assert send(220, 4.0, 3.0) == [] and alert.state.value == (221, 3.0, None)
+
+
 def test_side_output_is_a_folder_of_its_own(spark, data_root, scratch):
     readings.low_temp_side_output(spark, f"{data_root}/sf0.001", f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/out/output=main").where("temperature <= 30").isEmpty()
