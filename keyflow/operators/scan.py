@@ -36,6 +36,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,10 +162,11 @@ def _with_bucket(df: DataFrame, keys: list[str], order_col: str, bucket_rows: in
 
 
 def _windowed(rows: DataFrame, part: list[str], order: list[str], dedupe: bool) -> tuple[DataFrame, WindowSpec]:
-    """Rows with repeated order values dropped, and the window over each part."""
+    """Rows that repeat all order values dropped, and the window over each part."""
     w = Window.partitionBy(*part).orderBy(*order)
     if dedupe:
-        repeat = F.coalesce(F.lag(order[0]).over(w) == F.col(order[0]), F.lit(False))
+        same = [F.lag(c).over(w) == F.col(c) for c in order]
+        repeat = F.coalesce(reduce(and_, same), F.lit(False))
         rows = rows.withColumn("_kf_repeat", repeat).where(~F.col("_kf_repeat")).drop("_kf_repeat")
     return rows, w
 
@@ -176,8 +179,8 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     ``keys`` may be empty for one global running value (its bucket summary
     holds at most ``max_buckets`` rows and is broadcast).  ``order`` must
-    be unique per key once ``dedupe`` has removed rows repeating the first
-    order column.  Returns ``df``'s columns plus one column per spec.
+    be unique per key once ``dedupe`` has removed rows repeating all its
+    columns (rows with a null there repeat none).  Returns ``df``'s columns plus one column per spec.
 
     With ``keep_bucket`` the bucket column is kept in the output; a second
     scan over that output then reuses it, and with it the partitioning, so
@@ -255,7 +258,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def _earlier_buckets(bucketed: DataFrame, rows: DataFrame, keys: list[str], part: list[str],
                      specs: Sequence[Running], summary_aggs: list[Column], raw_aggs: list[Column],
                      dedupe: bool, chained: bool) -> DataFrame:
-    """Per bucket of a split key, the aggregates of all its earlier buckets.
+    """Per bucket of a split key, the aggregates of all its earlier buckets (``next``: the later bucket's first value).
 
     When every value is exact on the raw rows (no copies to drop, or only
     copy-insensitive values such as max, first and previous), the summary is a

@@ -12,7 +12,7 @@ from keyflow.operators.routing import read_output, union_all, write_outputs
 from keyflow.operators.states import with_latest
 from keyflow.sources.kafka import MESSAGES, decode_values, header_text, salvaged_records, topic_readings, value_text
 from keyflow.sources.lines import QUARANTINED_LINES, READING_LINES, ingest_lines, parse_lines, route_lines
-from keyflow.sources.readings import distinct_valid_readings
+from keyflow.sources.readings import distinct_valid_readings, valid_readings
 from keyflow.session import run_dir
 from keyflow.sinks.files import READ_CSV_OPTIONS
 from keyflow.sinks.keyed import publish, write_snapshot
@@ -257,9 +257,9 @@ def readings_against_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     ``judgement`` is ``unknown`` without such a value, ``jump`` if the two
     differ by more than 10 degrees, else ``ok``.
     """
-    rows = distinct_valid_readings(read_table(spark, data_dir, "sensor_readings")).select("seq", "id", "temperature", "arrival_time")
+    rows = valid_readings(read_table(spark, data_dir, "sensor_readings")).select("seq", "id", "temperature", "arrival_time")
     topic = topic_readings(read_table(spark, data_dir, "topic_messages"))[0].select("id", "record_time", "offset", "partition", "temperature")
-    judged = with_latest(rows, topic, "arrival_time", "record_time", ["offset", "partition"])
+    judged = with_latest(rows, topic, "arrival_time", "record_time", ["offset", "partition"], unique="seq")
     known = F.col("latest.temperature")
     judgement = F.when(known.isNull(), "unknown").when(F.abs(F.col("temperature") - known) > 10, "jump").otherwise("ok")
     return judged.select("seq", "id", "temperature", known.alias("topic_temperature"),

@@ -111,3 +111,21 @@ def test_history_of_versions(spark, bucket_rows):
         history = spark.createDataFrame(history.collect(), history.schema)
     got = history.select("id", "version", "temp", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"))
     assert sorted(map(list, got.collect()), key=str) == sorted(want, key=str)
+
+
+def row_shuffles(df):
+    """Shuffles of a plan in which no aggregate has made the rows fewer."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return sum("Exchange hashpartitioning" in line and "Aggregate" not in below for line, below in zip(lines, lines[1:]))
+
+
+@pytest.mark.parametrize("bucket_rows", BUCKETS)
+def test_latest_update_for_redelivered_rows(spark, bucket_rows):
+    """Copies are dropped while updates are carried into the rows, without a shuffle of their own."""
+    rows = spark.createDataFrame([(seq, "a", seq // 3) for seq in range(30)] * 2, "seq long, id string, at long")
+    updates = spark.createDataFrame([("a", 4, 1), ("a", 4, 2)], "id string, at long, offset long")
+    at = F.timestamp_seconds("at").alias("at")
+    got = states.with_latest(rows.select("seq", "id", at), updates.select("id", at.alias("sent"), "offset"),
+                             "at", "sent", ["offset"], unique="seq", bucket_rows=bucket_rows)
+    assert bucket_rows == 3 or row_shuffles(got) == 1
+    assert sorted((r.seq, r.latest and r.latest.offset) for r in got.collect()) == [(seq, 2 if seq >= 12 else None) for seq in range(30)]
