@@ -71,15 +71,22 @@ def updated_history(history: DataFrame, rows: DataFrame, *, bucket_rows: int = D
     the current version at its ``arrival_time`` and opens the next.  Readings up to
     the current version's ``seq`` are skipped.  Those applied after it did not change
     the value and would not do so again, so applying readings twice changes nothing.
+
+    Only readings up to the largest ``seq`` in the history are held against their
+    key's version.  All others are new, and are shuffled once, by key: the scans
+    that find, number and close the versions share that partitioning.
     """
     current = history.where("valid_to is null")
+    newest = F.lit(current.select(F.max("seq")).first()[0])
     last = current.select("id", F.col("seq").alias("_last"))
-    new = rows.join(last, "id", "left").where("_last is null or seq > _last").select(
+    again = rows.where(F.col("seq") <= newest).join(last, "id", "left").where("_last is null or seq > _last").drop("_last")
+    new = rows.where(F.coalesce(F.col("seq") > newest, F.lit(True))).unionByName(again).select(
         "id", "seq", F.col("temperature").alias("temp"), F.col("arrival_time").alias("valid_from"), F.lit(None).cast("long").alias("_first"))
     both = current.select("id", "seq", "temp", "valid_from", F.col("version").alias("_first")).unionByName(new)
-    marked = keyed_running(both, ["id"], ["seq"], [Running("_before", "prev", "temp")], dedupe=True, bucket_rows=bucket_rows)
-    opened = marked.where("_first is not null or not (temp <=> _before)").drop("_before").withColumn("_back", -F.col("seq"))
-    opened = keyed_running(opened, ["id"], ["seq"], [Running("_n", "count"), Running("_start", "max", "_first")], bucket_rows=bucket_rows)
-    opened = keyed_running(opened, ["id"], ["_back"], [Running("valid_to", "prev", "valid_from")], bucket_rows=bucket_rows)
+    marked = keyed_running(both, ["id"], ["seq"], [Running("_before", "prev", "temp")], dedupe=True,
+                           bucket_rows=bucket_rows, keep_bucket=True)
+    opened = marked.where("_first is not null or not (temp <=> _before)").drop("_before")
+    opened = keyed_running(opened, ["id"], ["seq"], [Running("_n", "count"), Running("_start", "max", "_first"),
+                                                    Running("valid_to", "next", "valid_from")], bucket_rows=bucket_rows)
     version = (F.coalesce("_start", F.lit(1)) + F.col("_n") - 1).alias("version")
     return history.where("valid_to is not null").unionByName(opened.select("id", version, "temp", "valid_from", "valid_to", "seq"))

@@ -211,3 +211,14 @@ def test_rising_alert_does_not_gather_the_readings_of_a_stuck_sensor(spark):
         "seq", "id", "temperature", "timestamp_seconds(timestamp) AS arrival_time")
     got = sorted((r.id, int(r.fired_at.timestamp())) for r in alerts.rising_alert(df, 10, bucket_rows=100).collect())
     assert got == models.rising(rows, 10) == [("k", 10)]
+
+
+@pytest.mark.parametrize("bucket_rows", [3, 1 << 20])
+def test_next_value_of_a_key(spark, bucket_rows):
+    """Null values are values; only the last row has none after it."""
+    rows = [(i, "ab"[i % 3 == 0], None if i % 5 == 0 else i) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, id string, v long")
+    got = keyed_running(df, ["id"], ["seq"], [Running("after", "next", "v")], bucket_rows=bucket_rows).collect()
+    for r in got:
+        later = [v for seq, key, v in rows if key == r.id and seq > r.seq]
+        assert r.after == (later[0] if later else None)

@@ -129,3 +129,13 @@ def test_latest_update_for_redelivered_rows(spark, bucket_rows):
                              "at", "sent", ["offset"], unique="seq", bucket_rows=bucket_rows)
     assert bucket_rows == 3 or row_shuffles(got) == 1
     assert sorted((r.seq, r.latest and r.latest.offset) for r in got.collect()) == [(seq, 2 if seq >= 12 else None) for seq in range(30)]
+
+
+def test_history_looks_for_hot_keys_once(spark, monkeypatch):
+    """Each search runs all that came before it again, shuffles included."""
+    searches = []
+    monkeypatch.setattr(scan, "_hot_keys", lambda *args: searches.append(args))
+    history = spark.createDataFrame([("a", 1, 1.0, None, None, -1)], changelog.HISTORY)
+    rows = spark.range(50).select(F.col("id").alias("seq"), F.lit("a").alias("id"), (F.col("id") % 7).cast("double").alias("temperature"),
+                                  F.timestamp_seconds("id").alias("arrival_time"))
+    assert changelog.updated_history(history, rows).count() == 51 and len(searches) == 1
