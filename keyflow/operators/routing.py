@@ -63,9 +63,15 @@ def labelled(df: DataFrame, label: str, column: str = "label") -> DataFrame:
     return df.withColumn(column, F.lit(label))
 
 
-def shuffle_rows(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows evenly over ``n`` partitions (round robin), keys ignored."""
-    return df.repartition(n)
+def shuffle_rows(df: DataFrame, n: int, column: str = "partition") -> DataFrame:
+    """Spread rows evenly over ``n`` partitions (round robin), keys ignored; ``column`` is a row's partition.
+
+    A partition is dealt in slices, each read by a task of its own, so that with
+    few partitions a task does not grow to an ``n``-th of all rows.  There are
+    about as many slices as the session has shuffle partitions.
+    """
+    slices = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n)
+    return df.repartition(n * slices).withColumn(column, F.spark_partition_id() % n)
 
 
 def partition_by_key(df: DataFrame, n: int, key: str = "id") -> DataFrame:

@@ -131,6 +131,12 @@ def test_shuffled_readings_are_even(spark, data_root):
     assert len(sizes) == 4 and min(sizes) > 0.15 * sum(sizes)
 
 
+def test_shuffled_partitions_are_read_by_several_tasks(spark):
+    rows = routing.shuffle_rows(spark.range(4000), 2).withColumn("task", F.spark_partition_id())
+    tasks = rows.groupBy("partition", "task").count().collect()
+    assert {r.partition for r in tasks} == {0, 1} and max(r["count"] for r in tasks) < 1000
+
+
 def test_long_histories_are_made_by_all_tasks(spark):
     rows = spark.range(800).select(F.col("id").alias("seq"), F.lit("a").alias("id"))
     lists = rolling.keyed_history(rows).select(F.size("history").alias("n"), F.spark_partition_id().alias("task"))
