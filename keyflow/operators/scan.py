@@ -102,17 +102,22 @@ def order_bucket(df: DataFrame, order_col: str, bucket_rows: int = DEFAULT_BUCKE
     its filters need), and enter the plan as literals, so every branch of
     the plan buckets identically.
     """
+    return _order_buckets(df, order_col, bucket_rows, max_buckets)[0]
+
+
+def _order_buckets(df: DataFrame, order_col: str, bucket_rows: int, max_buckets: int) -> tuple[Column, int]:
+    """The column of :func:`order_bucket` and the number of buckets."""
     if bucket_rows < 1 or max_buckets < 1:
         raise ValueError("bucket_rows and max_buckets must be positive")
     o = F.col(order_col)
     bounds, n = df.select(F.percentile_approx(o, _OUTER, 10_000), F.count(o)).first()
     if not n:
-        return F.lit(0).cast("bigint")
+        return F.lit(0).cast("bigint"), 1
     n_buckets = min(max_buckets, -(-n // bucket_rows))
     bucket = _clamped_bucket(o, *(F.lit(x).cast("bigint") for x in (*bounds, n_buckets)))
     # Non-nullable, so a join on it infers no filter on one side only and
     # both branches of a plan can share one shuffle.
-    return F.coalesce(bucket, F.lit(0).cast("bigint"))
+    return F.coalesce(bucket, F.lit(0).cast("bigint")), n_buckets
 
 
 def _hot_keys(df: DataFrame, keys: list[str], order_col: str, bucket_rows: int) -> DataFrame | None:
@@ -143,12 +148,15 @@ def _with_bucket(df: DataFrame, keys: list[str], order_col: str, bucket_rows: in
     """``df`` with its bucket column, and whether any rows are split into buckets.
 
     Rows of keys that are not split have bucket ``_WHOLE``.  The column's
-    metadata says whether there are others, for a later scan over its output.
+    metadata says whether there are others, for a later scan over its output,
+    and into how many tasks a scan without a key deals its buckets.
     """
     if _B in df.columns:
         return df, df.schema[_B].metadata["split"]
+    tasks = 1
     if not keys:
-        bucket, split = order_bucket(df, order_col, min(bucket_rows, GLOBAL_BUCKET_ROWS), max_buckets), True
+        bucket, n_buckets = _order_buckets(df, order_col, min(bucket_rows, GLOBAL_BUCKET_ROWS), max_buckets)
+        split, tasks = True, min(n_buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     else:
         hot = _hot_keys(df, keys, order_col, bucket_rows)
         bucket, split = F.lit(_WHOLE).cast("bigint"), hot is not None
@@ -158,7 +166,7 @@ def _with_bucket(df: DataFrame, keys: list[str], order_col: str, bucket_rows: in
             cut = _clamped_bucket(F.col(order_col), F.col("_kf_lo"), F.col("_kf_hi"), F.col("_kf_n"))
             bucket = F.when(F.col("_kf_n").isNotNull(), cut).otherwise(bucket)
             bucket = F.coalesce(bucket, F.lit(_WHOLE).cast("bigint"))
-    df = df.withColumn(_B, bucket).withMetadata(_B, {"split": split})
+    df = df.withColumn(_B, bucket).withMetadata(_B, {"split": split, "tasks": tasks})
     return df.drop("_kf_n", "_kf_lo", "_kf_hi"), split
 
 
@@ -192,7 +200,11 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     chained = _B in df.columns
     bucketed, split = _with_bucket(df, keys, order[0], bucket_rows, max_buckets)
     part = [*keys, _B] if split else keys
-    rows, w = _windowed(bucketed, part, order, dedupe)
+    tasks = bucketed.schema[_B].metadata["tasks"]
+    # A set number of tasks: adaptive coalescing would join buckets, and a task's
+    # sort would hold many times the rows of one.
+    dealt = bucketed.repartition(tasks, _B) if tasks > 1 and not chained else bucketed
+    rows, w = _windowed(dealt, part, order, dedupe)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn(_P, F.row_number().over(w))
@@ -223,6 +235,11 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             rows = rows.withColumn(f"_kf_w_{s.name}", F.lag(c).over(w))
             summary_aggs.append(F.max_by(c, _P).alias(f"_kf_t_{s.name}"))
             raw_aggs.append(F.max_by(c, order_key).alias(f"_kf_t_{s.name}"))
+        elif s.kind == "next":
+            # In a struct, so that a null at the next row differs from no next row in the bucket.
+            rows = rows.withColumn(f"_kf_w_{s.name}", F.lead(F.struct(c.alias("v"))).over(w))
+            summary_aggs.append(F.min_by(F.struct(c.alias("v")), _P).alias(f"_kf_t_{s.name}"))
+            raw_aggs.append(F.min_by(F.struct(c.alias("v")), order_key).alias(f"_kf_t_{s.name}"))
 
     if split:
         rows = rows.join(F.broadcast(_earlier_buckets(bucketed, rows, keys, part, specs, summary_aggs, raw_aggs,
@@ -235,11 +252,6 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         out = [c if n in part else F.when(pos > 0, c).otherwise(F.col(f"_kf_last.{n}")).alias(n)
                for n, c in zip(base_cols, out)]
     for s in specs:
-        elif s.kind == "next":
-            # In a struct, so that a null at the next row differs from no next row in the bucket.
-            rows = rows.withColumn(f"_kf_w_{s.name}", F.lead(F.struct(c.alias("v"))).over(w))
-            summary_aggs.append(F.min_by(F.struct(c.alias("v")), _P).alias(f"_kf_t_{s.name}"))
-            raw_aggs.append(F.min_by(F.struct(c.alias("v")), order_key).alias(f"_kf_t_{s.name}"))
         if s.kind == "count":
             out.append((earlier + pos).alias(s.name))
             continue
@@ -253,6 +265,8 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 value = F.greatest(p, value)
             elif s.kind == "first":
                 value = F.when(earlier > 0, p).otherwise(value)
+            elif s.kind == "next":
+                value = F.coalesce(value, p)
             else:  # prev
                 value = F.when(pos == 1, p).otherwise(value)
         out.append((value["v"] if s.kind == "next" else value).alias(s.name))
@@ -265,8 +279,6 @@ def _earlier_buckets(bucketed: DataFrame, rows: DataFrame, keys: list[str], part
                      specs: Sequence[Running], summary_aggs: list[Column], raw_aggs: list[Column],
                      dedupe: bool, chained: bool) -> DataFrame:
     """Per bucket of a split key, the aggregates of all its earlier buckets (``next``: the later bucket's first value).
-            elif s.kind == "next":
-                value = F.coalesce(value, p)
 
     When every value is exact on the raw rows (no copies to drop, or only
     copy-insensitive values such as max, first and previous), the summary is a
@@ -309,6 +321,8 @@ def _earlier_buckets(bucketed: DataFrame, rows: DataFrame, keys: list[str], part
             prefix.append(F.first(t).over(before).alias(f"_kf_p_{s.name}"))
         elif s.kind == "prev":
             prefix.append(F.lag(t).over(ws).alias(f"_kf_p_{s.name}"))
+        elif s.kind == "next":
+            prefix.append(F.lead(t).over(ws).alias(f"_kf_p_{s.name}"))
     summary = summary.select(*prefix)
     for name in sums:
         # Exclusive prefix as the previous bucket's inclusive prefix, so the
@@ -321,8 +335,6 @@ def keyed_count_window_mean(df: DataFrame, keys: Sequence[str], order: Sequence[
                             value: str, size: int, slide: int, *, dedupe: bool = False,
                             bucket_rows: int = DEFAULT_BUCKET_ROWS,
                             max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
-        elif s.kind == "next":
-            prefix.append(F.lead(t).over(ws).alias(f"_kf_p_{s.name}"))
     """Count-window mean per key: at every ``slide``-th row, the mean of the last ``size``.
 
     Adds ``n`` (the row's number within its key) and ``avg_<value>`` and

@@ -213,6 +213,12 @@ def test_rising_alert_does_not_gather_the_readings_of_a_stuck_sensor(spark):
     assert got == models.rising(rows, 10) == [("k", 10)]
 
 
+def test_buckets_of_a_global_scan_stay_in_tasks_of_their_own(spark):
+    rows = keyed_running(spark.range(8000), [], ["id"], [Running("before", "prev_max", "id")], bucket_rows=500)
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 8000 and max(r["count"] for r in tasks) < 4000
+
+
 @pytest.mark.parametrize("bucket_rows", [3, 1 << 20])
 def test_next_value_of_a_key(spark, bucket_rows):
     """Null values are values; only the last row has none after it."""
