@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
@@ -41,6 +41,8 @@ BLOCK, BLOCKS, GROWN = 500, 64, 16
 PARITY_BITS = 512
 #: How much shorter the patterns are that the blocks of a group exchange.
 SHORTER = 4
+#: Bytes of patterns that are compared in one step, or one pattern with a block.
+COMPARED_BYTES = 1 << 22
 #: Bits that tell which documents stand in pairs.
 MARKS = 1 << 24
 
@@ -121,41 +123,57 @@ def links_in_groups(groups: DataFrame, signed: DataFrame, texts: DataFrame, widt
                     known: DataFrame | None = None) -> DataFrame:
     """Links that connect whatever all links within the groups connect.
 
-    ``groups`` has a row ``key``, ``id`` for each document of a group.  ``signed``
-    has ``doc_id`` and the columns of ``TRAITS``, ``texts`` has ``doc_id`` and ``text``.
-    ``known`` links are returned as well.
+    ``groups`` has a row ``key``, ``id``, ``size``, ``weight`` for each document of a
+    group, the latter two being its ``n_shingles`` and ``weight``.  ``signed`` has ``doc_id``
+    and the columns of ``TRAITS``, ``texts`` has ``doc_id`` and ``text``.  ``known`` links
+    are returned as well.
     """
     def linked(pairs: DataFrame) -> DataFrame:
         return confirmed_links(written(pairs, "group-pairs"), signed, texts, width, percent)
 
-    sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "weight")
-    # Most keys belong to one document, so they are dropped by a small aggregate first.
-    shared = groups.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
-    rows = written(groups.select("key", "id").join(shared, "key").join(sizes, "id"), "group-members")
-    members = rows.join(rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("weight", "id", "size")).alias("leader")), "key")
+    members = written(_members(groups), "group-members")
     found = [] if known is None else [known]
-    found.append(linked(_pairs(members.where(f"n <= {FEW}"), percent).distinct()))
+    found.append(linked(_pairs(members, percent).distinct()))
     led = written(members.where(f"n > {FEW} and leader.id <> id").select(
         F.col("leader.id").alias("a"), F.col("leader.size").alias("size_a"), F.col("id").alias("b"), "size").distinct(), "group-led")
     found.append(linked(led.where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)").select("a", "b")))
 
     roots = components(reduce(DataFrame.union, found), "group-components")
     apart = written(_apart(led.select("a", "b", "size"), roots, percent), "group-apart")
-    found.append(linked(_across_blocks(apart.join(signed.select(F.col("doc_id").alias("b"), "short"), "b"), percent).distinct()))
+    patterns = likely_among(signed.select("doc_id", "short"), apart.select(F.col("b").alias("id"))).withColumnRenamed("doc_id", "b")
+    found.append(linked(_across_blocks(apart.join(patterns, "b"), percent).distinct()))
     return reduce(DataFrame.union, found)
 
 
+def _members(groups: DataFrame) -> DataFrame:
+    """The members of each group of several documents, with the group's size ``n`` and ``leader``.
+
+    In groups of a few, ``later`` holds the members with larger ids.  All this is found
+    where the rows of a key meet, so they are shuffled once.
+    """
+    by_id = Window.partitionBy("key").orderBy("id")
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = groups.where("id is not null").select(
+        "key", "id", "size", F.min("id").over(whole).alias("least"), F.max("id").over(whole).alias("most"),
+        F.count("*").over(whole).alias("n"), F.max(F.struct("weight", "id", "size")).over(whole).alias("leader")).where("least < most")
+    later = F.collect_list(F.struct("id", "size")).over(by_id.rowsBetween(1, FEW))
+    return shared.withColumn("later", later).select("id", "size", "n", "leader", F.when(F.col("n") <= FEW, F.col("later")).alias("later"))
+
+
 def _apart(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Members of each led group whose links to other components are still to be found.
 
-    Linked sets are of like size, so a group falls into classes of size.  Each
-    member is in its own class and, marked ``lower``, in the next one.
+    Linked sets are of like size, so a group of more than ``BLOCK`` falls into classes of
+    size.  Each member is in its own class and, marked ``lower``, in the next one.
+    A smaller group is one class: many tiny ones would take longer than its few pairs.
     A class whose members are all in one component is left out.  ``home`` is the largest
     component of a class, with ``n_home`` of its ``n`` members.
     """
-    steps = F.floor(F.log("size") / (math.log(100 / percent) * 1.0001)).cast("int")
-    members = led.join(roots.select(F.col("id").alias("b"), "root"), "b", "left").select(
-        "a", "b", "size", F.coalesce("root", "b").alias("root"), steps.alias("step"), F.explode(F.array(F.lit(0), F.lit(1))).alias("lower"))
+    large = led.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("a", F.lit(True).alias("large"))
+    steps = F.when(F.col("large"), F.floor(F.log("size") / (math.log(100 / percent) * 1.0001))).otherwise(0).cast("int")
+    places = F.when(F.col("large"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    members = led.join(F.broadcast(large), "a", "left").join(roots.select(F.col("id").alias("b"), "root"), "b", "left").select(
+        "a", "b", "size", F.coalesce("root", "b").alias("root"), steps.alias("step"), F.explode(places).alias("lower"))
     members = members.select("a", "b", "size", "root", (F.col("step") + F.col("lower")).alias("class"), (F.col("lower") == 1).alias("lower"))
     parts = members.groupBy("a", "class", "root").agg(F.count("*").alias("n"), F.bool_and("lower").alias("empty"))
     classes = parts.groupBy("a", "class").agg(
@@ -188,35 +206,44 @@ def _across_blocks(members: DataFrame, percent: int) -> DataFrame:
         for ids, roots, sizes, lower, patterns in _by_length(one):
             for ids_y, roots_y, sizes_y, lower_y, patterns_y in _by_length(other):
                 bits, bits_y = _folded(patterns, patterns_y)
-                for i in range(len(ids)):
-                    near = np.flatnonzero((roots[i] != roots_y) & ~(lower[i] & lower_y))
-                    near = near[_may_link(bits[i], bits_y[near], sizes[i] + sizes_y[near], percent)]
-                    pairs.append(np.sort([np.full(len(near), ids[i]), ids_y[near]], axis=0))
+                step = max(1, COMPARED_BYTES // bits_y.nbytes)
+                for start in range(0, len(ids), step):
+                    own = slice(start, start + step), None
+                    alike = 100 * np.minimum(sizes[own], sizes_y) >= percent * np.maximum(sizes[own], sizes_y)
+                    i, j = np.nonzero(alike & (roots[own] != roots_y) & ~(lower[own] & lower_y))
+                    i += start
+                    near = _may_link(bits[i], bits_y[j], sizes[i] + sizes_y[j], percent)
+                    pairs.append(np.sort([ids[i[near]], ids_y[j[near]]], axis=0))
         return pa.table(dict(zip("ab", np.concatenate(pairs, axis=1))))
 
     return members.groupBy("a", "class", "p", "q").applyInArrow(compare, "a long, b long")
 
 
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of every group whose sizes allow a link, the smaller id as ``a``."""
-    once = F.expr(f"x.key = y.key and x.id < y.id and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
-    return members.alias("x").join(members.alias("y"), once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    """The pairs of every group of a few whose sizes allow a link, the smaller id as ``a``."""
+    pairs = members.select("id", "size", F.explode("later").alias("other"))
+    alike = f"id < other.id and 100 * least(size, other.size) >= {percent} * greatest(size, other.size)"
+    return pairs.where(alike).select(F.col("id").alias("a"), F.col("other.id").alias("b"))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
-    """Add columns of ``values`` for both documents ``a`` and ``b`` of every row.
+def likely_among(values: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``values`` whose ``doc_id`` is an ``id`` of ``ids``, and some others.
 
-    ``pairs`` is a stored table.  Each of its ids sets one of ``MARKS`` bits, and only values
-    whose bit is set are shuffled.  The bits are at most ``MARKS / 64`` rows, so they are broadcast.
+    Each id sets one of ``MARKS`` bits, and only values whose bit is set are kept, so that they
+    need no shuffle.  The bits are at most ``MARKS / 64`` rows, so they are broadcast.
     """
     def place(name: str) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(MARKS))
 
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
-    marks = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place("id").alias("place")).groupBy(
-        F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = values.select("doc_id", *names, place("doc_id").alias("place")).withColumn("word", F.floor(F.col("place") / 64)).join(
-        F.broadcast(marks), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    marks = ids.select(place("id").alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = values.withColumn("place", place("doc_id")).withColumn("word", F.floor(F.col("place") / 64))
+    return marked.join(F.broadcast(marks), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(*values.columns)
+
+
+def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
+    """Add columns of ``values`` for both documents ``a`` and ``b`` of every row of the stored table ``pairs``."""
+    marked = likely_among(values.select("doc_id", *names), pairs.select(F.explode(F.array("a", "b")).alias("id")))
     one, other = (marked.select(F.col("doc_id").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in names)) for x in "ab")
     return pairs.join(one, "a").join(other, "b").select(*pairs.columns, *(f"{name}_{x}" for name in names for x in "ab"))
 

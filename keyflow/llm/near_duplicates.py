@@ -58,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     members = written(signed.select("doc_id", *same_set).join(classes, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "near-duplicate-classes")
-    forest = signed.where("n_shingles > 0").select("doc_id", "signature").join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    forest = signed.where("n_shingles > 0").select("doc_id", "signature", "n_shingles", "weight").join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
     rows = forest.select(F.explode(F.array(*_prefixes(2 * LEAVES))).alias("key"), F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("pos"))
     pairs = sorted_neighbours(rows, 1 + 2 * DEPTH, REACH, "near-duplicate-candidates")
@@ -66,7 +66,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).where("a < b").distinct(), "near-duplicate-pairs")
     links = confirmed_links(pairs, signed, texts, shingle_words, percent)
 
-    regions = forest.select(F.explode(F.array(*(F.xxhash64(x) for x in _prefixes(2 * DEPTH)))).alias("key"), F.col("doc_id").alias("id"))
+    regions = forest.select(F.explode(F.array(*(F.xxhash64(x) for x in _prefixes(2 * DEPTH)))).alias("key"), F.col("doc_id").alias("id"),
+                            F.col("n_shingles").alias("size"), "weight")
     crowded = regions.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > REACH + 1).select("key")
     links = links_in_groups(regions.join(crowded, "key"), signed, texts, shingle_words, percent, counts, links)
     roots = components(links, "near-duplicate-groups").select(F.col("id").alias("class_id"), "root")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
-from keyflow.llm.group_links import TRAITS, links_in_groups, prefix, shingle_counts, shingle_sets, traits
+from keyflow.llm.group_links import TRAITS, likely_among, links_in_groups, prefix, shingle_counts, shingle_sets, traits
 from keyflow.llm.tables import written
 from keyflow.llm.words import mix, text_slices
 from keyflow.sources.tables import read_table
@@ -51,8 +51,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90
     members = written(signed.select("doc_id", *same_set).join(classes, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "similar-classes")
 
-    prefixes = signed.select("doc_id", "prefix").join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
-    groups = prefixes.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
+    # Copies that are kept by chance are linked like any other document.
+    classed = likely_among(signed.select("doc_id", "prefix", "n_shingles", "weight"), members.where("doc_id = class_id").select(F.col("doc_id").alias("id")))
+    groups = classed.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "weight")
     links = links_in_groups(groups, signed, texts, shingle_words, percent, counts)
     roots = components(links, "similar-components").select(F.col("id").alias("class_id"), "root")
     return members.join(roots, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from keyflow.llm import group_links, similarity_join
@@ -87,3 +88,30 @@ def test_groups_of_many_blocks(spark, monkeypatch, few, block, grown):
     texts = edited(rng, 2, 80, 100, 8) + pages(rng, 140, 6, 5)
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(table(spark, texts)).collect()}
     assert [rows[i] for i in range(len(texts))] == components(texts, 3, 90)
+
+
+def test_small_groups_are_compared_at_once(spark):
+    """A group of a few sizes is one class, and sets of unlike size give no pair, however their patterns fold."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for doc_id, size in enumerate([60, 61, 62, 900, 910, 5000]):
+        own = np.unique(rng.integers(1 << 63, size=size, dtype=np.uint64))
+        n_shingles, _, _, short, _ = group_links.traits(own, np.zeros(1 << group_links.COUNT_BITS, np.uint8), 90)
+        rows.append((7, doc_id, n_shingles, bytearray(short)))
+    led = spark.createDataFrame([row[:3] for row in rows], "a long, b long, size long")
+    apart = group_links._apart(led, spark.createDataFrame([(1, 0)], "id long, root long"), 90)
+    assert [tuple(r) for r in apart.select("class", "lower").distinct().collect()] == [(0, False)] and apart.count() == len(rows)
+    patterns = spark.createDataFrame([(b, short) for _, b, _, short in rows], "b long, short binary")
+    assert group_links._across_blocks(apart.join(patterns, "b"), 90).collect() == []
+
+
+def test_members_of_groups_meet_once(spark):
+    """Sizes, leaders and pairs of all groups come from a single shuffle."""
+    rows = [("one", 1, 50, 1), ("two", 1, 50, 1), ("two", 2, 50, 3), ("far", 3, 50, 1), ("far", 4, 90, 2), ("twice", 5, 9, 1), ("twice", 5, 9, 1)]
+    rows += [("many", 10 + i, 50, i) for i in range(group_links.FEW + 1)]
+    members = group_links._members(spark.createDataFrame(rows, "key string, id long, size long, weight long"))
+    assert members._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = members.collect()
+    assert {r.id: (r.n, r.leader.id) for r in found if r.id < 10} == {1: (2, 2), 2: (2, 2), 3: (2, 4), 4: (2, 4)}
+    assert {(r.n, r.leader.id, r.later) for r in found if r.id >= 10} == {(group_links.FEW + 1, 10 + group_links.FEW, None)}
+    assert [tuple(r) for r in group_links._pairs(members, 90).collect()] == [(1, 2)]
