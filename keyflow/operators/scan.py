@@ -21,7 +21,7 @@ Only hot keys need more than that, so only they are split:
    shuffle partition, so it is broadcast back to the rows.  Copy-insensitive
    values (max, first, previous) are summarised straight from the input as
    a map-side-combined aggregate; counts and sums over de-duplicated rows
-   are summarised from the windowed rows, reusing their shuffle.
+   are summarised from a window over the hot keys' rows alone.
 
 A scan without a key cuts the arrival order of all rows in the same way, into
 at most ``max_buckets`` buckets.
@@ -180,6 +180,24 @@ def _windowed(rows: DataFrame, part: list[str], order: list[str], dedupe: bool)
     return rows, w
 
 
+def _with_values(rows: DataFrame, part: list[str], order: list[str], specs: Sequence[Running], dedupe: bool) -> DataFrame:
+    """Each row's position and running values within its part."""
+    rows, w = _windowed(rows, part, order, dedupe)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    values = {"sum": lambda c: F.sum(c).over(upto),
+              "prev_sum": lambda c: F.sum(c).over(before),
+              "max": lambda c: F.max(c).over(upto),
+              "prev_max": lambda c: F.max(c).over(before),
+              "first": lambda c: F.first(c).over(upto),
+              "prev": lambda c: F.lag(c).over(w),
+              # In a struct, so that a null at the next row differs from no next row in the bucket.
+              "next": lambda c: F.lead(F.struct(F.col(c).alias("v"))).over(w)}
+    return rows.select("*", F.row_number().over(w).alias(_P),
+                       *[values[s.kind](s.column).alias(f"_kf_w_{s.name}") for s in specs if s.kind != "count"],
+                       *[F.sum(s.column).over(upto).alias(f"_kf_t_{s.name}") for s in specs if s.kind == "prev_sum"])
+
+
 def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   specs: Sequence[Running], *, dedupe: bool = False,
                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
@@ -204,46 +222,31 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     # A set number of tasks: adaptive coalescing would join buckets, and a task's
     # sort would hold many times the rows of one.
     dealt = bucketed.repartition(tasks, _B) if tasks > 1 and not chained else bucketed
-    rows, w = _windowed(dealt, part, order, dedupe)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn(_P, F.row_number().over(w))
+    rows = _with_values(dealt, part, order, specs, dedupe)
     summary_aggs = [F.max(_P).alias(_N)]
     order_key = F.struct(*[F.col(c) for c in order])
     raw_aggs = [F.count(F.lit(1)).alias(_N)]
     for s in specs:
-        c = F.col(s.column) if s.column else None
+        c, total = F.col(s.column) if s.column else None, f"_kf_t_{s.name}"
         if s.kind in ("sum", "prev_sum"):
-            rows = rows.withColumn(f"_kf_w_{s.name}", F.sum(c).over(upto))
-            if s.kind == "prev_sum":
-                rows = rows.withColumn(f"_kf_l_{s.name}", F.lag(f"_kf_w_{s.name}").over(w))
-            summary_aggs.append(F.max_by(f"_kf_w_{s.name}", _P).alias(f"_kf_t_{s.name}"))
-            raw_aggs.append(F.sum(c).alias(f"_kf_t_{s.name}"))
-        elif s.kind == "max":
-            rows = rows.withColumn(f"_kf_w_{s.name}", F.max(c).over(upto))
-            summary_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
-            raw_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
-        elif s.kind == "prev_max":
-            rows = rows.withColumn(f"_kf_w_{s.name}", F.max(c).over(before))
-            summary_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
-            raw_aggs.append(F.max(c).alias(f"_kf_t_{s.name}"))
+            summary_aggs.append(F.max_by(f"_kf_w_{s.name}" if s.kind == "sum" else total, _P).alias(total))
+            raw_aggs.append(F.sum(c).alias(total))
+        elif s.kind in ("max", "prev_max"):
+            summary_aggs.append(F.max(c).alias(total))
+            raw_aggs.append(F.max(c).alias(total))
         elif s.kind == "first":
-            rows = rows.withColumn(f"_kf_w_{s.name}", F.first(c).over(upto))
-            summary_aggs.append(F.min_by(c, _P).alias(f"_kf_t_{s.name}"))
-            raw_aggs.append(F.min_by(c, order_key).alias(f"_kf_t_{s.name}"))
+            summary_aggs.append(F.min_by(c, _P).alias(total))
+            raw_aggs.append(F.min_by(c, order_key).alias(total))
         elif s.kind == "prev":
-            rows = rows.withColumn(f"_kf_w_{s.name}", F.lag(c).over(w))
-            summary_aggs.append(F.max_by(c, _P).alias(f"_kf_t_{s.name}"))
-            raw_aggs.append(F.max_by(c, order_key).alias(f"_kf_t_{s.name}"))
+            summary_aggs.append(F.max_by(c, _P).alias(total))
+            raw_aggs.append(F.max_by(c, order_key).alias(total))
         elif s.kind == "next":
-            # In a struct, so that a null at the next row differs from no next row in the bucket.
-            rows = rows.withColumn(f"_kf_w_{s.name}", F.lead(F.struct(c.alias("v"))).over(w))
-            summary_aggs.append(F.min_by(F.struct(c.alias("v")), _P).alias(f"_kf_t_{s.name}"))
-            raw_aggs.append(F.min_by(F.struct(c.alias("v")), order_key).alias(f"_kf_t_{s.name}"))
+            summary_aggs.append(F.min_by(F.struct(c.alias("v")), _P).alias(total))
+            raw_aggs.append(F.min_by(F.struct(c.alias("v")), order_key).alias(total))
 
     if split:
-        rows = rows.join(F.broadcast(_earlier_buckets(bucketed, rows, keys, part, specs, summary_aggs, raw_aggs,
-                                                      dedupe, chained)), on=part, how="left")
+        rows = rows.join(F.broadcast(_earlier_buckets(bucketed, rows, keys, part, order, specs, summary_aggs,
+                                                      raw_aggs, dedupe, chained)), on=part, how="left")
     earlier = F.coalesce(F.col("_kf_p_count"), F.lit(0)) if split else F.lit(0)
     pos = F.col(_P)
     out = [F.col(c) for c in base_cols]
@@ -255,7 +258,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         if s.kind == "count":
             out.append((earlier + pos).alias(s.name))
             continue
-        value = F.col(f"_kf_l_{s.name}" if s.kind == "prev_sum" else f"_kf_w_{s.name}")
+        value = F.col(f"_kf_w_{s.name}")
         if split:
             p = F.col(f"_kf_p_{s.name}")
             if s.kind in ("sum", "prev_sum"):
@@ -276,16 +279,17 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _earlier_buckets(bucketed: DataFrame, rows: DataFrame, keys: list[str], part: list[str],
-                     specs: Sequence[Running], summary_aggs: list[Column], raw_aggs: list[Column],
+                     order: list[str], specs: Sequence[Running], summary_aggs: list[Column], raw_aggs: list[Column],
                      dedupe: bool, chained: bool) -> DataFrame:
     """Per bucket of a split key, the aggregates of all its earlier buckets (``next``: the later bucket's first value).
 
     When every value is exact on the raw rows (no copies to drop, or only
     copy-insensitive values such as max, first and previous), the summary is a
     partial/final aggregate of the input that shuffles only one partial row
-    per task and bucket.  Otherwise it is aggregated from the windowed rows,
-    which are already partitioned; the sum totals then chain exactly with the
-    row values.  Input that an earlier scan has partitioned shares that scan.
+    per task and bucket.  Otherwise it is aggregated from windowed rows, so that
+    the sum totals chain exactly with the row values.  With keys, these are the rows
+    of the split ones alone, shuffled with no more columns than the values need.
+    Without keys, or where an earlier scan has partitioned the input, all rows share one shuffle.
     """
     copy_safe = {"max", "prev_max", "first", "prev", "next"}
     raw_ok = (not chained and not any(s.kind == "prev_sum" for s in specs)
@@ -293,6 +297,8 @@ def _earlier_buckets(bucketed: DataFrame, rows: DataFrame, keys: list[str], part
     prefix = [*part]
     if raw_ok:
         summary = bucketed.where(F.col(_B) != _WHOLE).groupBy(*part).agg(*raw_aggs)
+    elif keys and not chained:
+        summary = _with_values(bucketed.where(F.col(_B) != _WHOLE), part, order, specs, dedupe).groupBy(*part).agg(*summary_aggs)
     else:
         # The summary also carries the bucket's last row.  The output refers to
         # it, so column pruning leaves both branches reading the same columns

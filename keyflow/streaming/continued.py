@@ -66,15 +66,21 @@ def _position(order: Sequence[str], prefix: str = "") -> Column:
 
 
 def _new_rows(rows: DataFrame, ends: DataFrame, key: str, order: Sequence[str], skipped_path: str) -> DataFrame:
-    """Rows after the last one applied for their key, with that key's ``ends`` row as ``_before``.
+    """Rows after the last one applied for their key, which ``ends`` holds.
 
-    All other rows are written to ``skipped_path``.
+    All other rows are written to ``skipped_path``.  Rows after the last one applied
+    for any key are new in any case; only older ones are held against their key's.
     """
-    before = ends.select(key, F.struct(*[c for c in ends.columns if c != key]).alias(_BEFORE))
-    joined = rows.join(before, key, "left")
+    newest = ends.agg(F.max(order[0])).first()[0]
+    if newest is None or rows.select(F.coalesce(F.min(order[0]) > F.lit(newest), F.lit(True))).first()[0]:
+        rows.where(F.lit(False)).write.mode("overwrite").parquet(skipped_path)
+        return rows
+    last = ends.select(key, F.struct(*order).alias(_BEFORE))
+    older = rows.where(F.col(order[0]) <= F.lit(newest)).join(last, key, "left")
     applied = F.coalesce(_position(order) <= _position(order, f"{_BEFORE}."), F.lit(False))
-    joined.where(applied).select(*rows.columns).write.mode("overwrite").parquet(skipped_path)
-    return joined.where(~applied)
+    older.where(applied).select(*rows.columns).write.mode("overwrite").parquet(skipped_path)
+    later = rows.where(F.coalesce(F.col(order[0]) > F.lit(newest), F.lit(True)))
+    return later.unionByName(older.where(~applied).select(*rows.columns))
 
 
 def _continued(spec: Running, specs: Sequence[Running]) -> Column:
@@ -108,14 +114,15 @@ def _left_behind(spec: Running) -> Column:
 
 def running_writer(path: str, specs: Sequence[Running], result: Callable[[DataFrame], DataFrame], *,
                    key: str = "id", order: Sequence[str] = ("seq",), dedupe: bool = True,
-                   prepare: Callable[[DataFrame], DataFrame] = valid_readings,
+                   prepare: Callable[[DataFrame], DataFrame] = valid_readings, columns: Sequence[str] | None = None,
                    start: DataFrame | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Callable:
     """``foreachBatch`` sink of per-record results made from running values.
 
     ``prepare`` turns a micro-batch into rows, ``specs`` are added to them as in
     :func:`keyflow.operators.scan.keyed_running`, and ``result`` turns those rows
     into results.  The columns that ``specs`` name hold no nulls; ``prev_sum``
-    needs a ``sum`` of the same column beside it.  ``start`` has one row per key
+    needs a ``sum`` of the same column beside it.  With ``columns``, ``result`` gets only
+    these besides the key, the order and what ``specs`` name, and no others are shuffled.  ``start`` has one row per key
     with the running values to go on from, and order values below all others.
     """
     order = list(order)
@@ -127,13 +134,17 @@ def running_writer(path: str, specs: Sequence[Running], result: Callable[[DataFr
         blank = [(F.col(s.column) if s.column else F.lit(0).cast("bigint")).alias(s.name) for s in kept]
         ends = state.before(batch.sparkSession, batch_id, rows.select(key, *order, *blank))
         new = _new_rows(rows, ends, key, order, f"{path}/skipped/batch={batch_id}")
+        if columns is not None:
+            used = {key, *order, *columns, *[s.column for s in specs]}
+            new = new.select(*[c for c in rows.columns if c in used])
         running = keyed_running(new, [key], order, specs, dedupe=dedupe, bucket_rows=bucket_rows)
-        running = running.select(*rows.columns, *[_continued(s, specs).alias(s.name) for s in specs]).persist()
+        before = ends.select(key, F.struct(*[s.name for s in kept]).alias(_BEFORE))
+        running = running.join(before, key, "left").select(*new.columns, *[_continued(s, specs).alias(s.name) for s in specs]).persist()
         try:
             result(running).write.mode("overwrite").parquet(f"{path}/results/batch={batch_id}")
             last = running.select(key, *order, *[_left_behind(s) for s in kept]).unionByName(ends)
-            columns = [F.max_by(c, _position(order)).alias(c) for c in ends.columns if c != key]
-            state.write(last.groupBy(key).agg(*columns), batch_id)
+            newest = [F.max_by(c, _position(order)).alias(c) for c in ends.columns if c != key]
+            state.write(last.groupBy(key).agg(*newest), batch_id)
         finally:
             running.unpersist()
 
@@ -155,10 +166,10 @@ def count_window_writer(path: str, size: int = 10, slide: int = 2, *, value: str
         tails = state.before(batch.sparkSession, batch_id, rows.select(key, order, value, F.lit(0).cast("bigint").alias("n")))
         ends = tails.groupBy(key).agg(F.max(order).alias(order), (F.max("n") - F.count("n")).alias("gone"))
         new = _new_rows(rows, ends, key, [order], f"{path}/skipped/batch={batch_id}")
+        both = (new.select(key, order, value, F.lit(True).alias("new"))
+                   .unionByName(tails.select(key, order, value, F.lit(False).alias("new"))))
         # Rows that left the state count towards a row's number, but are in no window any more.
-        gone = F.coalesce(f"{_BEFORE}.gone", F.lit(0))
-        both = (new.select(key, order, value, gone.alias("gone"), F.lit(True).alias("new"))
-                   .unionByName(tails.join(ends.select(key, "gone"), key).select(key, order, value, "gone", F.lit(False).alias("new"))))
+        both = both.join(ends.select(key, "gone"), key, "left").fillna(0, ["gone"])
         means = keyed_count_window_mean(both, [key], [order], value, size, 1, dedupe=True,
                                         bucket_rows=bucket_rows)
         means = means.withColumn("n", F.col("n") + F.col("gone")).persist()
@@ -255,7 +266,7 @@ def late_data_writer(path: str, size_seconds: int = 15, delay_seconds: int = 3,
         rows = valid_readings(batch).select("seq", "id", "timestamp", "temperature")
         ends = last_state.before(spark, batch_id, rows.select("id", "seq", "timestamp"))
         seen = ends.agg(F.max("timestamp")).first()[0]
-        new = _new_rows(rows, ends, "id", ["seq"], f"{path}/skipped/batch={batch_id}").drop(_BEFORE)
+        new = _new_rows(rows, ends, "id", ["seq"], f"{path}/skipped/batch={batch_id}")
         classes = late_classes(new, size_seconds, delay_seconds, lateness_seconds, seen=seen).persist()
         try:
             late_side_output(classes).write.mode("overwrite").parquet(f"{path}/late/batch={batch_id}")

@@ -66,7 +66,7 @@ def jump_alert_writer(path: str, threshold: float = 10.0) -> Callable:
     """Sink of temperature jump alerts, each sensor's last reading kept as state."""
     jumped = F.abs(F.col("temperature") - F.col("previous_temperature")) > threshold
     return running_writer(path, [Running("previous_temperature", "prev", "temperature")],
-                          lambda rows: rows.where(jumped).select("seq", "id", "previous_temperature", "temperature"))
+                          lambda rows: rows.where(jumped).select("seq", "id", "previous_temperature", "temperature"), columns=[])
 
 
 def record_high_writer(path: str, records: DataFrame) -> Callable:
@@ -78,28 +78,28 @@ def record_high_writer(path: str, records: DataFrame) -> Callable:
     before_all = F.lit(-(1 << 63)).alias("seq")
     return running_writer(path, [Running("previous_record", "prev_max", "temperature")],
                           lambda rows: rows.where("temperature > previous_record").select("seq", "id", "temperature", "previous_record"),
-                          start=records.select("id", before_all, F.col("temperature").alias("previous_record")))
+                          columns=[], start=records.select("id", before_all, F.col("temperature").alias("previous_record")))
 
 
 def running_count_writer(path: str) -> Callable:
     """Sink of the per-sensor running count at every reading."""
     return running_writer(path, [Running("running_count", "count")],
-                          lambda rows: rows.select("seq", "id", "running_count"))
+                          lambda rows: rows.select("seq", "id", "running_count"), columns=[])
 
 
 def rolling_max_writer(path: str) -> Callable:
     """Sink of the per-record rolling maximum, timestamp of the sensor's first reading."""
     specs = [Running("max_temperature", "max", "temperature"), Running("first_timestamp", "first", "timestamp")]
     return running_writer(path, specs, lambda rows: rows.select(
-        "seq", "id", F.col("first_timestamp").alias("timestamp"), "max_temperature"))
+        "seq", "id", F.col("first_timestamp").alias("timestamp"), "max_temperature"), columns=[])
 
 
 def changelog_writer(path: str, retract: bool = False) -> Callable:
     """Sink of the per-record upsert or retract changelog of each sensor's count and mean."""
     specs = [Running("cnt", "count"), Running("_sum", "sum", "temperature")]
     if retract:
-        return running_writer(path, [*specs, Running("_prev_sum", "prev_sum", "temperature")], retract_messages)
-    return running_writer(path, specs, upsert_messages)
+        return running_writer(path, [*specs, Running("_prev_sum", "prev_sum", "temperature")], retract_messages, columns=[])
+    return running_writer(path, specs, upsert_messages, columns=[])
 
 
 def rolling_sum_writer(path: str, reduce_ts: int | None = None) -> Callable:
@@ -111,7 +111,7 @@ def rolling_sum_writer(path: str, reduce_ts: int | None = None) -> Callable:
     specs = [Running("_n", "count"), Running("temperature_sum", "sum", "temperature")]
     stamp = F.col("timestamp") if reduce_ts is None else F.when(F.col("_n") == 1, F.col("timestamp")).otherwise(reduce_ts)
     return running_writer(path, specs, lambda rows: rows.select(
-        "seq", "id", stamp.cast("bigint").alias("timestamp"), "temperature_sum"))
+        "seq", "id", stamp.cast("bigint").alias("timestamp"), "temperature_sum"), columns=["timestamp"])
 
 
 def word_count_writer(path: str) -> Callable:

@@ -153,6 +153,28 @@ def test_silence_alerts_do_not_depend_on_the_batches(spark, scratch):
     assert len(os.listdir(f"{scratch}/many/state")) == 2
 
 
+def test_only_rows_older_than_the_state_are_held_against_it(spark, scratch):
+    ends = spark.createDataFrame([("a", 5), ("b", 9)], "id string, seq long")
+
+    def new_rows(rows):
+        return continued._new_rows(spark.createDataFrame(rows, "seq long, id string"), ends, "id", ["seq"], f"{scratch}/skipped")
+
+    later = new_rows([(10, "a"), (11, "b")])
+    assert later.count() == 2 and "Join" not in later._jdf.queryExecution().optimizedPlan().toString()
+    assert spark.read.parquet(f"{scratch}/skipped").count() == 0
+    mixed = new_rows([(5, "a"), (6, "a"), (9, "b"), (10, "b"), (1, "c"), (None, "a")])
+    assert set(map(tuple, mixed.collect())) == {(6, "a"), (10, "b"), (1, "c"), (None, "a")}
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/skipped").collect())) == [(5, "a"), (9, "b")]
+
+
+def test_results_get_only_the_columns_asked_for(spark, scratch):
+    got = []
+    write = continued.running_writer(scratch, [Running("total", "sum", "temperature")],
+                                     lambda rows: got.append(rows.columns) or rows, columns=[])
+    write(spark.createDataFrame([(1, "a", 1, 2.0, None)], READINGS), 0)
+    assert got == [["seq", "id", "temperature", "total"]]
+
+
 def test_sensors_by_count_after_every_batch(spark, scratch):
     """The changelog is cut anywhere between readings, and its messages are sent again at the end."""
     rnd = random.Random(9)
