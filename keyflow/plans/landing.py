readings_against_topic: parse the topic once

Symptom: CPU time grew faster than the data. Each step of the lookup parsed all topic records again, and a sensor with over a million rows adds two steps.
Evidence: In the plan, the parsing stood below the count of rows per sensor, the search for time bounds, the totals of a large sensor's parts and the lookup itself. On 5.0 million rows (0.09 GB), the two steps that ran took 20 of 31 task seconds.
Fix: Write the parsed topic values once, and let all steps read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 537 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.24 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4538 -> 1954 s, shuffle 7.87 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 13.45 GB, longest task 76 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1076 -> 563 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.24 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -259,6 +259,10 @@ def readings_against_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = valid_readings(read_table(spark, data_dir, "sensor_readings")).select("seq", "id", "temperature", "arrival_time")
     topic = topic_readings(read_table(spark, data_dir, "topic_messages"))[0].select("id", "record_time", "offset", "partition", "temperature")
+    # Stored, as the lookup reads its inputs again for each step: when it counts keys, splits hot ones and carries values on.
+    path = run_dir(spark, "readings_against_topic")
+    write_snapshot(topic, path)
+    topic = spark.read.schema(topic.schema).parquet(path)
     judged = with_latest(rows, topic, "arrival_time", "record_time", ["offset", "partition"], unique="seq")
     known = F.col("latest.temperature")
     judgement = F.when(known.isNull(), "unknown").when(F.abs(F.col("temperature") - known) > 10, "jump").otherwise("ok")

@@ -1,6 +1,7 @@
 """Plan shape: native jobs stay in the JVM and never gather whole tables in one task."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -36,3 +37,21 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert scan and all("EqualTo(id,20417)" in line for line in scan)
     # timestamp is read for the validity filter; arrival_time is never read.
     assert all("arrival_time" not in line for line in scan)
+
+
+def test_topic_is_parsed_once(spark, scratch):
+    """Each step of the lookup reads the stored values, not the topic. All rows are made up for the test."""
+    at = [datetime(2025, 6, 1) + timedelta(minutes=n) for n in range(4)]
+    rows = [(1, "a", 0, 20.0, at[0]), (2, "a", 0, 31.0, at[2]), (2, "a", 0, 31.0, at[2]), (3, "", 0, 5.0, at[3]), (4, "b", 0, 5.0, at[3]),
+            (5, None, 0, 5.0, at[3]), (6, "a", None, 5.0, at[3]), (7, "a", 0, None, at[3]), (8, "a", 0, float("nan"), at[3])]
+    values = ["a,0,20.5", "a,0,x", None, ",0,4", "a ,0,1", "a,0,30"]
+    times = [at[1], at[2], at[2], at[3], at[2], at[3]]
+    spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double, arrival_time timestamp").write.parquet(
+        f"{scratch}/sensor_readings.parquet")
+    messages = [(None, v and v.encode(), "t", 0, n, t, 0) for n, (v, t) in enumerate(zip(values, times))]
+    spark.createDataFrame(messages, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+                          ).write.parquet(f"{scratch}/topic_messages.parquet")
+    got = landing.readings_against_topic(spark, scratch)
+    assert not any("topic_messages" in file for file in got.inputFiles())
+    assert sorted((r.seq, r.id, r.topic_temperature, r.judgement) for r in got.collect()) == [
+        (1, "a", None, "unknown"), (2, "a", 20.5, "jump"), (3, "", 4.0, "ok"), (4, "b", None, "unknown")]
