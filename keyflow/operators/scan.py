longest_rise_per_sensor: find each sensor's longest rise without shuffling rises

Symptom: CPU time, shuffled data and memory grew faster than the data once one sensor had more than a million readings.
Evidence: In the plan for such a sensor, all windows ran a second time only to number the rises across its parts, and then every rise was shuffled. For smaller sensors, a hash table held all rises of a task.
Fix: Number the readings instead, and carry the last start of a rise along. The longest rise then shows at a single reading, so that one row per part of a sensor is left, and only those rows are linked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 392 s, shuffle 1.38 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 1884 -> 1298 s, shuffle 9.23 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 10.95 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 469 -> 418 s, shuffle 1.39 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -170,6 +170,11 @@ def _with_bucket(df: DataFrame, keys: list[str], order_col: str, bucket_rows: in
     return df.drop("_kf_n", "_kf_lo", "_kf_hi"), split
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Columns by which a scan with ``keep_bucket`` left its rows in tasks; grouping by them needs no shuffle and no sort."""
+    return [*keys, _B] if rows.schema[_B].metadata["split"] else [*keys]
+
+
 def _windowed(rows: DataFrame, part: list[str], order: list[str], dedupe: bool) -> tuple[DataFrame, WindowSpec]:
     """Rows that repeat all order values dropped, and the window over each part."""
     w = Window.partitionBy(*part).orderBy(*order)
@@ -201,7 +206,8 @@ def _with_values(rows: DataFrame, part: list[str], order: list[str], specs: Sequ
 def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   specs: Sequence[Running], *, dedupe: bool = False,
                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS, keep_bucket: bool = False) -> DataFrame:
+                  max_buckets: int = DEFAULT_MAX_BUCKETS, keep_bucket: bool = False,
+                  per_bucket: bool = False) -> DataFrame:
     """Add running values per key in ``order``; see the module notes.
 
     ``keys`` may be empty for one global running value (its bucket summary
@@ -211,13 +217,16 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     With ``keep_bucket`` the bucket column is kept in the output; a second
     scan over that output then reuses it, and with it the partitioning, so
-    chained scans shuffle the rows only once.
+    chained scans shuffle the rows only once.  With ``per_bucket`` the values start
+    anew in every bucket.  That saves running all windows a second time for the
+    summary, where the caller can link the buckets of a key once their rows are reduced.
     """
     keys, order = list(keys), list(order)
     base_cols = [c for c in df.columns if c != _B]
     chained = _B in df.columns
     bucketed, split = _with_bucket(df, keys, order[0], bucket_rows, max_buckets)
     part = [*keys, _B] if split else keys
+    linked = split and not per_bucket
     tasks = bucketed.schema[_B].metadata["tasks"]
     # A set number of tasks: adaptive coalescing would join buckets, and a task's
     # sort would hold many times the rows of one.
@@ -244,13 +253,13 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             summary_aggs.append(F.min_by(F.struct(c.alias("v")), _P).alias(total))
             raw_aggs.append(F.min_by(F.struct(c.alias("v")), order_key).alias(total))
 
-    if split:
+    if linked:
         rows = rows.join(F.broadcast(_earlier_buckets(bucketed, rows, keys, part, order, specs, summary_aggs,
                                                       raw_aggs, dedupe, chained)), on=part, how="left")
-    earlier = F.coalesce(F.col("_kf_p_count"), F.lit(0)) if split else F.lit(0)
+    earlier = F.coalesce(F.col("_kf_p_count"), F.lit(0)) if linked else F.lit(0)
     pos = F.col(_P)
     out = [F.col(c) for c in base_cols]
-    if split and "_kf_last" in rows.columns:
+    if linked and "_kf_last" in rows.columns:
         # Never the case, but keeps both branches reading the same columns.
         out = [c if n in part else F.when(pos > 0, c).otherwise(F.col(f"_kf_last.{n}")).alias(n)
                for n, c in zip(base_cols, out)]
@@ -259,7 +268,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             out.append((earlier + pos).alias(s.name))
             continue
         value = F.col(f"_kf_w_{s.name}")
-        if split:
+        if linked:
             p = F.col(f"_kf_p_{s.name}")
             if s.kind in ("sum", "prev_sum"):
                 total = F.when(p.isNull(), value).otherwise(p + value)

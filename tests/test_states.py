@@ -1,6 +1,7 @@
 """Keyed state, carried values and runs against row-by-row models, with hot keys split into small buckets."""
 
 import random
+import re
 from collections import defaultdict
 from statistics import median
 
@@ -64,6 +65,21 @@ def test_longest_rises(spark, bucket_rows):
     assert {tuple(r) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("bucket_rows", BUCKETS)
+def test_rises_across_buckets(spark, bucket_rows):
+    """A rise may run through whole buckets; only readings and a row for each bucket are shuffled, not every rise."""
+    rows = [(seq, "a", float(seq)) for seq in range(40)] + [(seq, "a", float(40 - seq)) for seq in range(40, 60)]
+    rows += [(seq, "b", 1.0) for seq in range(60, 70)]  # no rise at all
+    rows += [(70, None, 1.0), (71, None, 2.0), (72, "", None), (73, "", 1.0), (74, "", 2.0), (74, "", 2.0), (75, "", None)]
+    got = rolling.longest_rises(spark.createDataFrame(rows, "seq long, id string, temperature double"), bucket_rows=bucket_rows)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("a", 40, 0, 39, 0.0, 39.0), ("b", 1, 60, 60, 1.0, 1.0), (None, 2, 70, 71, 1.0, 2.0), ("", 2, 73, 74, 1.0, 2.0)], key=str)
+    assert [name for name, _ in got.dtypes] == ["id", "n_readings", "first_seq", "last_seq", "first_temperature", "last_temperature"]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    dealt = {re.sub(r"#\d+L?", "", by) for by in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert dealt <= {"id", "id, _kf_bucket"}
+
+
 def test_far_from_median(spark):
     frames = defaultdict(list)
     for seq, key, ts, temperature in distinct_in_order(readings()):
