@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.scan import DEFAULT_BUCKET_ROWS, Running, keyed_running
+from keyflow.operators.scan import DEFAULT_BUCKET_ROWS, HotKeys, Running, find_hot_keys, keyed_running
 
 # Smallest positive double: the "last temperature" a key starts from, so a
 # key's first reading counts as a rise unless it is zero or negative.
@@ -20,7 +20,8 @@ RISING_MESSAGE_SUFFIX = "s上升"
 
 def jump_alert(df: DataFrame, threshold: float = 10.0, *, key: str = "id",
                order: str = "seq", value: str = "temperature", dedupe: bool = True,
-               keep: Sequence[str] = (), bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+               keep: Sequence[str] = (), bucket_rows: int = DEFAULT_BUCKET_ROWS,
+               hot: HotKeys | None = None) -> DataFrame:
     """Rows whose value differs from the key's previous value by strictly more than ``threshold``.
 
     State moves on at every row, alerting or not; a key's first row is silent.
@@ -28,7 +29,7 @@ def jump_alert(df: DataFrame, threshold: float = 10.0, *, key: str = "id",
     """
     out = keyed_running(df.select(order, key, value, *keep), [key], [order],
                         [Running(f"previous_{value}", "prev", value)],
-                        dedupe=dedupe, bucket_rows=bucket_rows)
+                        dedupe=dedupe, bucket_rows=bucket_rows, hot=hot)
     prev = F.col(f"previous_{value}")
     return (out.where(prev.isNotNull() & (F.abs(F.col(value) - prev) > F.lit(threshold)))
                .select(order, key, prev, value, *keep))
@@ -37,7 +38,7 @@ def jump_alert(df: DataFrame, threshold: float = 10.0, *, key: str = "id",
 def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
                  order: str = "seq", clock: str = "arrival_time", value: str = "temperature",
                  initial: float = DOUBLE_MIN_VALUE, dedupe: bool = True,
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                 bucket_rows: int = DEFAULT_BUCKET_ROWS, hot: HotKeys | None = None) -> DataFrame:
     """Alert when a key's value rose and did not fall for ``interval_seconds``.
 
     Per key in ``order``, at clock time ``t``: a deadline at or before ``t``
@@ -58,12 +59,14 @@ def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
     row's clock, and so the horizon, is past it.
     """
     interval_us = int(interval_seconds) * 1_000_000
-    rows = df.select(order, key, value, F.unix_micros(F.col(clock)).alias("_t"))
+    # The clock is converted after the scan, so that a jump alert over the same rows can share its shuffle.
+    rows = df.select(order, key, value, clock)
     with_prev = keyed_running(rows, [key], [order], [Running("_prev", "prev", value),
-                                                    Running("_tmax", "prev_max", "_t")],
-                              dedupe=dedupe, bucket_rows=bucket_rows, keep_bucket=True)
+                                                    Running("_tmax", "prev_max", clock)],
+                              dedupe=dedupe, bucket_rows=bucket_rows, keep_bucket=True, hot=hot)
+    with_prev = with_prev.withColumn("_t", F.unix_micros(clock)).drop(clock)
     prev = F.coalesce(F.col("_prev"), F.lit(initial))
-    gap = F.col("_tmax").isNotNull() & (F.col("_t") >= F.col("_tmax") + F.lit(interval_us))
+    gap = F.col("_tmax").isNotNull() & (F.col("_t") >= F.unix_micros("_tmax") + F.lit(interval_us))
     flagged = (with_prev.withColumn("_rise", (F.col(value) > prev).cast("int"))
                         .withColumn("_fall", (F.col(value) < prev).cast("int"))
                         .withColumn("_gap", gap.cast("int")))
@@ -74,7 +77,7 @@ def rising_alert(df: DataFrame, interval_seconds: int = 10, *, key: str = "id",
     # A fall closes its run (it is the run's last row); a gap opens a new one.
     numbered = numbered.withColumn("_run", F.col("_falls") - F.col("_fall") + F.col("_gaps"))
 
-    horizon = rows.select(F.max("_t")).scalar()
+    horizon = rows.select(F.unix_micros(F.max(clock))).scalar()
     rose = F.col("_rise") == 1
     steps = numbered.groupBy(key, "_run", "_step").agg(
         F.max(F.when(rose, F.col("_t"))).alias("t"), F.max(F.when(~rose, F.col("_t"))).alias("until"),
@@ -114,9 +117,11 @@ def incidents(feed: DataFrame, gap_seconds: int = 600, *, key: str = "id", clock
     the labels ``jump`` and ``rising``.  Returns ``started_at``, ``ended_at``,
     ``n_jump`` and ``n_rising``, one row per incident.
     """
+    # Looked for among the alerts, which are no fewer than the moments and need no grouping first.
+    hot = find_hot_keys(feed.select(key, F.unix_micros(clock).alias("_t")), [key], "_t", bucket_rows)
     moments = feed.groupBy(key, F.unix_micros(clock).alias("_t")).agg(
         F.count_if(F.col("label") == "jump").alias("n_jump"), F.count_if(F.col("label") == "rising").alias("n_rising"))
-    marked = keyed_running(moments, [key], ["_t"], [Running("_before", "prev", "_t")], bucket_rows=bucket_rows, keep_bucket=True)
+    marked = keyed_running(moments, [key], ["_t"], [Running("_before", "prev", "_t")], bucket_rows=bucket_rows, keep_bucket=True, hot=hot)
     opens = F.when(F.col("_t") - F.col("_before") <= gap_seconds * 1_000_000, 0).otherwise(1)
     numbered = keyed_running(marked.withColumn("_opens", opens), [key], ["_t"], [Running("_incident", "sum", "_opens")], bucket_rows=bucket_rows)
     return numbered.groupBy(key, "_incident").agg(

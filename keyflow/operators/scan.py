@@ -86,6 +86,13 @@ class Running:
             raise ValueError(f"{self.kind} needs a column")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Order bounds and bucket count of the keys to split; ``bounds`` is None without any."""
+
+    bounds: DataFrame | None
+
+
 def _clamped_bucket(o: Column, lo: Column, hi: Column, n_buckets: Column) -> Column:
     """Equal-width bucket of ``o`` between ``lo`` and ``hi``; values outside go to the end buckets."""
     inside = F.greatest(F.least(o, hi), lo) - lo
@@ -143,8 +150,13 @@ def _hot_keys(df: DataFrame, keys: list[str], order_col: str, bucket_rows: int)
     return spark.createDataFrame(bounds.collect(), bounds.schema)
 
 
+def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> HotKeys:
+    """Look for hot keys once, for several scans over the same rows."""
+    return HotKeys(_hot_keys(df, list(keys), order_col, bucket_rows))
+
+
 def _with_bucket(df: DataFrame, keys: list[str], order_col: str, bucket_rows: int,
-                 max_buckets: int) -> tuple[DataFrame, bool]:
+                 max_buckets: int, known: HotKeys | None = None) -> tuple[DataFrame, bool]:
     """``df`` with its bucket column, and whether any rows are split into buckets.
 
     Rows of keys that are not split have bucket ``_WHOLE``.  The column's
@@ -158,7 +170,7 @@ def _with_bucket(df: DataFrame, keys: list[str], order_col: str, bucket_rows: in
         bucket, n_buckets = _order_buckets(df, order_col, min(bucket_rows, GLOBAL_BUCKET_ROWS), max_buckets)
         split, tasks = True, min(n_buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     else:
-        hot = _hot_keys(df, keys, order_col, bucket_rows)
+        hot = known.bounds if known else _hot_keys(df, keys, order_col, bucket_rows)
         bucket, split = F.lit(_WHOLE).cast("bigint"), hot is not None
         if split:
             columns = df.columns
@@ -207,7 +219,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   specs: Sequence[Running], *, dedupe: bool = False,
                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
                   max_buckets: int = DEFAULT_MAX_BUCKETS, keep_bucket: bool = False,
-                  per_bucket: bool = False) -> DataFrame:
+                  per_bucket: bool = False, hot: HotKeys | None = None) -> DataFrame:
     """Add running values per key in ``order``; see the module notes.
 
     ``keys`` may be empty for one global running value (its bucket summary
@@ -220,11 +232,12 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     chained scans shuffle the rows only once.  With ``per_bucket`` the values start
     anew in every bucket.  That saves running all windows a second time for the
     summary, where the caller can link the buckets of a key once their rows are reduced.
+    ``hot`` takes the result of :func:`find_hot_keys`, which saves looking for them here.
     """
     keys, order = list(keys), list(order)
     base_cols = [c for c in df.columns if c != _B]
     chained = _B in df.columns
-    bucketed, split = _with_bucket(df, keys, order[0], bucket_rows, max_buckets)
+    bucketed, split = _with_bucket(df, keys, order[0], bucket_rows, max_buckets, hot)
     part = [*keys, _B] if split else keys
     linked = split and not per_bucket
     tasks = bucketed.schema[_B].metadata["tasks"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.formatting import java_double_string
 from keyflow.operators import aggregates, alerts, changelog, lateness, rolling, routing
 from keyflow.operators import states, timers, windows
+from keyflow.operators.scan import find_hot_keys
 from keyflow.operators.udfs import map_with_lifecycle
 from keyflow.session import run_dir
 from keyflow.sinks.records import RecordLinesDataSource
@@ -587,11 +588,12 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write jump and rising alerts into one feed, each with its label, and read the feed back."""
     rows = readings(spark, data_dir)
-    jumps = alerts.jump_alert(rows, 10.0, keep=["arrival_time"])
+    hot = find_hot_keys(rows, ["id"], "seq")
+    jumps = alerts.jump_alert(rows, 10.0, keep=["arrival_time"], hot=hot)
     text = F.concat(F.lit("("), "id", F.lit(","), java_double_string(F.col("previous_temperature")),
                     F.lit(","), java_double_string(F.col("temperature")), F.lit(")"))
     jumps = jumps.select("id", F.unix_micros("arrival_time").alias("alert_micros"), text.alias("message"))
-    rises = alerts.rising_alert(rows, 10).select("id", F.unix_micros("fired_at").alias("alert_micros"), "message")
+    rises = alerts.rising_alert(rows, 10, hot=hot).select("id", F.unix_micros("fired_at").alias("alert_micros"), "message")
     feed = routing.union_all([routing.labelled(jumps, "jump"), routing.labelled(rises, "rising")])
 
     path = run_dir(spark, "labelled_alert_feed")

@@ -1,9 +1,10 @@
 """The record-by-record feed and the hourly table that late readings correct."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Row
 
+from keyflow.operators import scan
 from keyflow.plans import readings
 from keyflow.sinks.records import RecordFile, RecordLinesDataSource, RecordLinesWriter
 from keyflow.streaming import rollup
@@ -69,3 +70,19 @@ def test_late_and_replayed_readings_correct_the_hourly_table(scratch, spark):
     write(first, 0)
     write(first.limit(0), 2)
     assert table() == corrected
+
+
+def test_incidents_look_for_hot_sensors_once_per_table(scratch, spark, monkeypatch):
+    """Once among the readings, for both kinds of alert, and once among the alerts. All readings are made up for the test."""
+    searches, search = [], scan._hot_keys
+    monkeypatch.setattr(scan, "_hot_keys", lambda *args: searches.append(args) or search(*args))
+    start = datetime(2025, 6, 1)
+    rows = [(1, "a", 0, 20.0, 0), (2, "a", 0, 31.0, 12), (2, "a", 0, 31.0, 12), (3, None, 0, 50.0, 13), (4, "a", None, 9.0, 14),
+            (5, "a", 0, None, 15), (6, "a", 0, float("nan"), 16), (7, "", 0, -5.0, 60), (8, "", 0, 6.0, 60)]
+    spark.createDataFrame([(*row, start + timedelta(seconds=at)) for *row, at in rows],
+                          "seq long, id string, timestamp long, temperature double, arrival_time timestamp"
+                          ).write.parquet(f"{scratch}/sensor_readings.parquet")
+    got = sorted(((r.started_at - start).seconds, (r.ended_at - start).seconds, r.id, r.n_jump, r.n_rising)
+                 for r in readings.alert_incidents(spark, scratch).collect())
+    assert got == [(10, 22, "a", 1, 2), (60, 60, "", 1, 0)]
+    assert len(searches) == 2
